@@ -18,7 +18,7 @@ from rowsmith.functions.text import is_padded
 from rowsmith.operators import profile as P
 from rowsmith.operators.quality import invalid_class, negative
 from rowsmith.operators.types import type_report
-from rowsmith.sources.tables import read_parquet
+from rowsmith.sources.tables import badge_awards, read_parquet
 from rowsmith.specs import BADGE_AWARDS, BADGE_DUMP_TYPES
 
 SUMMARY_COLUMNS = [
@@ -104,3 +104,8 @@ def run_badge_profile(spark: SparkSession, input_path: str, report_dir: str | No
                 f"{report_dir.rstrip('/')}/{f.name}"
             )
     return report.summary
+
+
+def badge_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile summary of the raw badge table under ``tables_dir``."""
+    return profile_badges(badge_awards(spark, tables_dir)).summary

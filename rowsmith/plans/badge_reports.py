@@ -15,11 +15,13 @@ from rowsmith.operators import awards as A
 from rowsmith.operators import duplicates as D
 from rowsmith.operators import profile as P
 from rowsmith.operators import sketches as S
+from rowsmith.operators import types as T
 from rowsmith.operators.clean import clean_table, standardize
+from rowsmith.operators.clean import lenient_standardize as lenient_standardize_op
 from rowsmith.operators.quality import invalid_class, negative, required_null_counts as _required
 from rowsmith.operators.quality import rows_failing
-from rowsmith.sources.tables import badge_awards, site_users
-from rowsmith.specs import BADGE_COLUMNS
+from rowsmith.sources.tables import badge_attr_strings, badge_awards, site_users
+from rowsmith.specs import BADGE_COLUMNS, BADGE_EXPECTED_TYPES
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,3 +227,15 @@ def row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows_out.alias("rows_out"),
         (F.col("rows_in") - rows_out).alias("rows_removed"),
     )
+
+
+def lenient_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lenient_standardize_op(badge_attr_strings(spark, tables_dir))
+
+
+def type_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.type_conformance(badge_attr_strings(spark, tables_dir), BADGE_EXPECTED_TYPES)
+
+
+def nonconforming_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.nonconforming_values(badge_attr_strings(spark, tables_dir), BADGE_EXPECTED_TYPES)
