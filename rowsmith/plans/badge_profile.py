@@ -109,3 +109,17 @@ def run_badge_profile(spark: SparkSession, input_path: str, report_dir: str | No
 def badge_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profile summary of the raw badge table under ``tables_dir``."""
     return profile_badges(badge_awards(spark, tables_dir)).summary
+
+
+# Reference SQL (DuckDB) for the summary row of the profiling job.
+BADGE_PROFILE_JOB_SQL = """
+SELECT count(*) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT _Name FROM badge_awards)) AS unique_names,
+       (SELECT count(*) FROM (SELECT _Id FROM badge_awards GROUP BY _Id HAVING count(*) > 1)) AS duplicate_ids,
+       count(*) FILTER (WHERE _Class NOT IN (1, 2, 3)) AS invalid_class,
+       count(*) - count(_Date) AS null_dates,
+       count(*) - count(_UserId) AS null_user_ids,
+       count(*) FILTER (WHERE _UserId < 0) AS negative_user_ids,
+       count(*) FILTER (WHERE _Name <> trim(_Name, ' ')) AS padded_names
+FROM badge_awards
+"""

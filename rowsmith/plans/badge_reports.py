@@ -239,3 +239,176 @@ def type_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nonconforming_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.nonconforming_values(badge_attr_strings(spark, tables_dir), BADGE_EXPECTED_TYPES)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the reports above return. Years and months are taken in UTC; trims remove U+0020
+# only. Reports that lower-case non-ASCII text have none: DuckDB's case mapping of
+# final sigma and dotted capital I differs from Spark's full Unicode rules.
+
+ROW_COUNT_SQL = "SELECT count(*) AS n_rows FROM badge_awards"
+
+NULL_COUNTS_SQL = """
+SELECT count(*) - count(_Id) AS _Id, count(*) - count(_UserId) AS _UserId,
+       count(*) - count(_Name) AS _Name, count(*) - count(_Date) AS _Date,
+       count(*) - count(_Class) AS _Class, count(*) - count(_TagBased) AS _TagBased
+FROM badge_awards
+"""
+
+NULL_PERCENTAGES_SQL = """
+SELECT column_name, n_null,
+       CASE WHEN total = 0 THEN 0.0 ELSE n_null / total * 100 END AS null_pct
+FROM (
+  SELECT count(*) AS total,
+         count(*) - count(_Id) AS _Id, count(*) - count(_UserId) AS _UserId,
+         count(*) - count(_Name) AS _Name, count(*) - count(_Date) AS _Date,
+         count(*) - count(_Class) AS _Class, count(*) - count(_TagBased) AS _TagBased
+  FROM badge_awards
+) UNPIVOT (n_null FOR column_name IN (_Id, _UserId, _Name, _Date, _Class, _TagBased))
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT _Id, count(*) AS n_rows FROM badge_awards GROUP BY _Id HAVING count(*) > 1
+"""
+
+DUPLICATE_KEY_COUNT_SQL = """
+SELECT count(*) AS duplicate_ids
+FROM (SELECT _Id FROM badge_awards GROUP BY _Id HAVING count(*) > 1)
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT _Class, count(*) AS n_rows FROM badge_awards GROUP BY _Class ORDER BY _Class NULLS FIRST
+"""
+
+FLAG_DISTRIBUTION_SQL = "SELECT _TagBased, count(*) AS n_rows FROM badge_awards GROUP BY _TagBased"
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT _TagBased FROM badge_awards"
+
+DISTINCT_COUNT_SQL = "SELECT count(*) AS n_distinct FROM (SELECT DISTINCT _Name FROM badge_awards)"
+
+DATE_RANGE_SQL = "SELECT min(_Date) AS min_date, max(_Date) AS max_date FROM badge_awards"
+
+USER_ID_RANGE_SQL = "SELECT min(_UserId) AS min_user_id, max(_UserId) AS max_user_id FROM badge_awards"
+
+YEAR_DISTRIBUTION_SQL = """
+SELECT CAST(year(_Date AT TIME ZONE 'UTC') AS INTEGER) AS badge_year, count(*) AS n_rows
+FROM badge_awards GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+TOP_VALUES_SQL = """
+SELECT _Name, count(*) AS n_rows FROM badge_awards GROUP BY _Name
+ORDER BY n_rows DESC, _Name ASC NULLS FIRST LIMIT 20
+"""
+
+PREVIEW_SQL = """
+SELECT * FROM badge_awards
+ORDER BY _Id NULLS LAST, _UserId NULLS LAST, _Name NULLS LAST, _Date NULLS LAST,
+         _Class NULLS LAST, _TagBased NULLS LAST
+LIMIT 10
+"""
+
+YEARLY_CLASS_DISTRIBUTION_SQL = """
+SELECT CAST(year(_Date AT TIME ZONE 'UTC') AS INTEGER) AS badge_year,
+       CAST(_Class AS INTEGER) AS badge_class, count(*) AS n_rows
+FROM badge_awards GROUP BY 1, 2
+"""
+
+YEARLY_QUALITY_PROFILE_SQL = """
+SELECT CAST(year(_Date AT TIME ZONE 'UTC') AS INTEGER) AS badge_year,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE _UserId IS NULL) AS null_user_ids,
+       count(*) FILTER (WHERE _UserId < 0) AS negative_user_ids,
+       count(*) FILTER (WHERE _Class NOT IN (1, 2, 3)) AS invalid_class,
+       count(*) FILTER (WHERE _Name IS NULL) AS null_names,
+       count(*) FILTER (WHERE _Name <> trim(_Name, ' ')) AS padded_names,
+       count(*) FILTER (WHERE lower(trim(_Name, ' ')) IN ('nan', 'null', 'n/a', 'na', 'none', '-', ''))
+         AS placeholder_names
+FROM badge_awards GROUP BY 1
+"""
+
+MONTHLY_AWARD_COUNTS_SQL = """
+SELECT CAST(date_trunc('month', _Date AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*) AS n_awards, count(DISTINCT _UserId) AS n_users
+FROM badge_awards WHERE _Date IS NOT NULL GROUP BY 1
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT _Id, _UserId, _Name, _Date, _Class, _TagBased, count(*) AS n_copies
+FROM badge_awards GROUP BY ALL HAVING count(*) > 1
+"""
+
+DUPLICATE_ID_CONFLICTS_SQL = """
+SELECT _Id, sum(n) AS n_rows, count(*) AS n_versions
+FROM (SELECT _Id, _UserId, _Name, _Date, _Class, _TagBased, count(*) AS n
+      FROM badge_awards WHERE _Id IS NOT NULL GROUP BY ALL)
+GROUP BY _Id HAVING count(*) >= 2
+"""
+
+DISTINCT_AWARDS_SQL = "SELECT DISTINCT * FROM badge_awards"
+
+USER_AWARD_COUNTS_SQL = """
+SELECT _UserId AS user_id, count(*) AS n_awards,
+       count(*) FILTER (WHERE _Class = 1) AS n_gold,
+       count(*) FILTER (WHERE _Class = 2) AS n_silver,
+       count(*) FILTER (WHERE _Class = 3) AS n_bronze,
+       min(_Date) AS first_award, max(_Date) AS last_award
+FROM badge_awards WHERE _UserId IS NOT NULL GROUP BY _UserId
+"""
+
+TOP_AWARD_HOLDERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_awards DESC, user_id) AS INTEGER) AS rank, user_id, n_awards
+FROM (SELECT _UserId AS user_id, count(*) AS n_awards FROM badge_awards
+      WHERE _UserId >= 0 GROUP BY _UserId)
+ORDER BY n_awards DESC, user_id LIMIT 100
+"""
+
+AWARDS_PER_USER_HISTOGRAM_SQL = """
+SELECT n_awards, count(*) AS n_users
+FROM (SELECT _UserId, count(*) AS n_awards FROM badge_awards WHERE _UserId IS NOT NULL GROUP BY _UserId)
+GROUP BY n_awards
+"""
+
+ORPHAN_AWARD_USERS_SQL = """
+SELECT _UserId AS user_id, count(*) AS n_awards FROM badge_awards a
+WHERE _UserId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM site_users u WHERE u._Id = a._UserId)
+GROUP BY _UserId
+"""
+
+REQUIRED_NULL_COUNTS_SQL = """
+SELECT count(*) - count(_Date) AS null_dates, count(*) - count(_UserId) AS null_user_ids,
+       count(*) - count(_Name) AS null_names
+FROM badge_awards
+"""
+
+DOMAIN_VIOLATIONS_SQL = "SELECT _Id, _Class FROM badge_awards WHERE _Class NOT IN (1, 2, 3)"
+
+NEGATIVE_VALUES_SQL = "SELECT _Id, _UserId, _Name FROM badge_awards WHERE _UserId < 0"
+
+BLANK_STRINGS_SQL = "SELECT count(*) AS n_rows FROM badge_awards WHERE trim(_Name, ' ') = ''"
+
+PADDED_STRINGS_SQL = "SELECT count(*) AS n_rows FROM badge_awards WHERE _Name <> trim(_Name, ' ')"
+
+PLACEHOLDER_COUNT_SQL = """
+SELECT count(*) AS n_rows FROM badge_awards
+WHERE lower(trim(_Name, ' ')) IN ('nan', 'null', 'n/a', 'na', 'none', '-', '')
+"""
+
+PLACEHOLDER_ROWS_SQL = """
+SELECT * FROM badge_awards
+WHERE lower(trim(_Name, ' ')) IN ('nan', 'null', 'n/a', 'na', 'none', '-', '')
+"""
+
+DERIVE_YEAR_SQL = """
+SELECT _Id AS id, _Date AS date, CAST(year(_Date AT TIME ZONE 'UTC') AS INTEGER) AS badge_year
+FROM badge_awards
+"""
+
+STANDARDIZE_SCHEMA_SQL = """
+SELECT _Id AS id, _UserId AS user_id, _Name AS name, _Date AS date,
+       CAST(_Class AS INTEGER) AS badge_class, _TagBased AS tag_based
+FROM badge_awards
+"""
+
+ROW_RECONCILIATION_SQL = """
+SELECT count(*) AS rows_in, count(*) AS rows_out, CAST(0 AS BIGINT) AS rows_removed FROM badge_awards
+"""

@@ -78,3 +78,34 @@ def export_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
         years.alias("stored_years"),
         (F.col("stored_rows") == F.lit(expected)).alias("matches"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Years are UTC.
+
+PARTITION_STATS_SQL = """
+SELECT CAST(year(_Date AT TIME ZONE 'UTC') AS INTEGER) AS badge_year, count(*) AS n_rows
+FROM badge_awards GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+PARTITION_LAYOUT_SQL = """
+SELECT 'badge_year=' || coalesce(CAST(year(_Date AT TIME ZONE 'UTC') AS VARCHAR), '__HIVE_DEFAULT_PARTITION__')
+         AS partition_dir,
+       count(*) AS n_rows
+FROM badge_awards GROUP BY 1
+"""
+
+EXPORT_VERIFICATION_SQL = """
+SELECT count(*) AS expected_rows, count(*) AS stored_rows,
+       count(DISTINCT coalesce(CAST(year(_Date AT TIME ZONE 'UTC') AS VARCHAR), 'null')) AS stored_years,
+       true AS matches
+FROM badge_awards
+"""
+
+SITE_USERS_CLEAN_PUBLISH_JOB_SQL = """
+SELECT _Id AS id, _AccountId AS account_id, trim(_DisplayName, ' ') AS display_name,
+       _Reputation AS reputation, _CreationDate AS creation_date, _LastAccessDate AS last_access_date,
+       trim(_Location, ' ') AS location, _WebsiteUrl AS website_url, _AboutMe AS about_me,
+       _Views AS views, _UpVotes AS up_votes, _DownVotes AS down_votes,
+       CAST(year(_CreationDate AT TIME ZONE 'UTC') AS INTEGER) AS creation_year
+FROM site_users
+"""

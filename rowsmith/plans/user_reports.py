@@ -69,3 +69,68 @@ def users_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.column_profile(site_users(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SITE_USERS_PROFILE_JOB_SQL = """
+SELECT count(*) AS total_rows,
+       (SELECT count(*) FROM (SELECT _Id FROM site_users GROUP BY _Id HAVING count(*) > 1)) AS duplicate_ids,
+       count(*) FILTER (WHERE _Id < 0) AS negative_ids,
+       count(*) - count(_DisplayName) AS null_display_names,
+       count(*) - count(_Location) AS null_locations,
+       count(*) - count(_AccountId) AS null_account_ids,
+       (SELECT count(*) FROM (SELECT DISTINCT _DisplayName FROM site_users)) AS unique_display_names,
+       count(*) FILTER (WHERE _DisplayName <> trim(_DisplayName, ' ')) AS padded_display_names,
+       count(*) FILTER (WHERE lower(trim(_DisplayName, ' ')) IN ('nan', 'null', 'n/a', 'na', 'none', '-', ''))
+         AS placeholder_display_names
+FROM site_users
+"""
+
+_USER_COLS = ["_Id", "_AccountId", "_DisplayName", "_Reputation", "_CreationDate", "_LastAccessDate",
+              "_Location", "_WebsiteUrl", "_AboutMe", "_Views", "_UpVotes", "_DownVotes"]
+
+USERS_NULL_PERCENTAGES_SQL = (
+    "SELECT column_name, n_null, CASE WHEN total = 0 THEN 0.0 ELSE n_null / total * 100 END AS null_pct "
+    "FROM (SELECT count(*) AS total, "
+    + ", ".join(f"count(*) - count({c}) AS {c}" for c in _USER_COLS)
+    + " FROM site_users) UNPIVOT (n_null FOR column_name IN (" + ", ".join(_USER_COLS) + "))"
+)
+
+USERS_DUPLICATE_KEYS_SQL = (
+    "SELECT _Id, sum(n) AS n_rows, count(*) AS n_versions FROM ("
+    "SELECT " + ", ".join(_USER_COLS) + ", count(*) AS n FROM site_users GROUP BY ALL"
+    ") GROUP BY _Id HAVING sum(n) > 1"
+)
+
+USERS_TEXT_ANOMALIES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS n_null, "
+    f"count(*) FILTER (WHERE trim({c}, ' ') = '') AS n_blank, "
+    f"count(*) FILTER (WHERE {c} <> trim({c}, ' ')) AS n_padded, "
+    f"count(*) FILTER (WHERE lower(trim({c}, ' ')) IN ('nan', 'null', 'n/a', 'na', 'none', '-', '')) AS n_placeholder "
+    f"FROM site_users"
+    for c in ["_DisplayName", "_Location", "_WebsiteUrl", "_AboutMe"]
+)
+
+USERS_TOP_LOCATIONS_SQL = """
+SELECT _Location, count(*) AS n_rows FROM site_users GROUP BY _Location
+ORDER BY n_rows DESC, _Location ASC NULLS FIRST LIMIT 20
+"""
+
+
+def _render_sql(c: str, t: str) -> str:
+    if t == "timestamp":
+        return f"strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
+    return f"CAST({c} AS VARCHAR)"
+
+
+_USER_TYPES = {c: ("string" if c in ("_DisplayName", "_Location", "_WebsiteUrl", "_AboutMe")
+                   else "timestamp" if c.endswith("Date") else "bigint") for c in _USER_COLS}
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) AS n_rows, "
+    f"count(*) - count({c}) AS n_null, count(DISTINCT {c}) AS n_distinct, "
+    f"{_render_sql(f'min({c})', t)} AS min_value, {_render_sql(f'max({c})', t)} AS max_value "
+    f"FROM site_users"
+    for c, t in _USER_TYPES.items()
+)
