@@ -40,7 +40,7 @@ def grouped_counts_with_distinct(
     second = []
     for name, (expr, how) in extra_aggs.items():
         if how == "count":
-            first.append(F.count_if(F.coalesce(expr, F.lit(False))).alias(name))
+            first.append(F.count_if(expr).alias(name))
             second.append(F.sum(name).cast("long").alias(name))
         elif how == "min":
             first.append(F.min(expr).alias(name))

@@ -27,7 +27,7 @@ def row_count(df: DataFrame, name: str = "n_rows") -> DataFrame:
 
 def count_where(df: DataFrame, predicate: Column, name: str = "n_rows") -> DataFrame:
     """One row: rows for which ``predicate`` is true (NULL counts as false)."""
-    return df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias(name))
+    return df.agg(F.count_if(predicate).alias(name))
 
 
 def null_counts(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -176,7 +176,7 @@ def text_anomalies(df: DataFrame, columns: Iterable[str], checks: Mapping[str, c
     names = list(checks)
     wide = df.agg(
         *[
-            F.count_if(F.coalesce(checks[n](F.col(c)), F.lit(False))).alias(f"__{n}{i}")
+            F.count_if(checks[n](F.col(c))).alias(f"__{n}{i}")
             for i, c in enumerate(cols)
             for n in names
         ]

@@ -24,7 +24,7 @@ def invalid_class(c: str | Column = "_Class", allowed=VALID_CLASSES) -> Column:
 def negative(c: str | Column = "_UserId") -> Column:
     """Below zero; zero and NULL pass."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col < 0, F.lit(False))
+    return col < 0
 
 
 def is_null(c: str) -> Column:
@@ -42,7 +42,7 @@ CHECKS = {
 
 def rows_failing(df: DataFrame, predicate: Column, columns: list[str] | None = None) -> DataFrame:
     """The rows a check flags, repeated rows repeating."""
-    out = df.where(F.coalesce(predicate, F.lit(False)))
+    out = df.where(predicate)
     return out.select(*columns) if columns else out
 
 

@@ -19,7 +19,7 @@ def users_profile_summary(users: DataFrame) -> DataFrame:
     unique_names = P.distinct_count(users, "_DisplayName").scalar()
     counts = users.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.coalesce(F.col("_Id") < 0, F.lit(False))).alias("negative_ids"),
+        F.count_if(F.col("_Id") < 0).alias("negative_ids"),
         F.count_if(F.col("_DisplayName").isNull()).alias("null_display_names"),
         F.count_if(F.col("_Location").isNull()).alias("null_locations"),
         F.count_if(F.col("_AccountId").isNull()).alias("null_account_ids"),
