@@ -5,11 +5,13 @@ seven days after that day ends; later arrivals are late and dropped. The rule is
 per-event filter on two columns of the event, so it gives the same answer for any
 split into micro-batches.
 
-Each micro-batch keeps its counted events (seq, day, user) in a folder named after
-the batch id, overwritten on replay, so a restart neither loses nor double-counts.
-Counting happens over all kept events with re-sent copies collapsed by ``seq``.
-A day is final once the stream has seen an arrival past that day's deadline: no
-event for it can count any more, so its row is written to the finalized table.
+Each micro-batch keeps its counted events (seq, day, deadline, user) in a folder
+named after the batch id, overwritten on replay, so a restart neither loses nor
+double-counts. A day is final once the stream has seen an arrival past that day's
+deadline: with deliveries landing in arrival order no event for it can count any
+more, so each batch appends the days it finalized to the daily table, reading only
+kept events whose deadline lies in the newly passed range. ``recount`` is the exact
+answer over everything kept, for the end of a bounded stream or an audit.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ from rowsmith.functions.temporal import utc_date
 from rowsmith.operators.awards import grouped_counts_with_distinct
 from rowsmith.operators.changes import counted_upsert, late_deadline
 from rowsmith.specs import BADGE_DELTAS
-from rowsmith.streaming.versions import version_path
+from rowsmith.streaming.versions import latest_version, version_path
 
 EVENTS_SCHEMA = "seq bigint, day date, deadline timestamp, _UserId bigint"
-PROGRESS_SCHEMA = "max_arrival timestamp"
+PROGRESS_SCHEMA = "horizon timestamp, previous timestamp"
 DAILY_SCHEMA = "day date, n_events bigint, n_users bigint"
 
 
@@ -36,28 +38,44 @@ def daily_counts(counted: DataFrame) -> DataFrame:
     return out.select("day", F.col("__rows").alias("n_events"), "n_users")
 
 
-def _keep_batch(batch: DataFrame, events_dir: str, progress_dir: str, batch_id: int) -> None:
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema + ", batch int").parquet(path).drop("batch")
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, work_dir: str, batch_id: int) -> None:
+    """Keep the batch's counted events, advance the horizon, append finalized days."""
+    events_dir, progress_dir, daily_dir = (f"{work_dir}/{n}" for n in ("events", "progress", "daily"))
     counted = batch.where(counted_upsert()).select(
         "seq", utc_date("_Date").alias("day"), late_deadline().alias("deadline"), "_UserId"
     )
     counted.dropDuplicates(["seq"]).write.mode("overwrite").parquet(version_path(events_dir, batch_id))
-    batch.agg(F.max("arrived_at").alias("max_arrival")).write.mode("overwrite").parquet(
+
+    prior = latest_version(spark, progress_dir, before=batch_id)
+    previous = None
+    if prior is not None:
+        previous = spark.read.schema(PROGRESS_SCHEMA).parquet(version_path(progress_dir, prior)).first().horizon
+    seen = batch.agg(F.max("arrived_at").alias("m")).first().m
+    horizon = max(h for h in (previous, seen) if h is not None) if (previous or seen) else None
+    spark.createDataFrame([(horizon, previous)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
         version_path(progress_dir, batch_id)
     )
+    if horizon is None:
+        return
+    closing = F.col("deadline") < F.lit(horizon)
+    if previous is not None:
+        closing = closing & (F.col("deadline") >= F.lit(previous))
+    finalized = daily_counts(_read(spark, events_dir, EVENTS_SCHEMA).where(closing))
+    finalized.write.mode("overwrite").parquet(version_path(daily_dir, batch_id))
+
 
+def finalized_days(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The days finalized so far."""
+    return _read(spark, f"{work_dir}/daily", DAILY_SCHEMA)
 
-def finalize_days(spark: SparkSession, events_dir: str, progress_dir: str, daily_dir: str, flush: bool = False) -> DataFrame:
-    """Write the counts of every day whose deadline has passed (all days with
-    ``flush``, at the end of a bounded stream) and return the finalized table."""
-    events = spark.read.schema(EVENTS_SCHEMA + ", batch int").parquet(events_dir)
-    if flush:
-        final = events
-    else:
-        seen = spark.read.schema(PROGRESS_SCHEMA + ", batch int").parquet(progress_dir)
-        horizon = seen.agg(F.max("max_arrival")).scalar()
-        final = events.where(F.col("deadline") < horizon)
-    daily_counts(final).write.mode("overwrite").parquet(daily_dir)
-    return spark.read.schema(DAILY_SCHEMA).parquet(daily_dir)
+
+def recount(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Exact daily counts over every kept event, finalized or not."""
+    return daily_counts(_read(spark, f"{work_dir}/events", EVENTS_SCHEMA))
 
 
 def start_daily_counts_stream(
@@ -68,18 +86,14 @@ def start_daily_counts_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; counted events and progress go under ``work_dir``."""
-    events_dir, progress_dir = f"{work_dir}/events", f"{work_dir}/progress"
+    """Start the stream; kept events, progress and finalized days go under ``work_dir``."""
     feed = (
         spark.readStream.schema(BADGE_DELTAS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(feed_dir)
     )
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        _keep_batch(batch, events_dir, progress_dir, batch_id)
-        finalize_days(spark, events_dir, progress_dir, f"{work_dir}/daily")
-
-    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+    writer = feed.writeStream.foreachBatch(
+        lambda df, bid: process_batch(spark, df, work_dir, bid)
+    ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

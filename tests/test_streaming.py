@@ -90,13 +90,13 @@ def test_daily_counts_stream(spark, scratch):
     daily_counts.start_daily_counts_stream(spark, landing + "/*", work, ckpt).awaitTermination()
     _land(spark, landing, DELIVERIES[1:], start=1)
     daily_counts.start_daily_counts_stream(spark, landing + "/*", work, ckpt).awaitTermination()
-    got = daily_counts.finalize_days(
-        spark, f"{work}/events", f"{work}/progress", f"{work}/daily", flush=True
-    ).collect()
+    got = daily_counts.recount(spark, work).collect()
     # Counted: seq 4 (day +1, arrived day 2), seq 6 (day +8, arrived +9.2).
     # Late: seq 3 (day -20, arrived +9). Not counted: deletes, NULL date, unknown change.
     want = [(_ts(1.5).date(), 1, 1), (_ts(8.5).date(), 1, 1)]
     assert _bag(got) == _bag(want)
+    # Deadlines are +9 and +16 days; the last arrival (+16.2) has passed both.
+    assert _bag(daily_counts.finalized_days(spark, work).collect()) == _bag(want)
 
 
 # Made-up dump files for the test; the second one is cut off mid-element.
