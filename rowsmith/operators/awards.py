@@ -1,9 +1,9 @@
 """Award statistics over badge tables: by time, by badge name and by user.
 
-Distinct counts inside a group (distinct recipients per month or per site) are
-computed in two aggregation levels: first grouped by (group, value), which spreads
-one hot group across many tasks, then per group over small partials. A plain
-``count_distinct`` would send every distinct value of a hot group to one task.
+Distinct counts inside a group (distinct recipients per month or per site) use a
+single ``count_distinct``, which Spark plans in two levels: it first shuffles on
+(group, value), spreading one hot group across many tasks, and only then on the
+group, over one small partial per task.
 """
 
 from __future__ import annotations
@@ -22,42 +22,6 @@ def _rows() -> Column:
     return F.count(F.lit(1))
 
 
-def grouped_counts_with_distinct(
-    df: DataFrame,
-    keys: list[str],
-    distinct_col: str,
-    distinct_name: str,
-    extra_aggs: dict[str, tuple[Column, str]] | None = None,
-) -> DataFrame:
-    """Per group: rows, distinct non-NULL ``distinct_col`` values, and summable extras.
-
-    ``extra_aggs`` maps an output name to (a per-row predicate counted with
-    ``count_if``, and ``"count"``) or (a column and ``"min"`` / ``"max"``); each is
-    computed at the first level and combined at the second.
-    """
-    extra_aggs = extra_aggs or {}
-    first = []
-    second = []
-    for name, (expr, how) in extra_aggs.items():
-        if how == "count":
-            first.append(F.count_if(expr).alias(name))
-            second.append(F.sum(name).cast("long").alias(name))
-        elif how == "min":
-            first.append(F.min(expr).alias(name))
-            second.append(F.min(name).alias(name))
-        elif how == "max":
-            first.append(F.max(expr).alias(name))
-            second.append(F.max(name).alias(name))
-        else:
-            raise ValueError(how)
-    level1 = df.groupBy(*keys, distinct_col).agg(_rows().alias("__n"), *first)
-    return level1.groupBy(*keys).agg(
-        F.sum("__n").cast("long").alias("__rows"),
-        F.count(distinct_col).alias(distinct_name),
-        *second,
-    )
-
-
 def yearly_class_distribution(clean: DataFrame) -> DataFrame:
     """Cleaned awards per (badge_year, badge_class), NULL and invalid classes included."""
     return clean.groupBy("badge_year", "badge_class").agg(_rows().alias("n_rows"))
@@ -78,11 +42,10 @@ def yearly_quality_profile(raw: DataFrame) -> DataFrame:
 
 def monthly_award_counts(raw: DataFrame) -> DataFrame:
     """Per UTC calendar month with awards: awards and distinct recipients."""
-    dated = raw.where(F.col("_Date").isNotNull()).select(
-        utc_month_start("_Date").alias("month"), "_UserId"
+    dated = raw.where(F.col("_Date").isNotNull())
+    return dated.groupBy(utc_month_start("_Date").alias("month")).agg(
+        _rows().alias("n_awards"), F.count_distinct("_UserId").alias("n_users")
     )
-    out = grouped_counts_with_distinct(dated, ["month"], "_UserId", "n_users")
-    return out.select("month", F.col("__rows").alias("n_awards"), "n_users")
 
 
 def name_year_counts(clean: DataFrame) -> DataFrame:
@@ -209,28 +172,13 @@ def orphan_award_users(raw: DataFrame, users: DataFrame) -> DataFrame:
 
 def site_award_summary(parsed: DataFrame) -> DataFrame:
     """Per dump file (site): awards, recipients, classes, tag awards and time span."""
-    out = grouped_counts_with_distinct(
-        parsed,
-        ["file_name"],
-        "_UserId",
-        "n_users",
-        {
-            "n_gold": (F.col("_Class") == GOLD, "count"),
-            "n_silver": (F.col("_Class") == SILVER, "count"),
-            "n_bronze": (F.col("_Class") == BRONZE, "count"),
-            "n_tag_based": (F.col("_TagBased") == F.lit(True), "count"),
-            "first_date": (F.col("_Date"), "min"),
-            "last_date": (F.col("_Date"), "max"),
-        },
-    )
-    return out.select(
-        "file_name",
-        F.col("__rows").alias("n_awards"),
-        "n_users",
-        "n_gold",
-        "n_silver",
-        "n_bronze",
-        "n_tag_based",
-        "first_date",
-        "last_date",
+    return parsed.groupBy("file_name").agg(
+        _rows().alias("n_awards"),
+        F.count_distinct("_UserId").alias("n_users"),
+        F.count_if(F.col("_Class") == GOLD).alias("n_gold"),
+        F.count_if(F.col("_Class") == SILVER).alias("n_silver"),
+        F.count_if(F.col("_Class") == BRONZE).alias("n_bronze"),
+        F.count_if(F.col("_TagBased") == F.lit(True)).alias("n_tag_based"),
+        F.min("_Date").alias("first_date"),
+        F.max("_Date").alias("last_date"),
     )

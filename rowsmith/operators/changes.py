@@ -66,7 +66,7 @@ def _null_safe_equal(left: list[Column], right: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, [l.eqNullSafe(r) for l, r in zip(left, right)])
 
 
-def classify_changes(snapshot: DataFrame, feed: DataFrame, key: str = "_Id") -> DataFrame:
+def classify_changes(snapshot: DataFrame, feed: DataFrame, key: str = "_Id", slice_size: int = 1 << 20) -> DataFrame:
     """Label each event by what it does to the state it is applied to.
 
     Events apply in ``seq`` order. The state for a key before an event is the
@@ -76,20 +76,11 @@ def classify_changes(snapshot: DataFrame, feed: DataFrame, key: str = "_Id") ->
     ``delete_missing``; any other change is ``ignored``.
 
     Only snapshot rows whose key occurs in the feed are aggregated (semi join
-    first), and the previous event comes from a window over the feed's events per
-    key, ordered by ``seq``.
+    first). The previous event per key is found slice by slice (see
+    :func:`with_previous_event`), so one hot key never becomes one task.
     """
     payload = [c for c in snapshot.columns if c != key]
-    ev = events(feed).select("seq", key, "change", *payload)
-    valid = F.col("change").isin(UPSERT, DELETE)
-    w = Window.partitionBy(key).orderBy("seq")
-    prev_valid = F.struct(F.col("change").alias("c"), *[F.col(c).alias(c) for c in payload])
-    # The last valid event strictly before this one: NULL out invalid events, then
-    # take the last non-NULL value over the preceding rows.
-    prev = F.last(F.when(valid, prev_valid), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ev = ev.withColumn("__prev", prev)
+    ev = with_previous_event(events(feed).select("seq", key, "change", *payload), key, payload, slice_size)
 
     feed_keys = ev.select(key).distinct()
     snap = (
@@ -122,6 +113,33 @@ def classify_changes(snapshot: DataFrame, feed: DataFrame, key: str = "_Id") ->
     return joined.select("seq", key, "change", outcome.alias("outcome"))
 
 
+def with_previous_event(ev: DataFrame, key: str, payload: list[str], slice_size: int = 1 << 20) -> DataFrame:
+    """Add ``__prev``: the last valid event (change and payload) of the same key
+    with a smaller ``seq``, NULL if none.
+
+    A window per key would put a key changed millions of times into one task. The
+    events are instead cut into slices of ``slice_size`` consecutive ``seq``
+    values: a window inside each (key, slice) finds the previous event within the
+    slice, and a second window, over one row per (key, slice), carries the last
+    valid event of earlier slices in. No window partition holds more than
+    ``slice_size`` events, or more than one row per slice of a key.
+    """
+    valid = F.col("change").isin(UPSERT, DELETE)
+    packed = F.struct(F.col("seq").alias("s"), F.col("change").alias("c"), *[F.col(c).alias(c) for c in payload])
+    ev = ev.withColumn("__slice", F.floor(F.col("seq") / F.lit(slice_size)))
+    within = Window.partitionBy(key, "__slice").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.withColumn("__prev_in", F.last(F.when(valid, packed), ignorenulls=True).over(within))
+    per_slice = ev.groupBy(key, "__slice").agg(F.max(F.when(valid, packed)).alias("__last"))
+    earlier = Window.partitionBy(key).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select(
+        key, "__slice", F.last("__last", ignorenulls=True).over(earlier).alias("__carry")
+    )
+    out = ev.join(carry, [key, "__slice"], "left")
+    return out.withColumn("__prev", F.coalesce("__prev_in", "__carry")).drop(
+        "__slice", "__prev_in", "__carry"
+    )
+
+
 def delivery_profile(feed: DataFrame) -> DataFrame:
     """Per delivery: rows, events, re-sent rows, upserts, deletes, keys, arrival span."""
     per_event = feed.groupBy("delivery_id", "seq").agg(

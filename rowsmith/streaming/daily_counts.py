@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.functions.temporal import utc_date
-from rowsmith.operators.awards import grouped_counts_with_distinct
 from rowsmith.operators.changes import counted_upsert, late_deadline
 from rowsmith.specs import BADGE_DELTAS
 from rowsmith.streaming.versions import latest_version, version_path
@@ -34,8 +33,9 @@ DAILY_SCHEMA = "day date, n_events bigint, n_users bigint"
 def daily_counts(counted: DataFrame) -> DataFrame:
     """Per day: counted events (one per seq) and distinct non-NULL users."""
     one_per_event = counted.dropDuplicates(["seq"])
-    out = grouped_counts_with_distinct(one_per_event, ["day"], "_UserId", "n_users")
-    return out.select("day", F.col("__rows").alias("n_events"), "n_users")
+    return one_per_event.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_distinct("_UserId").alias("n_users")
+    )
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
