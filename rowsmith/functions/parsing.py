@@ -50,35 +50,27 @@ def parse_bool_lenient(c: str | Column) -> Column:
 
 
 # yyyy-MM-dd, then optionally a separator and HH:mm:ss with a fraction.
-_DUMP_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{3}))?)?$"
-_LENIENT_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,6}))?)?$"
-
-
-def _timestamp_from_parts(v: Column, pattern: str) -> Column:
-    day = F.regexp_extract(v, pattern, 1)
-    clock = F.regexp_extract(v, pattern, 3)
-    frac = F.regexp_extract(v, pattern, 5)
-    text = F.concat(
-        day,
-        F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."),
-        F.rpad(frac, 6, "0"),
-        F.lit("Z"),
-    )
-    # The explicit zone makes the instant independent of the session time zone.
-    return F.when(v.rlike(pattern), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSX")))
+_DUMP_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?)?$"
+_LENIENT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+# Optional sections cover the date-only and no-fraction forms; the trailing zone
+# makes the instant independent of the session time zone.
+_UTC_PATTERN = "yyyy-MM-dd['T'HH:mm:ss[.SSSSSS]]X"
+
+
+def _utc_timestamp(v: Column, form: str) -> Column:
+    text = F.concat(F.translate(v, " ", "T"), F.lit("Z"))
+    return F.when(v.rlike(form), F.try_to_timestamp(text, F.lit(_UTC_PATTERN)))
 
 
 def parse_dump_timestamp(c: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` with optional ``.SSS``, or ``yyyy-MM-dd`` as midnight, UTC."""
-    return _timestamp_from_parts(_col(c), _DUMP_TIMESTAMP)
+    return _utc_timestamp(_col(c), _DUMP_TIMESTAMP)
 
 
 def parse_lenient_timestamp(c: str | Column) -> Column:
     """``yyyy-MM-dd`` optionally followed by ``T`` or a space and a time with up to 6
     fraction digits, UTC; anything else (``dd/MM/yyyy``, ``unknown``) is NULL."""
-    return _timestamp_from_parts(_col(c), _LENIENT_TIMESTAMP)
+    return _utc_timestamp(_col(c), _LENIENT_TIMESTAMP)
 
 
 def strict_int(c: str | Column, what: str = "value") -> Column:
