@@ -50,8 +50,13 @@ def delta_partition_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    merged = C.merge_changes(badge_awards(spark, tables_dir), badge_deltas(spark, tables_dir))
-    return profile_summary(merged)
+    """The profile summary of the merged table.
+
+    The merge runs once and is stored (and verified) first; the summary's three
+    aggregates then each read their columns from the stored Parquet instead of
+    re-running the merge.
+    """
+    return profile_summary(badge_delta_merge(spark, tables_dir))
 
 
 def late_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
