@@ -136,8 +136,10 @@ def column_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
 
     Minimum and maximum are taken on the typed value and rendered as text
     afterwards, so numbers and times order by value and strings by code point.
-    All columns are profiled by one aggregate over the table; the distinct counts
-    are exact.
+    Counts and extremes share one aggregate; the exact distinct counts have their
+    own, read as a single struct-valued scalar subquery. Kept apart, the distinct
+    aggregate's row expansion (one copy per column) carries only the column being
+    counted, not every wide column of the row.
     """
     types = dict(df.dtypes)
     cols = list(columns or df.columns)
@@ -145,11 +147,13 @@ def column_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
     for i, c in enumerate(cols):
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"__null{i}"),
-            F.count_distinct(F.col(c)).alias(f"__ndv{i}"),
             _render(F.min(c), types[c]).alias(f"__min{i}"),
             _render(F.max(c), types[c]).alias(f"__max{i}"),
         ]
-    wide = df.agg(*aggs)
+    distinct = df.agg(
+        F.struct(*[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)]).alias("d")
+    ).scalar()
+    wide = df.agg(*aggs).select("*", distinct.alias("__ndv"))
     rows = F.array(
         *[
             F.struct(
@@ -157,7 +161,7 @@ def column_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
                 F.lit(types[c]).alias("data_type"),
                 F.col("__rows").alias("n_rows"),
                 F.col(f"__null{i}").alias("n_null"),
-                F.col(f"__ndv{i}").alias("n_distinct"),
+                F.col(f"__ndv.d{i}").alias("n_distinct"),
                 F.col(f"__min{i}").alias("min_value"),
                 F.col(f"__max{i}").alias("max_value"),
             )
