@@ -1,15 +1,15 @@
 """Keep an award table merged with a change feed that arrives as a stream.
 
-Merge-on-read: the stored table is the base snapshot plus a state table holding
-the latest applied event per id. Each micro-batch folds its events into that state
-(latest ``seq`` wins, whatever the arrival order) and writes the new state as a
-version named after the batch id. The base is never rewritten per batch, so a
-micro-batch costs what the feed costs, not what the 100 TB table costs; the merged
-rows are :func:`rowsmith.operators.changes.merge_changes` over base and state.
-
-Exactly once in effect: a batch reads the newest state version older than itself
-and overwrites its own version, so a batch replayed after a restart produces the
-same state; the streaming checkpoint then moves past it.
+Merge-on-read: the stored table is the base snapshot plus an append-only log of
+events. Each micro-batch writes only its own latest event per id, into a folder
+named after the batch id; nothing older is rewritten, so a micro-batch costs what
+the batch costs, not what the feed so far or the 100 TB table costs. Readers take
+the event with the highest ``seq`` per id over the whole log (a partial aggregate),
+so arrival order and micro-batch split do not matter, and the merged rows are
+:func:`rowsmith.operators.changes.merge_changes` over base and log.
+
+Exactly once in effect: a batch replayed after a restart overwrites its own folder
+with the same events, and taking the latest event per id is idempotent.
 """
 
 from __future__ import annotations
@@ -20,26 +20,24 @@ from pyspark.sql.streaming import StreamingQuery
 from rowsmith.operators.changes import latest_events, merge_changes
 from rowsmith.sources.tables import read_parquet
 from rowsmith.specs import BADGE_AWARDS, BADGE_DELTAS, BADGE_PAYLOAD
-from rowsmith.streaming.versions import latest_version, version_path
+from rowsmith.streaming.versions import version_path, versions
 
 STATE_SCHEMA = "_Id bigint, seq bigint, change string, _UserId bigint, _Name string, " \
     "_Date timestamp, _Class bigint, _TagBased boolean"
 
 
-def read_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest state version (optionally older than batch ``before``), or None."""
-    v = latest_version(spark, state_dir, before)
-    if v is None:
+def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The latest logged event per id, or None before the first batch."""
+    if not versions(spark, state_dir):
         return None
-    return spark.read.schema(STATE_SCHEMA).parquet(version_path(state_dir, v))
+    log = spark.read.schema(STATE_SCHEMA + ", batch int").parquet(state_dir).drop("batch")
+    return latest_events(log, "_Id", BADGE_PAYLOAD)
 
 
 def fold_batch(spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Fold one micro-batch of feed rows into the latest-event state."""
+    """Append one micro-batch's latest event per id to the log."""
     incoming = latest_events(batch, "_Id", BADGE_PAYLOAD)
-    prior = read_state(spark, state_dir, before=batch_id)
-    merged = incoming if prior is None else latest_events(prior.unionByName(incoming), "_Id", BADGE_PAYLOAD)
-    merged.select(*[c.split(" ")[0] for c in STATE_SCHEMA.split(", ")]).write.mode(
+    incoming.select(*[c.split(" ")[0] for c in STATE_SCHEMA.split(", ")]).write.mode(
         "overwrite"
     ).parquet(version_path(state_dir, batch_id))
 
