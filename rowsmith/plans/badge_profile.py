@@ -90,17 +90,20 @@ def profile_badges(raw: DataFrame) -> BadgeProfile:
     )
 
 
-def run_badge_profile(spark: SparkSession, input_path: str, report_dir: str | None = None) -> DataFrame:
+def run_badge_profile(
+    spark: SparkSession, input_path: str, report_dir: str | None = None, replace: bool = False
+) -> DataFrame:
     """Profile a raw badge Parquet table read with its declared schema.
 
     With ``report_dir`` every side report is written there as Parquet, one folder
-    each. Returns the summary row.
+    each; an existing report folder is an error unless ``replace`` is set. Returns
+    the summary row.
     """
     raw = read_parquet(spark, input_path, BADGE_AWARDS)
     report = profile_badges(raw)
     if report_dir:
         for f in fields(report):
-            getattr(report, f.name).write.mode("overwrite").parquet(
+            getattr(report, f.name).write.mode("overwrite" if replace else "errorifexists").parquet(
                 f"{report_dir.rstrip('/')}/{f.name}"
             )
     return report.summary

@@ -12,16 +12,21 @@ from rowsmith.specs import BADGE_AWARDS, BADGE_DELTAS
 from rowsmith.workspace import new_run_dir
 
 
-def apply_changes(spark: SparkSession, table_path: str, feed_path: str, output_path: str) -> DataFrame:
+def apply_changes(
+    spark: SparkSession, table_path: str, feed_path: str, output_path: str, replace: bool = False
+) -> DataFrame:
     """Job entry point: merge a change feed into a stored award table.
 
-    Writes the merged table to ``output_path`` (a new version; the input table is
-    never overwritten while it is being read) and returns it read back. Applying
-    the same feed again to the result changes nothing.
+    Writes the merged table to ``output_path`` as a new version (the input table is
+    never overwritten while it is being read; an existing output is an error unless
+    ``replace`` is set) and returns it read back. Applying the same feed again to
+    the result changes nothing.
     """
     snapshot = read_parquet(spark, table_path, BADGE_AWARDS)
     feed = read_parquet(spark, feed_path, BADGE_DELTAS)
-    written = store.write_parquet(C.merge_changes(snapshot, feed), output_path)
+    written = store.write_parquet(
+        C.merge_changes(snapshot, feed), output_path, mode="overwrite" if replace else "errorifexists"
+    )
     stored = store.read_published(spark, output_path, BADGE_AWARDS)
     store.verify_row_count(written, stored)
     return stored

@@ -25,6 +25,7 @@ def write_parquet(
     partition_by: list[str] | tuple[str, ...] | None = None,
     compression: str = "snappy",
     dynamic_overwrite: bool = False,
+    mode: str = "overwrite",
 ) -> int:
     """Replace ``path`` with ``df`` as Parquet, one folder per partition value.
 
@@ -32,14 +33,15 @@ def write_parquet(
     write itself, so the input is scanned once. Rows are rebalanced on the partition
     columns first, so each partition folder gets few, large files instead of one
     file per task; AQE splits a partition value that is too big for one task.
-    ``dynamic_overwrite`` replaces only the partitions present in ``df``.
+    ``dynamic_overwrite`` replaces only the partitions present in ``df``;
+    ``mode="errorifexists"`` refuses to touch an existing target.
     """
     obs = Observation("rows_written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
     cols = list(partition_by or [])
     if cols:
         observed = observed.hint("rebalance", *cols)
-    writer = observed.write.mode("overwrite").option("compression", compression)
+    writer = observed.write.mode(mode).option("compression", compression)
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if cols:
