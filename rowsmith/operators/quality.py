@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.functions.text import is_blank, is_padded, is_placeholder
 
 VALID_CLASSES = (1, 2, 3)  # gold, silver, bronze
 
@@ -27,19 +26,6 @@ def negative(c: str | Column = "_UserId") -> Column:
     return col < 0
 
 
-def is_null(c: str) -> Column:
-    return F.col(c).isNull()
-
-
-CHECKS = {
-    "invalid_class": lambda: invalid_class("_Class"),
-    "negative_user": lambda: negative("_UserId"),
-    "blank_name": lambda: is_blank("_Name"),
-    "padded_name": lambda: is_padded("_Name"),
-    "placeholder_name": lambda: is_placeholder("_Name"),
-}
-
-
 def rows_failing(df: DataFrame, predicate: Column, columns: list[str] | None = None) -> DataFrame:
     """The rows a check flags, repeated rows repeating."""
     out = df.where(predicate)

@@ -9,7 +9,7 @@ from rowsmith.functions.text import is_blank, is_padded, is_placeholder
 from rowsmith.operators import duplicates as D
 from rowsmith.operators import profile as P
 from rowsmith.sources.tables import site_users
-from rowsmith.specs import USER_TEXT_COLUMNS
+from rowsmith.specs import USER_COLUMNS, USER_TEXT_COLUMNS
 
 
 def users_profile_summary(users: DataFrame) -> DataFrame:
@@ -87,8 +87,7 @@ SELECT count(*) AS total_rows,
 FROM site_users
 """
 
-_USER_COLS = ["_Id", "_AccountId", "_DisplayName", "_Reputation", "_CreationDate", "_LastAccessDate",
-              "_Location", "_WebsiteUrl", "_AboutMe", "_Views", "_UpVotes", "_DownVotes"]
+_USER_COLS = USER_COLUMNS
 
 USERS_NULL_PERCENTAGES_SQL = (
     "SELECT column_name, n_null, CASE WHEN total = 0 THEN 0.0 ELSE n_null / total * 100 END AS null_pct "
@@ -109,7 +108,7 @@ USERS_TEXT_ANOMALIES_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE {c} <> trim({c}, ' ')) AS n_padded, "
     f"count(*) FILTER (WHERE lower(trim({c}, ' ')) IN ('nan', 'null', 'n/a', 'na', 'none', '-', '')) AS n_placeholder "
     f"FROM site_users"
-    for c in ["_DisplayName", "_Location", "_WebsiteUrl", "_AboutMe"]
+    for c in USER_TEXT_COLUMNS
 )
 
 USERS_TOP_LOCATIONS_SQL = """
@@ -124,7 +123,7 @@ def _render_sql(c: str, t: str) -> str:
     return f"CAST({c} AS VARCHAR)"
 
 
-_USER_TYPES = {c: ("string" if c in ("_DisplayName", "_Location", "_WebsiteUrl", "_AboutMe")
+_USER_TYPES = {c: ("string" if c in USER_TEXT_COLUMNS
                    else "timestamp" if c.endswith("Date") else "bigint") for c in _USER_COLS}
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(

@@ -6,7 +6,7 @@ an inference pass and a dirty value can never change a column's type.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -110,11 +110,6 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_source: str | None = None  # timestamp column whose UTC year partitions
     partition_column: str | None = None
-    extra: dict = field(default_factory=dict)
-
-    @property
-    def targets(self) -> list[str]:
-        return [c.target for c in self.columns]
 
 
 BADGES_SPEC = TableSpec(
