@@ -144,7 +144,7 @@ def inferred_types(tables_dir: str) -> dict[str, str]:
                 values["_" + k].append(v.strip(_CTRL))
     fits = {
         "bigint": lambda v: parse_long(v) is not None,
-        "double": lambda v: re.fullmatch(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) is not None,
+        "double": lambda v: re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", v) is not None,
         "boolean": lambda v: v.lower() in ("true", "false"),
         "timestamp": lambda v: parse_date(v) is not None,
     }
