@@ -170,6 +170,24 @@ def orphan_award_users(raw: DataFrame, users: DataFrame) -> DataFrame:
     return per_user.join(known, "user_id", "left_anti")
 
 
+def awards_before_signup(raw: DataFrame, users: DataFrame) -> DataFrame:
+    """Award rows dated before their recipient's earliest recorded sign-up.
+
+    Users are first reduced to one row per id (the earliest sign-up over repeated
+    rows), so the join sees unique keys on that side; AQE broadcasts it when it
+    measures small and otherwise splits the awards side of a hot recipient (the
+    system account) across tasks.
+    """
+    signup = users.where(F.col("_Id").isNotNull()).groupBy(F.col("_Id").alias("_UserId")).agg(
+        F.min("_CreationDate").alias("creation_date")
+    )
+    dated = raw.where(F.col("_UserId").isNotNull() & F.col("_Date").isNotNull())
+    joined = dated.join(signup, "_UserId")
+    return joined.where(F.col("_Date") < F.col("creation_date")).select(
+        "_Id", "_UserId", "_Date", "creation_date"
+    )
+
+
 def site_award_summary(parsed: DataFrame) -> DataFrame:
     """Per dump file (site): awards, recipients, classes, tag awards and time span."""
     return parsed.groupBy("file_name").agg(

@@ -241,6 +241,10 @@ def nonconforming_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.nonconforming_values(badge_attr_strings(spark, tables_dir), BADGE_EXPECTED_TYPES)
 
 
+def awards_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.awards_before_signup(badge_awards(spark, tables_dir), site_users(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating what
 # the reports above return. Years and months are taken in UTC; trims remove U+0020
 # only. Reports that lower-case non-ASCII text have none: DuckDB's case mapping of
@@ -412,3 +416,11 @@ FROM badge_awards
 ROW_RECONCILIATION_SQL = """
 SELECT count(*) AS rows_in, count(*) AS rows_out, CAST(0 AS BIGINT) AS rows_removed FROM badge_awards
 """
+
+AWARDS_BEFORE_SIGNUP_SQL = """
+SELECT a._Id, a._UserId, a._Date, u.creation_date
+FROM badge_awards a
+JOIN (SELECT _Id, min(_CreationDate) AS creation_date FROM site_users WHERE _Id IS NOT NULL GROUP BY _Id) u
+  ON u._Id = a._UserId
+WHERE a._Date < u.creation_date
+"""

@@ -71,6 +71,14 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.column_profile(site_users(spark, tables_dir))
 
 
+def users_time_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User rows whose last visit lies before their sign-up, repeated rows repeating."""
+    users = site_users(spark, tables_dir)
+    return users.where(F.col("_LastAccessDate") < F.col("_CreationDate")).select(
+        "_Id", "_CreationDate", "_LastAccessDate"
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 SITE_USERS_PROFILE_JOB_SQL = """
@@ -133,3 +141,7 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"FROM site_users"
     for c, t in _USER_TYPES.items()
 )
+
+USERS_TIME_ANOMALIES_SQL = """
+SELECT _Id, _CreationDate, _LastAccessDate FROM site_users WHERE _LastAccessDate < _CreationDate
+"""

@@ -66,6 +66,8 @@ CASES = [
     (PJ.partition_layout, PJ.PARTITION_LAYOUT_SQL, False),
     (PJ.export_verification, PJ.EXPORT_VERIFICATION_SQL, False),
     (PJ.site_users_clean_publish_job, PJ.SITE_USERS_CLEAN_PUBLISH_JOB_SQL, False),
+    (U.users_time_anomalies, U.USERS_TIME_ANOMALIES_SQL, False),
+    (R.awards_before_signup, R.AWARDS_BEFORE_SIGNUP_SQL, False),
 ]
 
 
