@@ -25,58 +25,72 @@ from rowsmith.specs import BADGE_COLUMNS, BADGE_EXPECTED_TYPES
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the raw badge table, repeated rows and rows with NULLs included."""
     return P.row_count(badge_awards(spark, tables_dir))
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs per badge column as one wide row; empty and placeholder text are not NULL."""
     return P.null_counts(badge_awards(spark, tables_dir))
 
 
 def null_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per badge column: NULL count and its share of all rows in percent."""
     return P.null_percentages(badge_awards(spark, tables_dir))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award ids held by more than one row (NULL as one id), with their row counts."""
     return P.duplicate_keys(badge_awards(spark, tables_dir), "_Id")
 
 
 def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many award ids repeat, NULL counting as one id."""
     return P.duplicate_key_count(badge_awards(spark, tables_dir), "_Id")
 
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per class value, invalid and NULL classes included, ascending with NULL first."""
     return P.sorted_value_counts(badge_awards(spark, tables_dir), "_Class")
 
 
 def flag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per tag-based flag value, NULL included."""
     return P.value_counts(badge_awards(spark, tables_dir), "_TagBased")
 
 
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct tag-based flag values present, to spot unexpected ones."""
     return P.distinct_values(badge_awards(spark, tables_dir), "_TagBased")
 
 
 def distinct_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw badge names compared exactly, NULL counting as one."""
     return P.distinct_count(badge_awards(spark, tables_dir), "_Name")
 
 
 def date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest award time, ignoring NULL."""
     return P.value_range(badge_awards(spark, tables_dir), "_Date", "min_date", "max_date")
 
 
 def user_id_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest recipient id, negative system ids included."""
     return P.value_range(badge_awards(spark, tables_dir), "_UserId", "min_user_id", "max_user_id")
 
 
 def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent raw names; ties at the cut go to the smaller name."""
     return P.top_values(badge_awards(spark, tables_dir), "_Name", 20)
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten raw rows in a repeatable order: id, then every other column, NULLs last."""
     return P.preview(badge_awards(spark, tables_dir), BADGE_COLUMNS, 10)
 
 
 def required_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows missing a date, a user or a name."""
     return _required(
         badge_awards(spark, tables_dir),
         {"_Date": "null_dates", "_UserId": "null_user_ids", "_Name": "null_names"},
@@ -84,35 +98,43 @@ def required_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, class) of every row whose class is not NULL and not gold, silver or bronze."""
     return rows_failing(badge_awards(spark, tables_dir), invalid_class("_Class"), ["_Id", "_Class"])
 
 
 def negative_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, user, name) of every award given to a negative user id."""
     return rows_failing(badge_awards(spark, tables_dir), negative("_UserId"), ["_Id", "_UserId", "_Name"])
 
 
 def blank_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names empty once outer U+0020 spaces are removed (NULL is not blank)."""
     return P.count_where(badge_awards(spark, tables_dir), is_blank("_Name"))
 
 
 def padded_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names with leading or trailing U+0020 spaces."""
     return P.count_where(badge_awards(spark, tables_dir), is_padded("_Name"))
 
 
 def placeholder_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that are text stand-ins for a missing value (nan, null, n/a, ...)."""
     return P.count_where(badge_awards(spark, tables_dir), is_placeholder("_Name"))
 
 
 def placeholder_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rows whose name is a placeholder; the cleaner keeps them."""
     return rows_failing(badge_awards(spark, tables_dir), is_placeholder("_Name"))
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, name) with names trimmed of U+0020 spaces and lower-cased."""
     raw = badge_awards(spark, tables_dir)
     return raw.select(F.col("_Id").alias("id"), normalize_name("_Name").alias("name"))
 
 
 def derive_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, date, badge_year) with the UTC calendar year of each award."""
     raw = badge_awards(spark, tables_dir)
     return raw.select(
         F.col("_Id").alias("id"), F.col("_Date").alias("date"), utc_year("_Date").alias("badge_year")
@@ -120,6 +142,7 @@ def derive_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw columns renamed to clean names, class narrowed to int (failing on overflow)."""
     return standardize(badge_awards(spark, tables_dir))
 
 
@@ -129,75 +152,93 @@ def clean_badges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned awards per UTC award year, ascending with NULL first."""
     return P.sorted_value_counts(clean_badges(spark, tables_dir), "badge_year")
 
 
 def yearly_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned awards per (year, class)."""
     return A.yearly_class_distribution(clean_badges(spark, tables_dir))
 
 
 def yearly_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC award year: rows and the profile's defect counts."""
     return A.yearly_quality_profile(badge_awards(spark, tables_dir))
 
 
 def monthly_award_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month with awards: awards and distinct recipients."""
     return A.monthly_award_counts(badge_awards(spark, tables_dir))
 
 
 def badge_name_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned awards per (clean name, year)."""
     return A.name_year_counts(clean_badges(spark, tables_dir))
 
 
 def name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clean name: the raw spellings that merge into it."""
     return A.name_variant_groups(badge_awards(spark, tables_dir))
 
 
 def first_award_per_badge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clean name: first award time and the id and user holding it."""
     return A.first_award_per_name(badge_awards(spark, tables_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows occurring more than once with every column equal, with their copies."""
     return D.exact_duplicate_rows(badge_awards(spark, tables_dir))
 
 
 def duplicate_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids shared by rows that differ, with rows and distinct versions."""
     raw = badge_awards(spark, tables_dir).where(F.col("_Id").isNotNull())
     return D.key_versions(raw, "_Id", only_conflicts=True)
 
 
 def distinct_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct row once; rows that merely share an id stay."""
     return D.distinct_rows(badge_awards(spark, tables_dir))
 
 
 def name_class_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean names recorded with more than one class."""
     return A.name_class_conflicts(badge_awards(spark, tables_dir))
 
 
 def tag_flag_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean names flagged both tag-based and not."""
     return A.tag_flag_conflicts(badge_awards(spark, tables_dir))
 
 
 def user_award_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recipient: awards, awards per valid class, first and last award."""
     return A.user_award_counts(badge_awards(spark, tables_dir))
 
 
 def top_award_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred users with most awards, system accounts left out, ranked."""
     return A.top_award_holders(badge_awards(spark, tables_dir), 100)
 
 
 def awards_per_user_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users hold exactly k awards, for every k."""
     return A.awards_per_user_histogram(badge_awards(spark, tables_dir))
 
 
 def orphan_award_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipients missing from the user dump, with their award rows."""
     return A.orphan_award_users(badge_awards(spark, tables_dir), site_users(spark, tables_dir))
 
 
 def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-NULL names (HyperLogLog++, one pass)."""
     return S.approx_distinct(badge_awards(spark, tables_dir), "_Name", "n_distinct_est")
 
 
 def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-NULL recipients (HyperLogLog++, one pass)."""
     return S.approx_distinct(badge_awards(spark, tables_dir), "_UserId", "n_users_est")
 
 
@@ -206,15 +247,18 @@ AWARDS_PER_USER_QUANTILES = [0.5, 0.9, 0.99, 0.999, 1.0]
 
 
 def approx_date_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of award time; exact minimum and maximum."""
     return S.approx_quantiles(badge_awards(spark, tables_dir), "_Date", DATE_QUANTILES, "date_q")
 
 
 def approx_awards_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of awards per user; exact maximum."""
     per_user = A.awards_per_user(badge_awards(spark, tables_dir))
     return S.approx_quantiles(per_user, "n_awards", AWARDS_PER_USER_QUANTILES, "awards_q")
 
 
 def approx_top_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names holding at least 1% of all awards, with their counts."""
     return S.heavy_hitters(badge_awards(spark, tables_dir), "_Name", 0.01, "n_rows_est")
 
 
@@ -230,18 +274,22 @@ def row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lenient_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """String attributes typed leniently: values that do not fit become NULL."""
     return lenient_standardize_op(badge_attr_strings(spark, tables_dir))
 
 
 def type_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per attribute: non-NULL text values and how many cannot take the expected type."""
     return T.type_conformance(badge_attr_strings(spark, tables_dir), BADGE_EXPECTED_TYPES)
 
 
 def nonconforming_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct text value that cannot take its column's type, with its rows."""
     return T.nonconforming_values(badge_attr_strings(spark, tables_dir), BADGE_EXPECTED_TYPES)
 
 
 def awards_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award rows dated before their recipient's earliest recorded sign-up."""
     return A.awards_before_signup(badge_awards(spark, tables_dir), site_users(spark, tables_dir))
 
 

@@ -43,14 +43,17 @@ def badge_delta_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delta_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed event labelled by its effect on the state it applies to."""
     return C.classify_changes(badge_awards(spark, tables_dir), badge_deltas(spark, tables_dir))
 
 
 def delta_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: rows, events, re-sends, upserts, deletes, ids, arrival span."""
     return C.delivery_profile(badge_deltas(spark, tables_dir))
 
 
 def delta_partition_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award-year partitions the merge touches, with rows removed and added."""
     return C.partition_impact(badge_awards(spark, tables_dir), badge_deltas(spark, tables_dir))
 
 
@@ -65,6 +68,7 @@ def merged_snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upserts arriving more than seven days after their award day ended."""
     return C.late_changes(badge_deltas(spark, tables_dir))
 
 

@@ -40,14 +40,17 @@ def users_profile_summary(users: DataFrame) -> DataFrame:
 
 
 def site_users_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user dump's profile summary row."""
     return users_profile_summary(site_users(spark, tables_dir))
 
 
 def users_null_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user-dump column: NULL count and share in percent."""
     return P.null_percentages(site_users(spark, tables_dir))
 
 
 def users_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User ids in more than one row, with rows and distinct versions."""
     return D.key_versions(site_users(spark, tables_dir), "_Id", only_conflicts=False)
 
 
@@ -60,14 +63,17 @@ USER_TEXT_CHECKS = {
 
 
 def users_text_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per free-text user column: NULL, blank, padded and placeholder values."""
     return P.text_anomalies(site_users(spark, tables_dir), USER_TEXT_COLUMNS, USER_TEXT_CHECKS)
 
 
 def users_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent locations as written, NULL included."""
     return P.top_values(site_users(spark, tables_dir), "_Location", 20)
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user-dump column: type, NULLs, distinct values and range as text."""
     return P.column_profile(site_users(spark, tables_dir))
 
 
