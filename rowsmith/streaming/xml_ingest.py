@@ -12,23 +12,22 @@ land exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsmith.plans.dump_jobs import PARSED_SCHEMA, QUARANTINE_SCHEMA, classify_dump
+from rowsmith.plans.dump_jobs import PARSED_SCHEMA, QUARANTINE_SCHEMA, ingest_dump
 from rowsmith.sources.dump_files import number_lines
 from rowsmith.streaming.versions import version_path
 
 
 def ingest_batch(batch: DataFrame, root: str, rows_dir: str, quarantine_dir: str, batch_id: int) -> None:
-    """Parse one micro-batch of landed files into rows and quarantine folders."""
-    classified = classify_dump(number_lines(batch, root))
-    classified.where(F.col("kind") == "element").drop("kind", "line").write.mode("overwrite").parquet(
-        version_path(rows_dir, batch_id)
+    """Parse one micro-batch of landed files into rows and quarantine folders.
+
+    The batch's lines are classified once and kept on executor disk while both
+    outputs are written (see :func:`rowsmith.plans.dump_jobs.ingest_dump`).
+    """
+    ingest_dump(
+        number_lines(batch, root), version_path(rows_dir, batch_id), version_path(quarantine_dir, batch_id)
     )
-    classified.where(F.col("kind") == "corrupt").select("file_name", "line_no", "line").write.mode(
-        "overwrite"
-    ).parquet(version_path(quarantine_dir, batch_id))
 
 
 def start_xml_ingest_stream(
