@@ -18,7 +18,8 @@ from rowsmith.functions.text import is_padded
 from rowsmith.operators import profile as P
 from rowsmith.operators.quality import invalid_class, negative
 from rowsmith.operators.types import type_report
-from rowsmith.sources.tables import badge_awards, read_parquet
+from rowsmith.sources.tables import read_parquet, table_path
+from rowsmith.workspace import new_run_dir
 from rowsmith.specs import BADGE_AWARDS, BADGE_DUMP_TYPES
 
 SUMMARY_COLUMNS = [
@@ -90,28 +91,39 @@ def profile_badges(raw: DataFrame) -> BadgeProfile:
     )
 
 
+def write_reports(report, report_dir: str, replace: bool = False) -> DataFrame:
+    """Write every DataFrame field of a profile dataclass as Parquet, one folder
+    each, and return the stored summary row. An existing folder is an error unless
+    ``replace`` is set."""
+    spark = report.summary.sparkSession
+    root = report_dir.rstrip("/")
+    for f in fields(report):
+        getattr(report, f.name).write.mode("overwrite" if replace else "errorifexists").parquet(
+            f"{root}/{f.name}"
+        )
+    return spark.read.schema(report.summary.schema).parquet(f"{root}/summary")
+
+
 def run_badge_profile(
     spark: SparkSession, input_path: str, report_dir: str | None = None, replace: bool = False
 ) -> DataFrame:
     """Profile a raw badge Parquet table read with its declared schema.
 
     With ``report_dir`` every side report is written there as Parquet, one folder
-    each; an existing report folder is an error unless ``replace`` is set. Returns
-    the summary row.
+    each, and the stored summary is returned; without it the summary is returned
+    as a lazy DataFrame.
     """
     raw = read_parquet(spark, input_path, BADGE_AWARDS)
     report = profile_badges(raw)
     if report_dir:
-        for f in fields(report):
-            getattr(report, f.name).write.mode("overwrite" if replace else "errorifexists").parquet(
-                f"{report_dir.rstrip('/')}/{f.name}"
-            )
+        return write_reports(report, report_dir, replace)
     return report.summary
 
 
 def badge_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The profile summary of the raw badge table under ``tables_dir``."""
-    return profile_badges(badge_awards(spark, tables_dir)).summary
+    """Profile the raw badge table under ``tables_dir``: the side reports go to a
+    fresh folder under the shared work folder; the stored summary row is returned."""
+    return run_badge_profile(spark, table_path(tables_dir, "badge_awards"), new_run_dir(spark, "profile"))
 
 
 # Reference SQL (DuckDB) for the summary row of the profiling job.

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import is_blank, is_padded, is_placeholder
 from rowsmith.operators import duplicates as D
 from rowsmith.operators import profile as P
-from rowsmith.sources.tables import site_users
-from rowsmith.specs import USER_COLUMNS, USER_TEXT_COLUMNS
+from rowsmith.plans.badge_profile import write_reports
+from rowsmith.sources.tables import read_parquet, site_users, table_path
+from rowsmith.specs import SITE_USERS, USER_COLUMNS, USER_TEXT_COLUMNS
+from rowsmith.workspace import new_run_dir
 
 
 def users_profile_summary(users: DataFrame) -> DataFrame:
@@ -39,9 +43,37 @@ def users_profile_summary(users: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class UsersProfile:
+    """Every output of the user-dump profiling job, as lazy DataFrames."""
+
+    summary: DataFrame
+    null_counts: DataFrame
+    null_percentages: DataFrame
+
+
+def profile_users(users: DataFrame) -> UsersProfile:
+    return UsersProfile(
+        summary=users_profile_summary(users),
+        null_counts=P.null_counts(users),
+        null_percentages=P.null_percentages(users),
+    )
+
+
+def run_users_profile(
+    spark: SparkSession, input_path: str, report_dir: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Profile a user-dump Parquet table read with its declared schema; with
+    ``report_dir`` the NULL counts and shares are written beside the summary."""
+    report = profile_users(read_parquet(spark, input_path, SITE_USERS))
+    if report_dir:
+        return write_reports(report, report_dir, replace)
+    return report.summary
+
+
 def site_users_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user dump's profile summary row."""
-    return users_profile_summary(site_users(spark, tables_dir))
+    """The user dump's profile summary row; side reports go to a fresh folder."""
+    return run_users_profile(spark, table_path(tables_dir, "site_users"), new_run_dir(spark, "users-profile"))
 
 
 def users_null_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
