@@ -50,13 +50,14 @@ def start_merge_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a stream over Parquet feed files landing in ``feed_dir``.
+    """Start a stream over Parquet feed files landing in ``feed_dir`` or below it.
 
     The feed is read with its declared schema; files are taken oldest first,
     ``max_files_per_trigger`` per micro-batch.
     """
     feed = (
         spark.readStream.schema(BADGE_DELTAS)
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(feed_dir)
     )

@@ -36,19 +36,22 @@ def start_xml_ingest_stream(
     rows_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    pattern: str = "*/*/*.xml",
+    name_filter: str | None = "*.xml",
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Watch ``landing_dir`` for dump files matching ``pattern`` (a path glob below
-    it) and append their parsed rows. ``file_name`` is the path below the folder."""
-    text = (
+    """Watch ``landing_dir`` and every folder below it for dump files whose name
+    matches ``name_filter`` (a glob on the file name; None takes every file) and
+    append their parsed rows. ``file_name`` is the path below ``landing_dir``."""
+    reader = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(f"{landing_dir.rstrip('/')}/{pattern}")
-        .select("value", "_metadata")
     )
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    text = reader.load(landing_dir).select("value", "_metadata")
     writer = (
         text.writeStream.foreachBatch(
             lambda df, bid: ingest_batch(df, landing_dir, rows_dir, quarantine_dir, bid)

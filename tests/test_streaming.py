@@ -63,9 +63,9 @@ def test_merge_stream_matches_batch_across_restart(spark, scratch):
     landing, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "state", "ckpt"))
 
     _land(spark, landing, DELIVERIES[:2])
-    change_merge.start_merge_stream(spark, landing + "/*", state, ckpt).awaitTermination()
+    change_merge.start_merge_stream(spark, landing, state, ckpt).awaitTermination()
     _land(spark, landing, DELIVERIES[2:], start=2)
-    change_merge.start_merge_stream(spark, landing + "/*", state, ckpt).awaitTermination()
+    change_merge.start_merge_stream(spark, landing, state, ckpt).awaitTermination()
 
     feed = spark.createDataFrame([_feed_row(r) for d in DELIVERIES for r in d], BADGE_DELTAS)
     want = merge_changes(spark.read.parquet(base), feed).collect()
@@ -87,9 +87,9 @@ def test_replayed_batch_gives_the_same_state(spark, scratch):
 def test_daily_counts_stream(spark, scratch):
     landing, work, ckpt = (os.path.join(scratch, n) for n in ("landing", "work", "ckpt"))
     _land(spark, landing, DELIVERIES[:1])
-    daily_counts.start_daily_counts_stream(spark, landing + "/*", work, ckpt).awaitTermination()
+    daily_counts.start_daily_counts_stream(spark, landing, work, ckpt).awaitTermination()
     _land(spark, landing, DELIVERIES[1:], start=1)
-    daily_counts.start_daily_counts_stream(spark, landing + "/*", work, ckpt).awaitTermination()
+    daily_counts.start_daily_counts_stream(spark, landing, work, ckpt).awaitTermination()
     got = daily_counts.recount(spark, work).collect()
     # Counted: seq 4 (day +1, arrived day 2), seq 6 (day +8, arrived +9.2).
     # Late: seq 3 (day -20, arrived +9). Not counted: deletes, NULL date, unknown change.
