@@ -1,10 +1,12 @@
 """One-pass, bounded-memory estimates: distinct counts, quantiles, heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles
-its Greenwald-Khanna sketch (``percentile_approx``); both are partial aggregates
-whose buffers have a fixed size however large the input grows, and both merge
-across tasks. Exact extremes are added where a caller needs the true minimum and
-maximum, since they cost one more field in the same aggregate.
+Distinct counts use Spark's DataSketches HLL sketch (``hll_sketch_agg``) and
+quantiles its Greenwald-Khanna sketch (``percentile_approx``); both are partial
+aggregates whose buffers have a fixed size however large the input grows, and both
+merge across tasks. The HLL sketch keeps exact coupons while the distinct count is
+small, so small counts come out exact, and its binary form can be stored and
+unioned later (``hll_union_agg``). Exact extremes are added where a caller needs the
+true minimum and maximum, since they cost one more field in the same aggregate.
 """
 
 from __future__ import annotations
@@ -12,16 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 16,384 registers,
-# about 12 KB per aggregation buffer, near-exact below a few hundred values.
-DISTINCT_RSD = 0.01
+# HLL sketch size: 2^12 registers, about 4 KB per buffer, relative standard error
+# about 1.6% once the sketch leaves its exact small-count mode.
+HLL_LG_CONFIG_K = 12
 # Quantile sketch accuracy: rank error at most 1/10,000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(df: DataFrame, column: str, name: str, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
     """Estimated number of distinct non-NULL values, in one pass."""
-    return df.agg(F.approx_count_distinct(column, rsd).alias(name))
+    sketch = F.hll_sketch_agg(F.col(column), lg_config_k)
+    return df.agg(F.hll_sketch_estimate(sketch).alias(name))
 
 
 def approx_quantiles(

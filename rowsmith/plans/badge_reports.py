@@ -233,12 +233,12 @@ def orphan_award_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct non-NULL names (HyperLogLog++, one pass)."""
+    """Estimated distinct non-NULL names (HLL sketch, one pass, exact when few)."""
     return S.approx_distinct(badge_awards(spark, tables_dir), "_Name", "n_distinct_est")
 
 
 def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct non-NULL recipients (HyperLogLog++, one pass)."""
+    """Estimated distinct non-NULL recipients (HLL sketch, one pass, exact when few)."""
     return S.approx_distinct(badge_awards(spark, tables_dir), "_UserId", "n_users_est")
 
 

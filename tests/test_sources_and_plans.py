@@ -130,3 +130,14 @@ def test_read_back_prunes_partitions(spark, scratch, data_root):
     one_year = stored.where(F.col("badge_year") == 2015)
     assert "PartitionFilters: [isnotnull(badge_year" in _plan(one_year)
     assert one_year.count() == raw.where(F.year("_Date") == 2015).count()
+
+
+def test_distinct_sketch_is_exact_for_small_counts(spark):
+    from rowsmith.operators.sketches import approx_distinct
+
+    # Made-up values: every count from 1 to 99, with repeats and NULLs mixed in.
+    base = spark.range(0, 99).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), "id")
+    for n in range(1, 100, 7):
+        df = base.where(F.col("id") < n).unionByName(base.where(F.col("id") < n)).select("v")
+        df = df.unionByName(spark.createDataFrame([(None,)], "v string"))
+        assert approx_distinct(df, "v", "n").first().n == n
