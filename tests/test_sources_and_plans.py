@@ -14,6 +14,9 @@ from rowsmith.functions.text import normalize_name
 from rowsmith.operators.clean import clean_table, standardize
 from rowsmith.operators.sketches import approx_distinct
 from rowsmith.plans import badge_reports as R
+from rowsmith.plans import change_reports as C
+from rowsmith.plans import dump_jobs as DJ
+from rowsmith.plans import user_reports as U
 from rowsmith.plans.badge_profile import profile_summary
 from rowsmith.sources import parquet_store as store
 from rowsmith.sources.dump_files import read_numbered_lines
@@ -140,3 +143,25 @@ def test_distinct_sketch_is_exact_for_small_counts(spark):
         df = base.where(F.col("id") < n).unionByName(base.where(F.col("id") < n)).select("v")
         df = df.unionByName(spark.createDataFrame([(None,)], "v string"))
         assert approx_distinct(df, "v", "n").first().n == n
+
+
+def _zone_free(df):
+    """Rows with every timestamp as epoch microseconds, so rendering cannot differ."""
+    cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+    return sorted(map(repr, df.select(*cols).collect()))
+
+
+def test_calendar_values_do_not_depend_on_the_session_zone(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    reports = (R.year_distribution, R.derive_year, R.monthly_award_counts, R.lenient_standardize,
+               C.late_change_rows, U.column_profile, DJ.badge_xml_ingest)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [_zone_free(fn(spark, tables)) for fn in reports]
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        far = [_zone_free(fn(spark, tables)) for fn in reports]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for fn, a, b in zip(reports, utc, far):
+        assert a == b, fn.__name__
