@@ -165,3 +165,22 @@ def test_calendar_values_do_not_depend_on_the_session_zone(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", old)
     for fn, a, b in zip(reports, utc, far):
         assert a == b, fn.__name__
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    reports = (R.lenient_standardize, R.type_conformance, R.standardize_schema, DJ.badge_xml_ingest,
+               R.yearly_quality_profile)
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = [_zone_free(fn(spark, tables)) for fn in reports]
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        loose = [_zone_free(fn(spark, tables)) for fn in reports]
+        raw = spark.createDataFrame([(1, 1, "a", None, 3_000_000_000, True)], BADGE_AWARDS)
+        with pytest.raises(Exception, match="int range"):
+            standardize(raw).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    for fn, a, b in zip(reports, strict, loose):
+        assert a == b, fn.__name__
