@@ -36,7 +36,7 @@ def write_parquet(
     ``dynamic_overwrite`` replaces only the partitions present in ``df``;
     ``mode="errorifexists"`` refuses to touch an existing target.
     """
-    obs = Observation("rows_written")
+    obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
     cols = list(partition_by or [])
     if cols:
