@@ -47,13 +47,22 @@ def null_percentages(df: DataFrame, columns: Iterable[str] | None = None) -> Dat
         _rows().alias("__total"),
         *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)],
     )
-    long = wide.select(
-        "__total",
+    return null_shares(wide, {c: f"__n{i}" for i, c in enumerate(cols)}, "__total")
+
+
+def null_shares(counts: DataFrame, count_columns: Mapping[str, str], total: str) -> DataFrame:
+    """(column_name, n_null, null_pct) from a one-row table of NULL counts.
+
+    ``count_columns`` maps each reported column name to the field holding its NULL
+    count; ``total`` names the field holding the row count.
+    """
+    long = counts.select(
+        F.col(total).alias("__total"),
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("n_null"))
-                    for i, c in enumerate(cols)
+                    F.struct(F.lit(c).alias("column_name"), F.col(n).alias("n_null"))
+                    for c, n in count_columns.items()
                 ]
             )
         ).alias("p"),
@@ -113,11 +122,12 @@ def top_values(df: DataFrame, column: str, k: int = 20, name: str = "n_rows") ->
     ``orderBy().limit()`` plans as a top-k (``TakeOrderedAndProject``), never a
     full sort of the groups.
     """
-    return (
-        value_counts(df, column, name)
-        .orderBy(F.col(name).desc(), F.col(column).asc_nulls_first())
-        .limit(k)
-    )
+    return top_counts(value_counts(df, column, name), column, k, name)
+
+
+def top_counts(counts: DataFrame, column: str, k: int = 20, name: str = "n_rows") -> DataFrame:
+    """The ``k`` largest rows of a (value, count) table, ties broken by the value."""
+    return counts.orderBy(F.col(name).desc(), F.col(column).asc_nulls_first()).limit(k)
 
 
 def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:

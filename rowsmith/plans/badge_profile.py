@@ -1,10 +1,11 @@
 """The badge profiling job: one summary row plus the detailed side reports.
 
-The summary's row-level figures share a single aggregate; the two figures that
-need their own grouping (distinct names, repeated ids) are scalar subqueries over
-the same source, each reading only its one column from Parquet. Nothing is
-collected to the driver: the job returns lazy DataFrames and, when asked, writes
-the side reports as Parquet.
+Lazily (:func:`profile_summary`, :func:`profile_badges`) the summary's row-level
+figures share a single aggregate and the two figures that need their own grouping
+(distinct names, repeated ids) are scalar subqueries, each reading only its column
+from Parquet. When the reports are written (:func:`write_badge_profile`), five
+scans of the raw table feed all of them and everything else is derived from the
+small stored results. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -104,20 +105,76 @@ def write_reports(report, report_dir: str, replace: bool = False) -> DataFrame:
     return spark.read.schema(report.summary.schema).parquet(f"{root}/summary")
 
 
+def row_figures(raw: DataFrame) -> DataFrame:
+    """Every row-level figure of the profile in one aggregate: rows, NULLs per
+    column, invalid classes, negative users, padded names, date and user ranges."""
+    return raw.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null{c}") for c in raw.columns],
+        F.count_if(invalid_class("_Class")).alias("invalid_class"),
+        F.count_if(negative("_UserId")).alias("negative_user_ids"),
+        F.count_if(is_padded("_Name")).alias("padded_names"),
+        F.min("_Date").alias("min_date"),
+        F.max("_Date").alias("max_date"),
+        F.min("_UserId").alias("min_user_id"),
+        F.max("_UserId").alias("max_user_id"),
+    )
+
+
+def write_badge_profile(raw: DataFrame, report_dir: str, replace: bool = False) -> DataFrame:
+    """Write the profile's reports under ``report_dir`` and return the stored summary.
+
+    The raw table is scanned five times, each scan reading only the columns it
+    needs: one aggregate for every row-level figure, a grouped count by name, one
+    by id, and one each by class and flag. The summary, NULL counts and shares,
+    ranges and top names are then derived from those small stored results.
+    """
+    spark = raw.sparkSession
+    mode = "overwrite" if replace else "errorifexists"
+    root = report_dir.rstrip("/")
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode(mode).parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    cols = list(raw.columns)
+    figures = put("row_figures", row_figures(raw))
+    names = put("name_counts", P.value_counts(raw, "_Name"))
+    repeated = put("duplicate_ids", P.duplicate_keys(raw, "_Id"))
+    put("class_distribution", P.sorted_value_counts(raw, "_Class"))
+    put("flag_distribution", P.value_counts(raw, "_TagBased"))
+    put("type_report", type_report(raw, BADGE_DUMP_TYPES))
+    put("null_counts", figures.select(*[F.col(f"null{c}").alias(c) for c in cols]))
+    put("null_percentages", P.null_shares(figures, {c: f"null{c}" for c in cols}, "total_rows"))
+    put("date_range", figures.select("min_date", "max_date"))
+    put("user_id_range", figures.select("min_user_id", "max_user_id"))
+    put("top_names", P.top_counts(names, "_Name", 20))
+    summary = figures.select(
+        "total_rows",
+        names.agg(F.count(F.lit(1))).scalar().alias("unique_names"),
+        repeated.agg(F.count(F.lit(1))).scalar().alias("duplicate_ids"),
+        "invalid_class",
+        F.col("null_Date").alias("null_dates"),
+        F.col("null_UserId").alias("null_user_ids"),
+        "negative_user_ids",
+        "padded_names",
+    )
+    return put("summary", summary)
+
+
 def run_badge_profile(
     spark: SparkSession, input_path: str, report_dir: str | None = None, replace: bool = False
 ) -> DataFrame:
     """Profile a raw badge Parquet table read with its declared schema.
 
-    With ``report_dir`` every side report is written there as Parquet, one folder
-    each, and the stored summary is returned; without it the summary is returned
-    as a lazy DataFrame.
+    With ``report_dir`` every report is written there as Parquet, one folder each
+    (see :func:`write_badge_profile`), and the stored summary is returned; without
+    it the summary is returned as a lazy DataFrame.
     """
     raw = read_parquet(spark, input_path, BADGE_AWARDS)
-    report = profile_badges(raw)
     if report_dir:
-        return write_reports(report, report_dir, replace)
-    return report.summary
+        return write_badge_profile(raw, report_dir, replace)
+    return profile_summary(raw)
 
 
 def badge_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
