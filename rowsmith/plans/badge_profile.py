@@ -127,7 +127,7 @@ def write_badge_profile(raw: DataFrame, report_dir: str, replace: bool = False)
     The raw table is scanned five times, each scan reading only the columns it
     needs: one aggregate for every row-level figure, a grouped count by name, one
     by id, and one each by class and flag. The summary, NULL counts and shares,
-    ranges and top names are then derived from those small stored results.
+    ranges and top names are then derived from those small results.
     """
     spark = raw.sparkSession
     mode = "overwrite" if replace else "errorifexists"
@@ -138,8 +138,10 @@ def write_badge_profile(raw: DataFrame, report_dir: str, replace: bool = False)
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     cols = list(raw.columns)
-    figures = put("row_figures", row_figures(raw))
-    names = put("name_counts", P.value_counts(raw, "_Name"))
+    # Two small intermediates (one row; one row per distinct name) are kept in
+    # executor memory while the reports are derived; a lost block is recomputed.
+    figures = row_figures(raw).persist()
+    names = P.value_counts(raw, "_Name").persist()
     repeated = put("duplicate_ids", P.duplicate_keys(raw, "_Id"))
     put("class_distribution", P.sorted_value_counts(raw, "_Class"))
     put("flag_distribution", P.value_counts(raw, "_TagBased"))
@@ -159,7 +161,11 @@ def write_badge_profile(raw: DataFrame, report_dir: str, replace: bool = False)
         "negative_user_ids",
         "padded_names",
     )
-    return put("summary", summary)
+    try:
+        return put("summary", summary)
+    finally:
+        figures.unpersist()
+        names.unpersist()
 
 
 def run_badge_profile(
