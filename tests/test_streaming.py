@@ -144,3 +144,17 @@ def test_xml_folder_stream_ingests_each_file_once(spark, scratch):
     bad = xml_ingest.quarantined_lines(spark, quarantine).orderBy("file_name", "line_no").collect()
     assert [(r.file_name, r.line_no) for r in bad] == [("site-a/x/Badges.xml", 4), ("site-b/x/Badges.xml", 4)]
     assert bad[0].line.endswith("\r")
+
+
+def test_compaction_materializes_the_merged_table(spark, scratch):
+    base = os.path.join(scratch, "base")
+    spark.createDataFrame(SNAPSHOT, BADGE_AWARDS).write.parquet(base)
+    state = os.path.join(scratch, "state")
+    for i, rows in enumerate(DELIVERIES):
+        change_merge.fold_batch(spark, spark.createDataFrame([_feed_row(r) for r in rows], BADGE_DELTAS), state, i)
+    merged = change_merge.merged_table(spark, base, state)
+    compacted = change_merge.compact(spark, base, state, os.path.join(scratch, "compacted"))
+    assert _bag(compacted.collect()) == _bag(merged.collect())
+    # A new base with an empty log is the same table again.
+    assert _bag(change_merge.merged_table(spark, os.path.join(scratch, "compacted"), scratch + "/none").collect()) \
+        == _bag(merged.collect())
