@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rowsmith.functions.text import is_blank, is_padded, is_placeholder
 from rowsmith.operators import duplicates as D
 from rowsmith.operators import profile as P
-from rowsmith.plans.badge_profile import write_reports
 from rowsmith.sources.tables import read_parquet, site_users, table_path
 from rowsmith.specs import SITE_USERS, USER_COLUMNS, USER_TEXT_COLUMNS
 from rowsmith.workspace import new_run_dir
@@ -60,15 +59,54 @@ def profile_users(users: DataFrame) -> UsersProfile:
     )
 
 
+def write_users_profile(users: DataFrame, report_dir: str, replace: bool = False) -> DataFrame:
+    """Write the summary, NULL counts and NULL shares under ``report_dir``; return
+    the stored summary. One aggregate over the table feeds all row-level figures;
+    repeated ids and distinct names add one grouped scan each."""
+    spark = users.sparkSession
+    mode = "overwrite" if replace else "errorifexists"
+    root = report_dir.rstrip("/")
+    cols = list(users.columns)
+    figures = users.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null{c}") for c in cols],
+        F.count_if(F.col("_Id") < 0).alias("negative_ids"),
+        F.count_if(is_padded("_DisplayName")).alias("padded_display_names"),
+        F.count_if(is_placeholder("_DisplayName")).alias("placeholder_display_names"),
+    ).persist()
+    try:
+        figures.select(*[F.col(f"null{c}").alias(c) for c in cols]).write.mode(mode).parquet(
+            f"{root}/null_counts"
+        )
+        P.null_shares(figures, {c: f"null{c}" for c in cols}, "total_rows").write.mode(mode).parquet(
+            f"{root}/null_percentages"
+        )
+        summary = figures.select(
+            "total_rows",
+            P.duplicate_key_count(users, "_Id").scalar().alias("duplicate_ids"),
+            "negative_ids",
+            F.col("null_DisplayName").alias("null_display_names"),
+            F.col("null_Location").alias("null_locations"),
+            F.col("null_AccountId").alias("null_account_ids"),
+            P.distinct_count(users, "_DisplayName").scalar().alias("unique_display_names"),
+            "padded_display_names",
+            "placeholder_display_names",
+        )
+        summary.write.mode(mode).parquet(f"{root}/summary")
+    finally:
+        figures.unpersist()
+    return spark.read.schema(summary.schema).parquet(f"{root}/summary")
+
+
 def run_users_profile(
     spark: SparkSession, input_path: str, report_dir: str | None = None, replace: bool = False
 ) -> DataFrame:
     """Profile a user-dump Parquet table read with its declared schema; with
     ``report_dir`` the NULL counts and shares are written beside the summary."""
-    report = profile_users(read_parquet(spark, input_path, SITE_USERS))
+    users = read_parquet(spark, input_path, SITE_USERS)
     if report_dir:
-        return write_reports(report, report_dir, replace)
-    return report.summary
+        return write_users_profile(users, report_dir, replace)
+    return users_profile_summary(users)
 
 
 def site_users_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
