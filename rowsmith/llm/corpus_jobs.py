@@ -10,8 +10,9 @@ import os
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowsmith.llm import packing, simhash, token_counts, token_files
+from rowsmith.llm import packing, simhash, token_counts, token_files, top_products
 from rowsmith.workspace import new_run_dir
 
 
@@ -45,3 +46,12 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 4096 tokens."""
     return packing.pack_documents(
         documents(spark, tables_dir), vocabulary("word_bpe_49k.json"), with_ids=False)
+
+
+def top_products_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 highest integer inner products of every fiftieth embedding with all others."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select(
+        "vec_id", F.transform("embedding", lambda x: F.when(
+            ~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x.cast("double"))).cast("double")).alias("embedding"))
+    found = top_products.top_inner_products(rows, rows.where("vec_id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
