@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import packing, simhash, token_counts, token_files, top_products
+from rowsmith.llm import neighbour_graph, packing, simhash, token_counts, token_files, top_products
 from rowsmith.workspace import new_run_dir
 
 
@@ -55,3 +55,10 @@ def top_products_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFram
             ~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x.cast("double"))).cast("double")).alias("embedding"))
     found = top_products.top_inner_products(rows, rows.where("vec_id % 50 = 0"), k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def neighbours_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 10 nearest other embeddings of every hundredth one."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    found = neighbour_graph.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
