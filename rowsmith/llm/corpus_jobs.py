@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import neighbour_graph, packing, simhash, token_counts, token_files, top_products
+from rowsmith.llm import language, neighbour_graph, packing, simhash, token_counts, token_files, top_products
 from rowsmith.workspace import new_run_dir
 
 
@@ -62,3 +62,11 @@ def neighbours_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     found = neighbour_graph.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out from training."""
+    docs = documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = language.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
