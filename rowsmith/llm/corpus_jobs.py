@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import language, neighbour_graph, packing, simhash, token_counts, token_files, top_products
+from rowsmith.llm import language, neighbour_graph, packing, quality, simhash, token_counts, token_files, top_products
 from rowsmith.workspace import new_run_dir
 
 
@@ -70,3 +70,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     found = language.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the texts labelled good, and the verdict."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return quality.classify_quality(documents(spark, tables_dir), labels.where("quality = 1"))

@@ -228,9 +228,3 @@ def near_duplicate_groups(
     by_fingerprint = linked.join(smallest, "root").select("fp", "component_id")
     return stored.join(by_fingerprint, "fp").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
-
-
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of `docs` that head their group; rows without a key are kept."""
-    dropped = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(dropped, key, "left_anti")
