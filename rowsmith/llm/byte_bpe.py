@@ -3,25 +3,147 @@
 Texts are first turned into blocks: the distinct words of some documents, and per document
 the numbers of its words. Spark then folds the ranked merges over each word's array of byte
 pieces: as long as two neighbours form a token, the pair of lowest rank is joined. The ranks
-are a literal, a map in many small parts found by hash, as Spark searches a map from its
-start. Decoding looks each id's bytes up in a literal array and joins them.
+are a literal: an array of small maps, of which a pair's checksum names one, since Spark
+searches a map entry by entry. Decoding looks up each id's bytes in a literal array and
+concatenates them.
+
+Inside Spark a byte is the character of the same number, so byte strings can be map keys.
 """
 
 from __future__ import annotations
 
 import base64
-from itertools import chain
+import json
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.arrow_maps import map_slices
+from rowsmith.llm.arrow_maps import slices
+from rowsmith.llm.pieces import SPACED_WORDS, PieceCache
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_ROWS = 4_096
-# A fold compares all pairs again after each merge; longer words go to the library instead.
-FOLDED_BYTES = 40
+WORD = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
+RANK_MAPS = 1 << 16
+BLOCK_BYTES = 8_000_000
+# Each merge compares a word's pairs anew; the library encodes the few words beyond this size.
+FOLDED_BYTES = 48
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes and ranks of a vocabulary in tiktoken's file format."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+def literal(value: object, kind: str) -> Column:
+    """A constant of a nested type; Spark evaluates it once when it plans the query."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def rank_maps(ranks: dict[bytes, int]) -> Column:
+    maps: list[dict[str, int]] = [{} for _ in range(RANK_MAPS)]
+    for token, rank in ranks.items():
+        text = token.decode("latin-1")
+        maps[zlib.crc32(text.encode()) % RANK_MAPS][text] = rank
+    return literal(maps, "array<map<string,int>>")
+
+
+def fold_merges(word: Column, ranks: Column) -> Column:
+    """The word's token ids: a fold that joins the neighbours of lowest rank, one pair a step."""
+    def rank(token: Column) -> Column:
+        return F.get(ranks, (F.crc32(token.cast("binary")) % RANK_MAPS).cast("int"))[token]
+
+    def join_best(pieces: Column, _: Column) -> Column:
+        pairs = F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), lambda right, i: F.struct(
+            rank(F.concat(F.get(pieces, i), right)).alias("rank"), i.alias("at")))
+        best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
+        return F.get(F.transform(F.array(best), lambda b: F.when(b.isNull(), pieces).otherwise(F.concat(
+            F.slice(pieces, 1, b["at"]), F.array(F.concat(F.get(pieces, b["at"]), F.get(pieces, b["at"] + 1))),
+            F.slice(pieces, b["at"] + 3, F.size(pieces))))), F.lit(0))
+
+    steps = F.sequence(F.lit(2), F.greatest(F.char_length(word), F.lit(2)))
+    merged = F.aggregate(steps, F.regexp_extract_all(word, F.lit("(?s)."), F.lit(0)), join_best)
+    return F.when(rank(word).isNotNull(), F.array(rank(word))).otherwise(F.transform(merged, rank))
+
+
+def word_blocks(docs: DataFrame, key_type: str) -> DataFrame:
+    """Blocks of documents with their distinct words; `places` numbers each document's words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind, size, keys, places = None, 0, [], []
+        numbers: dict[str, int] = {}
+
+        def number(piece: str) -> bytes:
+            return np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(piece)], "<u4").tobytes()
+
+        def block() -> pa.RecordBatch:
+            words = [w.encode("utf-8", "replace") for w in numbers]
+            return pa.RecordBatch.from_pydict({
+                "keys": pa.array([keys], pa.list_(kind)), "places": pa.array([places], pa.list_(pa.binary())),
+                "words": pa.array([[w.decode("latin-1") for w in words]], pa.list_(pa.string()))})
+
+        pieces = PieceCache(number)
+        for batch in slices(batches, 64):
+            kind = batch["key"].type
+            for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
+                keys.append(key)
+                places.append(b"".join(map(pieces.__getitem__, SPACED_WORDS.findall(text or ""))))
+                size += len(text or "")
+                if size >= BLOCK_BYTES:
+                    yield block()
+                    size, keys, places = 0, [], []
+                    numbers.clear()
+                    pieces.clear()
+        if keys:
+            yield block()
+
+    return docs.mapInArrow(run, f"keys array<{key_type}>, places array<binary>, words array<string>")
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, ids) per row: the token ids of the whole text, special tokens being ordinary text.
+
+    A null or empty text has no ids. Repeated rows stay repeated, null keys stay null, other
+    columns are ignored, and an empty table gives an empty result.
+    """
+    key_type = docs.schema[key].dataType.simpleString()
+    sent = docs.sparkSession.sparkContext.broadcast(ranks)
+    blocks = word_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), key_type)
+    maps = rank_maps(ranks)
+    folded = F.transform("words", lambda w: F.when(F.char_length(w) <= FOLDED_BYTES, fold_merges(w, maps)))
+    coded = blocks.select("keys", "places", folded.alias("ids"),
+                          F.filter("words", lambda w: F.char_length(w) > FOLDED_BYTES).alias("long_words"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = None
+        for batch in slices(batches, 1):
+            ids, long_words = batch["ids"].flatten(), batch["long_words"][0].as_py()
+            flat, ends = ids.flatten().to_numpy().astype("<u4"), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+            data = flat.tobytes()
+            coded = [data[4 * a : 4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            if long_words:
+                library = library or tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=sent.value, special_tokens={})
+                for at, word in zip(np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False)), long_words):
+                    coded[at] = np.array(library.encode_ordinary(word.encode("latin-1").decode()), "<u4").tobytes()
+            keys, places = batch["keys"].flatten(), batch["places"].flatten()
+            for start in range(0, len(keys), 256):
+                joined = [b"".join(map(coded.__getitem__, np.frombuffer(p.as_py(), "<u4").tolist())) for p in places[start : start + 256]]
+                offsets = np.cumsum([0, *[len(j) // 4 for j in joined]]).astype(np.int32)
+                values = pa.array(np.frombuffer(b"".join(joined), "<i4"))
+                yield pa.RecordBatch.from_pydict({"key": keys[start : start + 256], "ids": pa.ListArray.from_arrays(offsets, values)})
+
+    return coded.mapInArrow(place, f"key {key_type}, ids array<int>").withColumnRenamed("key", key)
+
+
+def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """The bytes of an array of token ids."""
+    tokens = [""] * (max(ranks.values(), default=0) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token.decode("latin-1")
+    pieces = literal(tokens, "array<string>")
+    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""), "ISO-8859-1")

@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import language, neighbour_graph, packing, quality, simhash, token_counts, token_files, top_products
+from rowsmith.llm import byte_bpe, language, neighbour_graph, packing, quality, simhash, token_counts, token_files, top_products
 from rowsmith.workspace import new_run_dir
 
 
@@ -76,3 +76,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the texts labelled good, and the verdict."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     return quality.classify_quality(documents(spark, tables_dir), labels.where("quality = 1"))
+
+
+def document_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = byte_bpe.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    coded = byte_bpe.encode_documents(documents(spark, tables_dir), ranks)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
