@@ -84,9 +84,12 @@ def learn_languages(examples: DataFrame, text: str = "text", lang: str = "lang")
     """
     known = examples.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
     share = min(1.0, TRAINING_DOCUMENTS / max(known.count(), 1))
-    # Of a long text the sample keeps some words, drawn from all of it.
-    drawn = F.slice(F.shuffle(F.split(F.lower("text"), r"\s+"), F.lit(1)), 1, 200).alias("words")
-    rows = known.sample(share, seed=5).select("lang", drawn).collect()
+    # Rows and words are drawn by hash, so the sample does not depend on how the table is stored.
+    # Of a long text it keeps some words, drawn from all of it.
+    drawn = F.slice(F.array_sort(F.transform(F.split(F.lower("text"), r"\s+"), lambda w, i: F.struct(
+        F.xxhash64(w, i).alias("order"), w.alias("word")))), 1, 200)["word"].alias("words")
+    rows = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select(
+        "lang", drawn).orderBy("lang", "words").collect()
     words: dict[str, list[str]] = {}
     for row in rows:
         words.setdefault(row.lang, []).extend(w for w in row.words if w)

@@ -40,20 +40,23 @@ class WordSurprise:
 
     def __init__(self, logp: dict[str, float], backoff: dict[str, float], shard: int, shards: int):
         self.logp, self.backoff, self.shard, self.shards = logp, backoff, shard, shards
-        self.unseen = backoff.get("", 0.0) - math.log(ALPHABET)
+        self.rare = math.log(ALPHABET) - backoff.get("", 0.0)
         self.cache = PieceCache(self.of_word, limit=300_000)
 
-    def of_word(self, word: str) -> float:
+    def of_gram(self, gram: str) -> float:
+        """Negative log probability of the n-gram's last character after the others."""
         total = 0.0
-        for gram in grams(word):
-            if self.shards > 1 and shard_of(gram[-2], self.shards) != self.shard:
-                continue
-            while gram and gram not in self.logp:
-                if len(gram) > 1:
-                    total -= self.backoff.get(gram[:-1], 0.0)
-                gram = gram[1:]
-            total -= self.logp[gram] if gram else self.unseen
-        return total
+        while gram and gram not in self.logp:
+            if len(gram) > 1:
+                total -= self.backoff.get(gram[:-1], 0.0)
+            gram = gram[1:]
+        return total - self.logp[gram] if gram else total + self.rare
+
+    def of_word(self, word: str) -> float:
+        found = grams(word)
+        if self.shards > 1:
+            found = [gram for gram in found if shard_of(gram[-2], self.shards) == self.shard]
+        return sum(map(self.of_gram, found))
 
 
 _scorers: dict = {}
