@@ -1,53 +1 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
-
-from rowsmith.functions.parsing import (
-    lenient_bool,
-    lenient_int,
-    lenient_long,
-    lenient_timestamp,
-    parse_bool_word,
-    parse_dump_timestamp,
-    parse_long,
-    strict_int,
-)
-from rowsmith.functions.temporal import (
-    render_utc,
-    utc_date,
-    utc_day_end,
-    utc_month_start,
-    utc_year,
-    whole_days_between,
-)
-from rowsmith.functions.text import (
-    PLACEHOLDER_TOKENS,
-    is_blank,
-    is_padded,
-    is_placeholder,
-    normalize_name,
-    strip_control,
-    strip_spaces,
-)
-
-__all__ = [
-    "PLACEHOLDER_TOKENS",
-    "is_blank",
-    "is_padded",
-    "is_placeholder",
-    "lenient_bool",
-    "lenient_int",
-    "lenient_long",
-    "lenient_timestamp",
-    "normalize_name",
-    "parse_bool_word",
-    "parse_dump_timestamp",
-    "parse_long",
-    "render_utc",
-    "strict_int",
-    "strip_control",
-    "strip_spaces",
-    "utc_date",
-    "utc_day_end",
-    "utc_month_start",
-    "utc_year",
-    "whole_days_between",
-]

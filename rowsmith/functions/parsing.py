@@ -2,7 +2,8 @@
 
 Spark's own casts trim white space and accept forms the dump never uses, so each
 parser first checks the exact text form with a regular expression and only then
-casts with ``try_cast`` (NULL on overflow instead of an error).
+casts with ``try_cast`` (NULL on overflow instead of an error). The forms end in ``\\z``,
+since ``$`` also matches before a final line break.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ def _col(c: str | Column) -> Column:
 
 def parse_long(c: str | Column, allow_plus: bool = False) -> Column:
     """Optional sign and ASCII digits within 64 bits, else NULL. No trimming."""
-    pattern = r"^[+-]?[0-9]+$" if allow_plus else r"^-?[0-9]+$"
+    pattern = r"^[+-]?[0-9]+\z" if allow_plus else r"^-?[0-9]+\z"
     v = _col(c)
     return F.when(v.rlike(pattern), v.try_cast("bigint"))
 
 
 def parse_int(c: str | Column, allow_plus: bool = False) -> Column:
     """Like :func:`parse_long` but within 32 bits."""
-    pattern = r"^[+-]?[0-9]+$" if allow_plus else r"^-?[0-9]+$"
+    pattern = r"^[+-]?[0-9]+\z" if allow_plus else r"^-?[0-9]+\z"
     v = _col(c)
     return F.when(v.rlike(pattern), v.try_cast("int"))
 
@@ -50,8 +51,8 @@ def parse_bool_lenient(c: str | Column) -> Column:
 
 
 # yyyy-MM-dd, then optionally a separator and HH:mm:ss with a fraction.
-_DUMP_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?)?$"
-_LENIENT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+_DUMP_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?)?\z"
+_LENIENT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 # Optional sections cover the date-only and no-fraction forms; the trailing zone
 # makes the instant independent of the session time zone.
 _UTC_PATTERN = "yyyy-MM-dd['T'HH:mm:ss[.SSSSSS]]X"

@@ -49,7 +49,14 @@ def whole_days_between(start: str | Column, end: str | Column) -> Column:
     return ((diff - F.pmod(diff, F.lit(_MICROS_PER_DAY))) / F.lit(_MICROS_PER_DAY)).cast("long")
 
 
-def render_utc(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> Column:
-    """Format a timestamp as UTC wall-clock text."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+def render_utc(c: str | Column) -> Column:
+    """A timestamp as UTC wall-clock text, ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
+    micros = F.unix_micros(_col(c))
+    second = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    # Only the date goes through Spark's calendar: a time of day could fall into an hour
+    # that the session's zone skips or repeats.
+    return F.concat(
+        utc_date(c).cast("string"),
+        F.format_string(" %02d:%02d:%02d.%06d", F.floor(second / 3_600_000_000), F.floor(second / 60_000_000) % 60,
+                        F.floor(second / 1_000_000) % 60, second % 1_000_000),
+    )

@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and without relative parts, as Spark reports it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(hadoop_path).toString()
+
+
 def number_lines(text: DataFrame, root: str | None = None) -> DataFrame:
     """Number the lines of a text-source DataFrame.
 
@@ -22,7 +29,9 @@ def number_lines(text: DataFrame, root: str | None = None) -> DataFrame:
     ``file_name`` is the file path relative to ``root`` when given.
     """
     # Paths come back as URIs (file:/..., s3a://...); compare without a file: scheme.
-    path = F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", "")
+    # They are percent-encoded, in which a plus sign stands for itself.
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.regexp_replace(F.url_decode(encoded), "^file:(//)?", "")
     staged = text.select(
         path.alias("__path"),
         F.col("_metadata.file_block_start").alias("__block"),
@@ -39,7 +48,7 @@ def number_lines(text: DataFrame, root: str | None = None) -> DataFrame:
     numbered = staged.join(blocks, ["__path", "__block"])
     name = F.col("__path")
     if root is not None:
-        prefix = root.removeprefix("file://").removeprefix("file:").rstrip("/") + "/"
+        prefix = _qualified(text.sparkSession, root).removeprefix("file://").removeprefix("file:").rstrip("/") + "/"
         name = F.when(name.startswith(prefix), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(name)
     return numbered.select(
         name.alias("file_name"),
@@ -48,15 +57,17 @@ def number_lines(text: DataFrame, root: str | None = None) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, root: str | None = None, name_filter: str | None = None
+) -> DataFrame:
     """Read text files under ``path`` as (file_name, line_no, line).
 
+    ``name_filter`` is a glob that file names must match; None takes every file.
+
     Lines are split on ``\\n`` only, so a CR before it stays part of the line and
     CR-terminated files can be told apart.
     """
-    text = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(path)
-    )
-    return number_lines(text, root)
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    return number_lines(reader.text(path), root)

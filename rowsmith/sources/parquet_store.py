@@ -1,9 +1,8 @@
 """Publishing tables as partitioned Parquet and reading them back.
 
-Writes go through Spark's commit protocol with ``mode("overwrite")``: files land in
-a temporary folder and become visible only on job commit, so a job that is stopped
-half way leaves the previous dataset (or nothing) in place, and a rerun replaces the
-target with exactly one copy of each row.
+Publishing computes and verifies a dataset in a folder of its own before it replaces the
+previous one, so a failing job leaves that in place. The replacement itself only copies
+verified files; a rerun leaves exactly one copy of each row.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-HIVE_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from rowsmith.workspace import new_run_dir
 
 
 class RowCountMismatch(RuntimeError):
@@ -90,9 +89,16 @@ def publish_and_verify(
 ) -> DataFrame:
     """Write, read back with the known schema, and fail on a row count mismatch.
 
+    The rows are first written and verified in a folder of their own, so a job that fails
+    or loses rows leaves the dataset at ``path`` as it was; only verified files replace it.
     Returns the stored dataset as a lazy DataFrame cut off from the input lineage.
     """
-    written = write_parquet(df, path, partition_by, compression)
-    stored = read_published(df.sparkSession, path, schema)
+    spark = df.sparkSession
+    aside = new_run_dir(spark, "publish")
+    written = write_parquet(df, aside, partition_by, compression)
+    verified = read_published(spark, aside, schema)
+    verify_row_count(written, verified)
+    write_parquet(verified, path, partition_by, compression)
+    stored = read_published(spark, path, schema)
     verify_row_count(written, stored)
     return stored

@@ -110,6 +110,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_source: str | None = None  # timestamp column whose UTC year partitions
     partition_column: str | None = None
+    dump_file: str | None = None  # the table's file name in a site's dump folder
 
 
 BADGES_SPEC = TableSpec(
@@ -125,6 +126,7 @@ BADGES_SPEC = TableSpec(
     key=("id",),
     partition_source="date",
     partition_column="badge_year",
+    dump_file="Badges.xml",
 )
 
 USERS_SPEC = TableSpec(

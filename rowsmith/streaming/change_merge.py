@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowsmith.operators.changes import latest_events, merge_changes
 from rowsmith.sources.tables import read_parquet
 from rowsmith.specs import BADGE_AWARDS, BADGE_DELTAS, BADGE_PAYLOAD
-from rowsmith.streaming.versions import version_path, versions
+from rowsmith.streaming.versions import ANY_FILE_AGE, version_path, versions
 
 STATE_SCHEMA = "_Id bigint, seq bigint, change string, _UserId bigint, _Name string, " \
     "_Date timestamp, _Class bigint, _TagBased boolean"
@@ -58,6 +58,7 @@ def start_merge_stream(
     feed = (
         spark.readStream.schema(BADGE_DELTAS)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_FILE_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(feed_dir)
     )

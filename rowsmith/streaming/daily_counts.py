@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowsmith.functions.temporal import utc_date
 from rowsmith.operators.changes import counted_upsert, late_deadline
 from rowsmith.specs import BADGE_DELTAS
-from rowsmith.streaming.versions import latest_version, version_path
+from rowsmith.streaming.versions import ANY_FILE_AGE, latest_version, version_path
 
 EVENTS_SCHEMA = "seq bigint, day date, deadline timestamp, _UserId bigint"
 PROGRESS_SCHEMA = "horizon timestamp, previous timestamp"
@@ -90,6 +90,7 @@ def start_daily_counts_stream(
     feed = (
         spark.readStream.schema(BADGE_DELTAS)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_FILE_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(feed_dir)
     )

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 _PREFIX = "batch="
 
+# A file stream skips files much older than the newest it has seen; dump files keep their
+# old dates when they are copied or unpacked, so no age may be too old.
+ANY_FILE_AGE = "36500d"
+
 
 def version_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{int(batch_id)}"

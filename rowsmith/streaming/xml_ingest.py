@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.plans.dump_jobs import PARSED_SCHEMA, QUARANTINE_SCHEMA, ingest_dump
 from rowsmith.sources.dump_files import number_lines
-from rowsmith.streaming.versions import version_path
+from rowsmith.specs import BADGES_SPEC
+from rowsmith.streaming.versions import ANY_FILE_AGE, version_path
 
 
 def ingest_batch(batch: DataFrame, root: str, rows_dir: str, quarantine_dir: str, batch_id: int) -> None:
@@ -36,7 +37,7 @@ def start_xml_ingest_stream(
     rows_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    name_filter: str | None = "*.xml",
+    name_filter: str | None = BADGES_SPEC.dump_file,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -47,6 +48,7 @@ def start_xml_ingest_stream(
         spark.readStream.format("text")
         .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_FILE_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
     )
     if name_filter:
