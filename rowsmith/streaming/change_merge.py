@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowsmith.operators.changes import latest_events, merge_changes
 from rowsmith.sources.tables import read_parquet
 from rowsmith.specs import BADGE_AWARDS, BADGE_DELTAS, BADGE_PAYLOAD
-from rowsmith.streaming.versions import ANY_FILE_AGE, version_path, versions
+from rowsmith.streaming.versions import ANY_FILE_AGE, versions, write_version
 
 STATE_SCHEMA = "_Id bigint, seq bigint, change string, _UserId bigint, _Name string, " \
     "_Date timestamp, _Class bigint, _TagBased boolean"
@@ -37,9 +37,8 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
 def fold_batch(spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int) -> None:
     """Append one micro-batch's latest event per id to the log."""
     incoming = latest_events(batch, "_Id", BADGE_PAYLOAD)
-    incoming.select(*[c.split(" ")[0] for c in STATE_SCHEMA.split(", ")]).write.mode(
-        "overwrite"
-    ).parquet(version_path(state_dir, batch_id))
+    columns = [c.split(" ")[0] for c in STATE_SCHEMA.split(", ")]
+    write_version(incoming.select(*columns), state_dir, batch_id)
 
 
 def start_merge_stream(

@@ -99,6 +99,27 @@ def test_daily_counts_stream(spark, scratch):
     assert _bag(daily_counts.finalized_days(spark, work).collect()) == _bag(want)
 
 
+def test_final_days_equal_the_recount_in_any_arrival_order(spark, scratch):
+    landing, work, ckpt = scratch + "/landing", scratch + "/work", scratch + "/ckpt"
+    for start, deliveries in enumerate(reversed([[d] for d in DELIVERIES])):
+        _land(spark, landing, deliveries, start=start)
+        daily_counts.start_daily_counts_stream(spark, landing, work, ckpt).awaitTermination()
+    daily_counts.close_feed(spark, work)
+    want = _bag(daily_counts.recount(spark, work).collect())
+    assert want and _bag(daily_counts.finalized_days(spark, work).collect()) == want
+
+
+def test_merge_does_not_need_success_files(spark, scratch):
+    conf = spark._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        feed = spark.createDataFrame([_feed_row(r) for r in DELIVERIES[0]], BADGE_DELTAS)
+        change_merge.fold_batch(spark, feed, scratch + "/state", 0)
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert change_merge.read_state(spark, scratch + "/state").count() > 0
+
+
 # Made-up dump files for the test; the second one is cut off mid-element.
 FILE_A = [
     "\ufeff<?xml version=\"1.0\" encoding=\"utf-8\"?>",
