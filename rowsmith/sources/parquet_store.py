@@ -36,11 +36,11 @@ def write_parquet(
     ``mode="errorifexists"`` refuses to touch an existing target.
     """
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
     cols = list(partition_by or [])
     if cols:
-        observed = observed.hint("rebalance", *cols)
-    writer = observed.write.mode(mode).option("compression", compression)
+        df = df.hint("rebalance", *cols)
+    # Counted after the shuffle, in the tasks that write: those count once even if rerun.
+    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).option("compression", compression)
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if cols:

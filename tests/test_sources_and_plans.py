@@ -184,3 +184,8 @@ def test_results_do_not_depend_on_ansi_mode(spark, data_root):
         spark.conf.set("spark.sql.ansi.enabled", old)
     for fn, a, b in zip(reports, strict, loose):
         assert a == b, fn.__name__
+
+
+def test_empty_table_is_published(spark, scratch):
+    none = spark.range(100).selectExpr("id", "id % 3 AS k").where("id * 2 = 7")
+    assert store.write_parquet(none, scratch + "/empty", ["k"]) == 0
