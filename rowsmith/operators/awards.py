@@ -188,6 +188,33 @@ def awards_before_signup(raw: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def awards_by_reputation(raw: DataFrame, users: DataFrame) -> DataFrame:
+    """Users, award holders and awards per reputation band (powers of ten).
+
+    Awards are counted per recipient and users reduced to one row per id (their highest
+    reputation) before the join, so both sides have unique keys and a hot recipient is
+    one row. Recipients missing from the users form the NULL band; users without a
+    reputation are in band 0.
+    """
+    held = raw.groupBy(F.col("_UserId").alias("id")).agg(
+        _rows().alias("n_awards"),
+        F.count_if(F.col("_Class") == GOLD).alias("n_gold"),
+        F.count_if(F.col("_Class") == SILVER).alias("n_silver"),
+        F.count_if(F.col("_Class") == BRONZE).alias("n_bronze"),
+    )
+    reputation = F.max("_Reputation")
+    power = F.rpad(F.lit("1"), F.length(reputation.cast("string")), F.lit("0")).cast("bigint")
+    bands = users.where(F.col("_Id").isNotNull()).groupBy(F.col("_Id").alias("id")).agg(
+        F.when(reputation >= 1, power).otherwise(F.lit(0).cast("bigint")).alias("rep_from")
+    )
+    counts = ["n_awards", "n_gold", "n_silver", "n_bronze"]
+    return held.join(bands, "id", "full").groupBy("rep_from").agg(
+        F.count("id").alias("n_users"),
+        F.count_if(F.col("id").isNotNull() & F.col("n_awards").isNotNull()).alias("n_holders"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
+    )
+
+
 def site_award_summary(parsed: DataFrame) -> DataFrame:
     """Per dump file (site): awards, recipients, classes, tag awards and time span."""
     return parsed.groupBy("file_name").agg(

@@ -1,6 +1,6 @@
 """The badge profiling job: one summary row plus the detailed side reports.
 
-Lazily (:func:`profile_summary`, :func:`profile_badges`) the summary's row-level
+Lazily (:func:`profile_summary`) the summary's row-level
 figures share a single aggregate and the two figures that need their own grouping
 (distinct names, repeated ids) are scalar subqueries, each reading only its column
 from Parquet. When the reports are written (:func:`write_badge_profile`), five
@@ -10,17 +10,17 @@ small stored results. Nothing is collected to the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import is_padded
 from rowsmith.operators import profile as P
 from rowsmith.operators.quality import invalid_class, negative
-from rowsmith.operators.types import type_report
+from rowsmith.operators.types import type_expectations, type_report
+from rowsmith.plans.dump_jobs import read_dump
+from rowsmith.sources import xml_dump as X
 from rowsmith.sources.tables import read_parquet, table_path
-from rowsmith.specs import BADGE_AWARDS, BADGE_DUMP_TYPES
+from rowsmith.specs import BADGE_AWARDS, BADGE_COLUMNS, BADGE_DUMP_TYPES, BADGES_SPEC
 from rowsmith.workspace import new_run_dir
 
 
@@ -49,38 +49,6 @@ def profile_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class BadgeProfile:
-    """Every output of the profiling job, as lazy DataFrames."""
-
-    summary: DataFrame
-    null_counts: DataFrame
-    null_percentages: DataFrame
-    duplicate_ids: DataFrame
-    class_distribution: DataFrame
-    flag_distribution: DataFrame
-    top_names: DataFrame
-    date_range: DataFrame
-    user_id_range: DataFrame
-    type_report: DataFrame
-
-
-def profile_badges(raw: DataFrame) -> BadgeProfile:
-    """Build the summary and the side reports over one raw badge table."""
-    return BadgeProfile(
-        summary=profile_summary(raw),
-        null_counts=P.null_counts(raw),
-        null_percentages=P.null_percentages(raw),
-        duplicate_ids=P.duplicate_keys(raw, "_Id"),
-        class_distribution=P.sorted_value_counts(raw, "_Class"),
-        flag_distribution=P.value_counts(raw, "_TagBased"),
-        top_names=P.top_values(raw, "_Name", 20),
-        date_range=P.value_range(raw, "_Date", "min_date", "max_date"),
-        user_id_range=P.value_range(raw, "_UserId", "min_user_id", "max_user_id"),
-        type_report=type_report(raw, BADGE_DUMP_TYPES),
-    )
-
-
 def row_figures(raw: DataFrame) -> DataFrame:
     """Every row-level figure of the profile in one aggregate: rows, NULLs per
     column, invalid classes, negative users, padded names, date and user ranges."""
@@ -97,13 +65,17 @@ def row_figures(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_badge_profile(raw: DataFrame, report_dir: str, replace: bool = False) -> DataFrame:
+def write_badge_profile(
+    raw: DataFrame, types: DataFrame, report_dir: str, replace: bool = False
+) -> DataFrame:
     """Write the profile's reports under ``report_dir`` and return the stored summary.
 
     The raw table is scanned five times, each scan reading only the columns it
     needs: one aggregate for every row-level figure, a grouped count by name, one
     by id, and one each by class and flag. The summary, NULL counts and shares,
-    ranges and top names are then derived from those small results.
+    ranges and top names are then derived from those small results. ``types`` is the
+    report of actual against expected types; it comes first, so it is there to explain
+    a read that fails on a column of the wrong type.
     """
     spark = raw.sparkSession
     mode = "overwrite" if replace else "errorifexists"
@@ -113,6 +85,7 @@ def write_badge_profile(raw: DataFrame, report_dir: str, replace: bool = False)
         df.write.mode(mode).parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
+    put("type_report", types)
     cols = list(raw.columns)
     # Two small intermediates (one row; one row per distinct name) are kept in
     # executor memory while the reports are derived; a lost block is recomputed.
@@ -121,7 +94,6 @@ def write_badge_profile(raw: DataFrame, report_dir: str, replace: bool = False)
     repeated = put("duplicate_ids", P.duplicate_keys(raw, "_Id"))
     put("class_distribution", P.sorted_value_counts(raw, "_Class"))
     put("flag_distribution", P.value_counts(raw, "_TagBased"))
-    put("type_report", type_report(raw, BADGE_DUMP_TYPES))
     put("null_counts", figures.select(*[F.col(f"null{c}").alias(c) for c in cols]))
     put("null_percentages", P.null_shares(figures, {c: f"null{c}" for c in cols}, "total_rows"))
     put("date_range", figures.select("min_date", "max_date"))
@@ -145,17 +117,33 @@ def write_badge_profile(raw: DataFrame, report_dir: str, replace: bool = False)
 
 
 def run_badge_profile(
-    spark: SparkSession, input_path: str, report_dir: str | None = None, replace: bool = False
+    spark: SparkSession,
+    input_path: str,
+    report_dir: str | None = None,
+    replace: bool = False,
+    input_format: str = "parquet",
 ) -> DataFrame:
-    """Profile a raw badge Parquet table read with its declared schema.
+    """Profile raw badges: a Parquet table (``parquet``), a table of numbered dump lines
+    (``lines``) or a folder of dump files (``xml``).
+
+    Dump lines are parsed once into the shared work folder and profiled from there. The
+    type report compares the expected types with those stored in the Parquet files, or
+    with those that all values of the dump fit.
 
     With ``report_dir`` every report is written there as Parquet, one folder each
     (see :func:`write_badge_profile`), and the stored summary is returned; without
     it the summary is returned as a lazy DataFrame.
     """
+    if input_format == "parquet":
+        types = type_report(spark.read.parquet(input_path), BADGE_DUMP_TYPES)
+    else:
+        lines = read_dump(spark, input_path, input_format, BADGES_SPEC.dump_file)
+        types = type_expectations(X.infer_attribute_types(lines), BADGE_DUMP_TYPES)
+        input_path = new_run_dir(spark, "parsed-dump")
+        X.parse_badge_lines(lines).select(*BADGE_COLUMNS).write.parquet(input_path)
     raw = read_parquet(spark, input_path, BADGE_AWARDS)
     if report_dir:
-        return write_badge_profile(raw, report_dir, replace)
+        return write_badge_profile(raw, types, report_dir, replace)
     return profile_summary(raw)
 
 

@@ -293,6 +293,11 @@ def awards_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.awards_before_signup(badge_awards(spark, tables_dir), site_users(spark, tables_dir))
 
 
+def users_award_join_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, award holders and awards per reputation band."""
+    return A.awards_by_reputation(badge_awards(spark, tables_dir), site_users(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating what
 # the reports above return. Years and months are taken in UTC; trims remove U+0020
 # only. Reports that lower-case non-ASCII text have none: DuckDB's case mapping of
@@ -472,3 +477,21 @@ JOIN (SELECT _Id, min(_CreationDate) AS creation_date FROM site_users WHERE _Id
   ON u._Id = a._UserId
 WHERE a._Date < u.creation_date
 """
+
+USERS_AWARD_JOIN_PROFILE_SQL = """
+WITH users AS (
+  SELECT _Id, max(_Reputation) AS rep FROM site_users WHERE _Id IS NOT NULL GROUP BY _Id
+), bands AS (
+  SELECT _Id, CASE WHEN rep >= 1
+    THEN (SELECT max(CAST(10 ** i AS BIGINT)) FILTER (WHERE CAST(10 ** i AS BIGINT) <= rep) FROM range(0, 19) AS powers(i))
+    ELSE 0 END AS rep_from
+  FROM users
+), joined AS (
+  SELECT coalesce(u._Id, a._UserId) AS id, u.rep_from, a.n, a._Class, a._UserId
+  FROM bands u FULL JOIN (SELECT 1 AS n, _UserId, _Class FROM badge_awards) a ON a._UserId = u._Id
+)
+SELECT rep_from, count(DISTINCT id) AS n_users, count(DISTINCT _UserId) AS n_holders,
+       count(n) AS n_awards, count(*) FILTER (WHERE _Class = 1) AS n_gold,
+       count(*) FILTER (WHERE _Class = 2) AS n_silver, count(*) FILTER (WHERE _Class = 3) AS n_bronze
+FROM joined GROUP BY rep_from
+"""

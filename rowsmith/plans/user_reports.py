@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,23 +40,6 @@ def users_profile_summary(users: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class UsersProfile:
-    """Every output of the user-dump profiling job, as lazy DataFrames."""
-
-    summary: DataFrame
-    null_counts: DataFrame
-    null_percentages: DataFrame
-
-
-def profile_users(users: DataFrame) -> UsersProfile:
-    return UsersProfile(
-        summary=users_profile_summary(users),
-        null_counts=P.null_counts(users),
-        null_percentages=P.null_percentages(users),
-    )
-
-
 def write_users_profile(users: DataFrame, report_dir: str, replace: bool = False) -> DataFrame:
     """Write the summary, NULL counts and NULL shares under ``report_dir``; return
     the stored summary. One aggregate over the table feeds all row-level figures;

@@ -73,6 +73,7 @@ TABLE_SCHEMAS = {
     "badge_awards": BADGE_AWARDS,
     "badge_attr_strings": BADGE_ATTR_STRINGS,
     "badge_xml_lines": DUMP_LINES,
+    "users_xml_lines": DUMP_LINES,
     "site_users": SITE_USERS,
     "badge_deltas": BADGE_DELTAS,
 }
@@ -103,7 +104,10 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Drives reading, cleaning and publishing of one dump table."""
+    """Drives reading, cleaning and publishing of one dump table.
+
+    ``name`` is also the root tag of the table's dump file.
+    """
 
     name: str
     columns: tuple[ColumnSpec, ...]
@@ -148,6 +152,7 @@ USERS_SPEC = TableSpec(
     key=("id",),
     partition_source="creation_date",
     partition_column="creation_year",
+    dump_file="Users.xml",
 )
 
 

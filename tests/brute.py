@@ -35,7 +35,7 @@ def utc_year(ts):
 _PROLOG = re.compile("\ufeff?" + r"<\?xml([ \t\r\n][^>]*)?\?>")
 
 
-def classify_line(line: str):
+def classify_line(line: str, root: str = "badges"):
     """('blank'|'prolog'|'root'|'corrupt', None) or ('element', attributes)."""
     c = line[:-1] if line.endswith("\r") else line
     c = c.strip(" \t\r\n")
@@ -43,7 +43,7 @@ def classify_line(line: str):
         return "blank", None
     if _PROLOG.fullmatch(c):
         return "prolog", None
-    if c in ("<badges>", "</badges>"):
+    if c in (f"<{root}>", f"</{root}>"):
         return "root", None
     try:
         el = ET.fromstring(c)

@@ -10,6 +10,7 @@ import pytest
 from rowsmith.plans import badge_reports as R
 from rowsmith.plans import dump_jobs as DJ
 from rowsmith.plans import publish_jobs as PJ
+from rowsmith.specs import SITE_USERS
 from tests import brute as B
 from tests.compare import normalized
 
@@ -107,6 +108,20 @@ def test_badge_xml_ingest(spark, tables):
     assert _bag(DJ.badge_xml_ingest(spark, tables).collect()) == _bag(want)
 
 
+def test_xml_ingest_users(spark, tables):
+    want = []
+    for r in B.rows(tables, "users_xml_lines"):
+        kind, attrs = B.classify_line(r["line"], root="users")
+        if kind == "element":
+            typed = []
+            for f in SITE_USERS.fields:
+                parse = {"bigint": B.parse_long, "timestamp": B.parse_date}.get(f.dataType.simpleString(), str)
+                value = attrs.get(f.name.removeprefix("_"))
+                typed.append(None if value is None else parse(value))
+            want.append((r["file_name"], r["line_no"], *typed))
+    assert want and _bag(DJ.xml_ingest_users(spark, tables).collect()) == _bag(want)
+
+
 def test_xml_corrupt_records(spark, tables):
     assert _bag(DJ.xml_corrupt_records(spark, tables).collect()) == _bag(B.corrupt_lines(tables))
 

@@ -7,13 +7,15 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowsmith.operators import profile as P
 from rowsmith.plans.badge_profile import run_badge_profile
 from rowsmith.plans.change_reports import apply_changes
+from rowsmith.plans.dump_jobs import run_dump_publish
 from rowsmith.plans.publish_jobs import run_badge_publish
 from rowsmith.sources.tables import table_path
-from rowsmith.specs import BADGE_AWARDS
+from rowsmith.specs import BADGE_AWARDS, USERS_SPEC
 
 
 def test_profile_job_writes_side_reports(spark, data_root, scratch):
@@ -27,6 +29,36 @@ def test_profile_job_writes_side_reports(spark, data_root, scratch):
     run_badge_profile(spark, src, scratch + "/report", replace=True)
 
 
+def test_type_report_shows_stored_types(spark, scratch):
+    # A made-up table whose class is an int and which lacks the names.
+    odd = spark.range(3).select(F.col("id").alias("_Id"), F.lit(1).alias("_Class"))
+    odd.write.parquet(scratch + "/odd")
+    run_badge_profile(spark, scratch + "/odd", scratch + "/report")
+    report = {r.column_name: (r.actual_type, r.matches) for r in spark.read.parquet(scratch + "/report/type_report").collect()}
+    assert report["_Id"] == ("bigint", True)
+    assert report["_Class"] == ("int", False)
+    assert report["_Name"][0] is None and not report["_Name"][1]
+
+
+def test_dump_folder_is_profiled_and_published_by_table(spark, scratch):
+    # A made-up site folder with two tables side by side.
+    os.makedirs(scratch + "/site")
+    files = {
+        "Badges.xml": '<badges>\n<row Id="1" UserId="5" Name=" Guru " Class="2" Date="2010-01-02"/>\n</badges>\n',
+        "Users.xml": '<users>\n<row Id="5" DisplayName=" Ann " Reputation="3" CreationDate="2009-01-02"/>\n</users>\n',
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/site/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    summary = run_badge_profile(spark, scratch + "/site", scratch + "/report", input_format="xml").first()
+    assert (summary.total_rows, summary.unique_names, summary.padded_names) == (1, 1, 1)
+    badges = run_dump_publish(spark, scratch + "/site", scratch + "/badges", input_format="xml").collect()
+    assert [(r.id, r.name, r.badge_class, r.badge_year) for r in badges] == [(1, "guru", 2, 2010)]
+    users = run_dump_publish(spark, scratch + "/site", scratch + "/users", USERS_SPEC, "xml").collect()
+    assert [(r.id, r.display_name, r.reputation, r.creation_year) for r in users] == [(5, "Ann", 3, 2009)]
+    assert spark.read.parquet(scratch + "/users_quarantine").count() == 0
+
+
 def test_publish_and_apply_from_paths(spark, data_root, scratch):
     tables = os.path.join(data_root, "odd")
     raw = table_path(tables, "badge_awards")

@@ -67,6 +67,7 @@ CASES = [
     (PJ.export_verification, PJ.EXPORT_VERIFICATION_SQL, False),
     (PJ.site_users_clean_publish_job, PJ.SITE_USERS_CLEAN_PUBLISH_JOB_SQL, False),
     (U.users_time_anomalies, U.USERS_TIME_ANOMALIES_SQL, False),
+    (R.users_award_join_profile, R.USERS_AWARD_JOIN_PROFILE_SQL, False),
     (R.awards_before_signup, R.AWARDS_BEFORE_SIGNUP_SQL, False),
 ]
 
