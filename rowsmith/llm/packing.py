@@ -143,8 +143,8 @@ def pack_documents(
         arrow_type = None
         for batch in slices(batches):
             arrow_type = batch["key"].type
-            for doc, value in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.frombuffer(encoder.encode(value) + end, "<u4")
+            for doc, value in zip(batch["key"].to_pylist(), encoder.encode_all(batch["text"].to_pylist())):
+                ids = np.frombuffer(value + end, "<u4")
                 packer.add((doc, len(ids)), ids)
             yield rows(packer, arrow_type)
         if arrow_type is not None:

@@ -3,7 +3,8 @@
 A vocabulary file for the `tokenizers` library splits a text into pre-tokens that never run
 from visible characters into white space. So a text can be cut after every word and the
 words encoded one by one, with the result of encoding it whole. Words repeat, which makes a
-per-worker cache many times faster than encoding each text.
+per-worker cache many times faster than encoding each text. Words that the cache lacks are
+encoded many at a time, with a separator between them whose token marks where each ends.
 
 Texts holding a special token's string are encoded whole, since the library cuts at those
 strings first.
@@ -26,6 +27,8 @@ BARE_WORDS = re.compile(r"[^\t-\r ]+")
 
 CACHED_PIECES = 700_000
 CACHED_PIECE_CHARS = 64
+WORDS_PER_CALL = 500
+CHARS_PER_GROUP = 1 << 21
 
 
 def drops_white_space(tokenizer_json: str) -> bool:
@@ -61,6 +64,9 @@ class TextEncoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)", re.IGNORECASE)
         self.cache = PieceCache(self.encode_whole)
+        # A separate pre-token in any text, which no joined word holds.
+        self.mark, self.separator = ("~", " ~ ") if drops_white_space(tokenizer_json) else ("\n", "\n")
+        self.separator_id = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -74,6 +80,43 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.cache.__getitem__, self.pieces(text or "")))
 
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """`encode` of each text; a bounded number of characters is split into words at a time."""
+        encoded: list[bytes] = []
+        group: list[list[str]] = []
+        chars = 0
+        for text in texts:
+            group.append(self.pieces(text or ""))
+            chars += len(text or "")
+            if chars >= CHARS_PER_GROUP:
+                encoded += self.encode_group(group)
+                group, chars = [], 0
+        return encoded + self.encode_group(group)
+
+    def encode_group(self, texts: list[list[str]]) -> list[bytes]:
+        words = set().union(*texts)
+        new = [w for w in words if w not in self.cache]
+        if len(self.cache) + len(new) > self.cache.limit:
+            self.cache.clear()
+            new = list(words)
+        # White space, long words and texts with special tokens are left to the cache's own way.
+        new = [w for w in new if len(w) <= CACHED_PIECE_CHARS and "<" not in w and self.mark not in w
+               and not w.isspace()]
+        for start in range(0, len(new), WORDS_PER_CALL):
+            self.cache_words(new[start : start + WORDS_PER_CALL])
+        return [b"".join(map(self.cache.__getitem__, pieces)) for pieces in texts]
+
+    def cache_words(self, words: list[str]) -> None:
+        """Encode the words in one call and cache each one's ids."""
+        joined = self.tokenizer.encode_batch_fast([self.separator.join(words)], add_special_tokens=False)
+        ids = np.array(joined[0].ids, "<u4")
+        cuts = np.flatnonzero(ids == self.separator_id[0])
+        if len(self.separator_id) != 1 or len(cuts) != len(words) - 1:
+            return
+        data = ids.tobytes()
+        starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(data)]
+        self.cache.update(zip(words, (data[a:b] for a, b in zip(starts, ends))))
+
 
 _encoders: dict[int, TextEncoder] = {}
 

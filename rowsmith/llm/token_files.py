@@ -37,7 +37,7 @@ def encode_to_table(
         kind = None
         for batch in slices(batches):
             kind = batch["key"].type
-            ids = [encoder.encode(value) + end for value in batch["text"].to_pylist()]
+            ids = [value + end for value in encoder.encode_all(batch["text"].to_pylist())]
             joined = np.frombuffer(b"".join(ids), "<u4")
             new = np.bincount(joined, minlength=len(counts))
             new[: len(counts)] += counts
