@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from rowsmith.llm import byte_bpe, packing, simhash, token_counts, token_files
 from rowsmith.llm.corpus_jobs import vocabulary
 from rowsmith.llm.huffman import SEGMENT_IDS, HuffmanCoder, code_lengths
+from rowsmith.llm.pieces import TextEncoder, read_vocabulary
 
 if not os.environ.get("TOKENIZER_DIR"):
     pytest.skip("TOKENIZER_DIR is not set", allow_module_level=True)
@@ -146,3 +147,14 @@ def test_long_runs_link_like_short_ones():
     for _ in range(20):
         expected = {v: min(expected[w] for w in expected if (v ^ w).bit_count() <= 2) for v in expected}
     assert group == expected
+
+
+def test_words_encoded_together_equal_whole_texts():
+    # Made-up texts of awkward characters: separators, special tokens, odd white space.
+    parts = ["a", "b", "'s", " ", "  ", "\n", "\t", "~", "|", "é", "　", "\x1c", "\x85", "<|endoftext|>", "9", ".", "日本"]
+    pick = random.Random(5)
+    texts = [None, "", *("".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(3000))]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = TextEncoder(read_vocabulary(vocabulary(name)))
+        whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        assert encoder.encode_all(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
