@@ -9,6 +9,7 @@ from rowsmith.plans.badge_profile import profile_summary
 from rowsmith.sources import parquet_store as store
 from rowsmith.sources.tables import badge_awards, badge_deltas, read_parquet
 from rowsmith.specs import BADGE_AWARDS, BADGE_DELTAS
+from rowsmith.streaming.year_table import create_year_table, fold_changes, read_year_table
 from rowsmith.workspace import new_run_dir
 
 
@@ -42,6 +43,14 @@ def badge_delta_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def compacted_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The badge table stored by award year, with the feed folded into the years it touches."""
+    out = new_run_dir(spark, "year-table")
+    create_year_table(badge_awards(spark, tables_dir), out)
+    fold_changes(spark, out, badge_deltas(spark, tables_dir))
+    return read_year_table(spark, out)
+
+
 def delta_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed event labelled by its effect on the state it applies to."""
     return C.classify_changes(badge_awards(spark, tables_dir), badge_deltas(spark, tables_dir))
@@ -89,6 +98,10 @@ merged AS (
 
 BADGE_DELTA_MERGE_SQL = "WITH " + _EVENTS + " SELECT * FROM merged"
 
+COMPACTED_MERGE_SQL = "WITH " + _EVENTS + """
+SELECT *, CAST(year(_Date AT TIME ZONE 'UTC') AS INTEGER) AS badge_year FROM merged
+"""
+
 MERGED_SNAPSHOT_PROFILE_SQL = "WITH " + _EVENTS + """
 SELECT count(*) AS total_rows,
        (SELECT count(*) FROM (SELECT DISTINCT _Name FROM merged)) AS unique_names,

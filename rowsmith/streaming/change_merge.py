@@ -10,27 +10,32 @@ so arrival order and micro-batch split do not matter, and the merged rows are
 
 Exactly once in effect: a batch replayed after a restart overwrites its own folder
 with the same events, and taking the latest event per id is idempotent.
+
+:func:`compact` folds the log into a table stored by award year from time to time; readers of
+that table need no log.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.operators.changes import latest_events, merge_changes
 from rowsmith.sources.tables import read_parquet
 from rowsmith.specs import BADGE_AWARDS, BADGE_DELTAS, BADGE_PAYLOAD
-from rowsmith.streaming.versions import ANY_FILE_AGE, versions, write_version
+from rowsmith.streaming.versions import ANY_FILE_AGE, latest_version, versions, write_version
+from rowsmith.streaming.year_table import fold_changes, read_year_table
 
 STATE_SCHEMA = "_Id bigint, seq bigint, change string, _UserId bigint, _Name string, " \
     "_Date timestamp, _Class bigint, _TagBased boolean"
 
 
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The latest logged event per id, or None before the first batch."""
+def read_state(spark: SparkSession, state_dir: str, after: int = -1) -> DataFrame | None:
+    """The latest event per id logged after the given batch, or None before the first batch."""
     if not versions(spark, state_dir):
         return None
-    log = spark.read.schema(STATE_SCHEMA + ", batch int").parquet(state_dir).drop("batch")
+    log = spark.read.schema(STATE_SCHEMA + ", batch int").parquet(state_dir).where(F.col("batch") > after)
     return latest_events(log, "_Id", BADGE_PAYLOAD)
 
 
@@ -78,8 +83,15 @@ def merged_table(spark: SparkSession, base_path: str, state_dir: str) -> DataFra
     return merge_changes(base, state)
 
 
-def compact(spark: SparkSession, base_path: str, state_dir: str, output_path: str) -> DataFrame:
-    """Materialize the merged table as a new base at ``output_path``."""
-    merged_table(spark, base_path, state_dir).write.mode("overwrite").parquet(output_path)
-    return read_parquet(spark, output_path, BADGE_AWARDS)
+def compact(spark: SparkSession, state_dir: str, table_dir: str) -> DataFrame:
+    """Fold the logged events into the table that ``create_year_table`` stored; return it.
 
+    Only batches that no earlier call folded are read. A call cut off before it noted them
+    reads them again, which changes nothing.
+    """
+    noted = f"{table_dir}/folded_batches"
+    done, newest = latest_version(spark, noted), latest_version(spark, state_dir)
+    if newest is not None and newest != done:
+        fold_changes(spark, table_dir, read_state(spark, state_dir, after=-1 if done is None else done))
+        write_version(spark.range(0), noted, newest)
+    return read_year_table(spark, table_dir)

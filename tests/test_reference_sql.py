@@ -57,6 +57,7 @@ CASES = [
     (U.users_top_locations, U.USERS_TOP_LOCATIONS_SQL, True),
     (U.column_profile, U.COLUMN_PROFILE_SQL, False),
     (C.badge_delta_merge, C.BADGE_DELTA_MERGE_SQL, False),
+    (C.compacted_merge, C.COMPACTED_MERGE_SQL, False),
     (C.merged_snapshot_profile, C.MERGED_SNAPSHOT_PROFILE_SQL, False),
     (C.delta_partition_impact, C.DELTA_PARTITION_IMPACT_SQL, False),
     (C.delta_classification, C.DELTA_CLASSIFICATION_SQL, False),

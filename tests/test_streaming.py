@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 
 from rowsmith.operators.changes import merge_changes
 from rowsmith.specs import BADGE_AWARDS, BADGE_DELTAS
-from rowsmith.streaming import change_merge, daily_counts, xml_ingest
+from rowsmith.streaming import change_merge, daily_counts, xml_ingest, year_table
 from tests.compare import normalized
 
 T0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -167,15 +168,66 @@ def test_xml_folder_stream_ingests_each_file_once(spark, scratch):
     assert bad[0].line.endswith("\r")
 
 
-def test_compaction_materializes_the_merged_table(spark, scratch):
-    base = os.path.join(scratch, "base")
-    spark.createDataFrame(SNAPSHOT, BADGE_AWARDS).write.parquet(base)
-    state = os.path.join(scratch, "state")
+def _files(table):
+    found = [os.path.join(d, f) for d, _, names in os.walk(table + "/years") for f in names if f.endswith(".parquet")]
+    return {f: os.stat(f).st_mtime_ns for f in found}
+
+
+def _without_year(df):
+    return _bag(df.drop("badge_year").collect())
+
+
+def test_compaction_folds_the_log_once_and_in_any_split(spark, scratch):
+    base, state, table = scratch + "/base", scratch + "/state", scratch + "/table"
+    snapshot = spark.createDataFrame(SNAPSHOT, BADGE_AWARDS)
+    snapshot.write.parquet(base)
+    year_table.create_year_table(snapshot, table)
     for i, rows in enumerate(DELIVERIES):
         change_merge.fold_batch(spark, spark.createDataFrame([_feed_row(r) for r in rows], BADGE_DELTAS), state, i)
-    merged = change_merge.merged_table(spark, base, state)
-    compacted = change_merge.compact(spark, base, state, os.path.join(scratch, "compacted"))
-    assert _bag(compacted.collect()) == _bag(merged.collect())
-    # A new base with an empty log is the same table again.
-    assert _bag(change_merge.merged_table(spark, os.path.join(scratch, "compacted"), scratch + "/none").collect()) \
-        == _bag(merged.collect())
+        compacted = change_merge.compact(spark, state, table)
+        assert _without_year(compacted) == _without_year(change_merge.merged_table(spark, base, state))
+    before = _files(table)
+    assert _bag(change_merge.compact(spark, state, table).collect()) == _bag(compacted.collect())
+    assert _files(table) == before
+
+
+def test_a_fold_rewrites_only_touched_years(spark, scratch):
+    # Made-up awards: two in 2025 of which one is deleted, the only one of 2024, one without a date.
+    def award(id_, date):
+        return (id_, 5, "Editor", date, 3, False)
+
+    day = {y: dt.datetime(y, 5, 1, tzinfo=dt.timezone.utc) for y in (2023, 2024, 2025)}
+    rows = [award(1, day[2025]), award(2, day[2025]), award(3, day[2024]), award(4, None), award(None, day[2023])]
+    table = scratch + "/table"
+    year_table.create_year_table(spark.createDataFrame(rows, BADGE_AWARDS), table)
+    before = _files(table)
+
+    def fold(*events):
+        feed = [(seq, 1, T0, change, *award(id_, date)) for seq, change, id_, date in events]
+        year_table.fold_changes(spark, table, spark.createDataFrame(feed, BADGE_DELTAS))
+        return sorted(((r._Id, r.badge_year) for r in year_table.read_year_table(spark, table).collect()), key=repr)
+
+    want = sorted([(2, 2025), (3, 2025), (4, None), (None, 2023)], key=repr)
+    assert fold((11, "delete", 1, None), (12, "upsert", 3, day[2025])) == want
+    new = {f for f in _files(table) if f not in before}
+    assert new and all("badge_year=2025" in f for f in new)
+    assert before.items() <= _files(table).items()
+    # An older event that arrives late, and events sent again, write no year anew.
+    written = _files(table)
+    assert fold((10, "upsert", 1, day[2024]), (12, "upsert", 3, day[2025])) == want
+    assert {f for f in _files(table) if f not in written and "badge_year=" in f} == set()
+
+
+def test_a_fold_cut_off_before_its_end_is_done_again(spark, scratch, monkeypatch):
+    table = scratch + "/table"
+    year_table.create_year_table(spark.createDataFrame(SNAPSHOT, BADGE_AWARDS), table)
+    before = _without_year(year_table.read_year_table(spark, table))
+    feed = spark.createDataFrame([_feed_row(r) for d in DELIVERIES for r in d], BADGE_DELTAS)
+    with monkeypatch.context() as patch:
+        patch.setattr(year_table, "_write_fold", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            year_table.fold_changes(spark, table, feed)
+    assert _without_year(year_table.read_year_table(spark, table)) == before
+    year_table.fold_changes(spark, table, feed)
+    want = merge_changes(spark.createDataFrame(SNAPSHOT, BADGE_AWARDS), feed)
+    assert _without_year(year_table.read_year_table(spark, table)) == _without_year(want)
