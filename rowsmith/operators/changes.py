@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.temporal import utc_day_end, utc_year, whole_days_between
 from rowsmith.specs import BADGE_PAYLOAD
+from rowsmith.workspace import new_run_dir
 
 UPSERT, DELETE = "upsert", "delete"
 _MICROS_PER_DAY = 86_400_000_000
@@ -48,18 +49,17 @@ def merge_changes(snapshot: DataFrame, feed: DataFrame, key: str = "_Id") -> Dat
 
     A delete removes every snapshot row with the key; an upsert replaces them with
     exactly one row holding the event's payload. Rows whose key the feed never
-    touches, NULL keys and repeated rows included, stay as they are. NULL-key rows
-    bypass the join: they can never match, and a third of the table sharing the NULL
-    key would otherwise be one skewed join partition.
+    touches, NULL keys and repeated rows included, stay as they are. NULL keys never
+    match; a hash of the row beside the key spreads them over the join's partitions.
     """
     cols = list(snapshot.columns)
     payload = [c for c in cols if c != key]
     latest = latest_events(feed, key, payload)
-    touched = latest.select(key)
-    untouched = snapshot.where(F.col(key).isNotNull()).join(touched, key, "left_anti")
-    null_keys = snapshot.where(F.col(key).isNull())
+    touched = latest.select(key, F.lit(0).cast("long").alias("__spread"))
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*cols)).otherwise(0)
+    untouched = snapshot.withColumn("__spread", spread).join(touched, [key, "__spread"], "left_anti")
     upserts = latest.where(F.col("change") == UPSERT).select(*cols)
-    return untouched.select(*cols).unionByName(null_keys.select(*cols)).unionByName(upserts)
+    return untouched.select(*cols).unionByName(upserts)
 
 
 def _null_safe_equal(left: list[Column], right: list[Column]) -> Column:
@@ -76,13 +76,17 @@ def classify_changes(snapshot: DataFrame, feed: DataFrame, key: str = "_Id", sli
     ``delete_missing``; any other change is ``ignored``.
 
     Only snapshot rows whose key occurs in the feed are aggregated (semi join
-    first). The previous event per key is found slice by slice (see
+    first). The events are stored without their copies, since three steps read them. The
+    previous event per key is found slice by slice (see
     :func:`with_previous_event`), so one hot key never becomes one task.
     """
     payload = [c for c in snapshot.columns if c != key]
-    ev = with_previous_event(events(feed).select("seq", key, "change", *payload), key, payload, slice_size)
+    spark, path = feed.sparkSession, new_run_dir(feed.sparkSession, "events")
+    events(feed).select("seq", key, "change", *payload).write.parquet(path)
+    stored = spark.read.parquet(path)
+    ev = with_previous_event(stored, key, payload, slice_size)
 
-    feed_keys = ev.select(key).distinct()
+    feed_keys = stored.select(key).distinct()
     snap = (
         snapshot.join(feed_keys, key, "left_semi")
         .groupBy(key)

@@ -141,6 +141,16 @@ def _render(c: Column, dtype: str) -> Column:
     return c.cast("string")
 
 
+def _distinct_key(c: str, dtype: str) -> Column:
+    """What to compare in place of the value: a digest of a text longer than one.
+
+    Digests have 64 characters and texts kept as they are have fewer, so the two never meet.
+    """
+    if dtype != "string":
+        return F.col(c)
+    return F.when(F.octet_length(F.col(c)) < 64, F.col(c)).otherwise(F.sha2(F.col(c).cast("binary"), 256))
+
+
 def column_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per column: type, rows, NULLs, distinct non-NULL values and range.
 
@@ -149,7 +159,7 @@ def column_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
     Counts and extremes share one aggregate; the exact distinct counts have their
     own, read as a single struct-valued scalar subquery. Kept apart, the distinct
     aggregate's row expansion (one copy per column) carries only the column being
-    counted, not every wide column of the row.
+    counted, not every wide column of the row, and of long texts only a digest.
     """
     types = dict(df.dtypes)
     cols = list(columns or df.columns)
@@ -161,7 +171,7 @@ def column_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
             _render(F.max(c), types[c]).alias(f"__max{i}"),
         ]
     distinct = df.agg(
-        F.struct(*[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)]).alias("d")
+        F.struct(*[F.count_distinct(_distinct_key(c, types[c])).alias(f"d{i}") for i, c in enumerate(cols)]).alias("d")
     ).scalar()
     wide = df.agg(*aggs).select("*", distinct.alias("__ndv"))
     rows = F.array(

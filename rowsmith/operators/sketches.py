@@ -11,6 +11,8 @@ true minimum and maximum, since they cost one more field in the same aggregate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +63,17 @@ def approx_quantiles(
 def heavy_hitters(
     df: DataFrame, column: str, min_share: float, name: str = "n_rows_est"
 ) -> DataFrame:
-    """Values holding at least ``min_share`` of all rows, with their counts.
+    """Values that hold at least ``min_share`` of all rows, with estimated counts.
 
-    The counts come from a grouped count that Spark combines map-side, so every
-    task ships one partial per value it saw; the row total is a scalar subquery of
-    the same scan shape. Counts are exact, which is within any error bound a
-    sketch would be allowed.
+    One pass with Spark's frequent-items sketch: each task keeps a bounded number of
+    values, NULL among them, so the memory and the shuffle do not grow with the distinct
+    values. A count is exceeded by at most a tenth of ``min_share`` of all rows and never
+    too low, so no value above the share is missed.
     """
-    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
-    return counts.where(F.col(name) >= F.lit(min_share) * total)
+    reported, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
+    top = df.agg(
+        F.expr(f"approx_top_k(`{column}`, {reported}, {tracked})").alias("top"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    found = top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(min_share) * F.col("n"))
+    return found.select(F.col("t.item").alias(column), F.col("t.count").alias(name))
