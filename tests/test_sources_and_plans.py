@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import normalize_name
+from rowsmith.operators.changes import merge_changes
 from rowsmith.operators.clean import clean_table, standardize
 from rowsmith.operators.sketches import approx_distinct
 from rowsmith.plans import badge_reports as R
@@ -20,7 +21,7 @@ from rowsmith.plans import user_reports as U
 from rowsmith.plans.badge_profile import profile_summary
 from rowsmith.sources import parquet_store as store
 from rowsmith.sources.dump_files import read_numbered_lines
-from rowsmith.sources.tables import badge_awards
+from rowsmith.sources.tables import badge_awards, badge_deltas
 from rowsmith.specs import BADGE_AWARDS, BADGES_SPEC, clean_schema
 
 
@@ -127,6 +128,13 @@ def test_top_values_is_a_top_k(spark, data_root):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_merge_and_frequent_names_scan_the_awards_once(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    merged = merge_changes(badge_awards(spark, tables), badge_deltas(spark, tables))
+    assert _plan(merged).count("FileScan parquet [_Id#") == 1
+    assert _plan(R.approx_top_names(spark, tables)).count("FileScan parquet") == 1
+
+
 def test_read_back_prunes_partitions(spark, scratch, data_root):
     out = os.path.join(scratch, "pub")
     raw = badge_awards(spark, os.path.join(data_root, "sf0.001"))
