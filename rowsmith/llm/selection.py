@@ -6,6 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_KEYS = 2_000_000
+IDENTITY = "row_identity"
+
+
+def with_identity(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """`docs` with the column IDENTITY, by which verdicts find their rows even if keys are reused or null.
+
+    Only rows with equal key, text and language share it. It is never null and sorts by key,
+    rows without one last.
+    """
+    return docs.withColumn(IDENTITY, F.struct(
+        F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), F.col(lang).alias("lang"),
+        F.md5(F.col(text).cast("binary")).alias("digest")))
 
 
 def sized(keys: DataFrame) -> DataFrame:
