@@ -7,6 +7,7 @@ labelled once per worker and counted as often as it occurs.
 
 from __future__ import annotations
 
+import math
 from itertools import chain
 
 import numpy as np
@@ -20,6 +21,8 @@ from rowsmith.llm.byte_gru import Weights, position_probabilities, train
 UNDETERMINED = "und"
 SEGMENT_BYTES = 24
 TRAINING_DOCUMENTS = 3_000
+LEAST_PER_LANGUAGE = 50
+DRAWING_STEPS = 1_000_000_000_000
 WORDS_PER_LANGUAGE = 20_000
 TRAINING_STEPS = 300
 CACHED_WORDS = 500_000
@@ -78,18 +81,24 @@ class WordLabels:
 
 
 def learn_languages(examples: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], Weights]:
-    """Fit the network to a sample of about TRAINING_DOCUMENTS texts with a known language.
+    """Fit the network to a sample of about TRAINING_DOCUMENTS distinct texts with a known language.
 
-    Each language gives up to WORDS_PER_LANGUAGE words, drawn as often as they occur.
+    Every language has an equal share of them, LEAST_PER_LANGUAGE at least, or all its texts
+    if it has fewer, so rare languages are learned from tables of any size. Each language
+    gives up to WORDS_PER_LANGUAGE words, drawn as often as they occur.
     """
-    known = examples.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
-    share = min(1.0, TRAINING_DOCUMENTS / max(known.count(), 1))
+    known = examples.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()
+    share = max(TRAINING_DOCUMENTS / max(len(sizes), 1), LEAST_PER_LANGUAGE)
+    limits = examples.sparkSession.createDataFrame(
+        [(r.lang, math.ceil(min(1.0, share / r.n) * DRAWING_STEPS)) for r in sizes], "lang string, below long")
     # Rows and words are drawn by hash, so the sample does not depend on how the table is stored.
     # Of a long text it keeps some words, drawn from all of it.
     drawn = F.slice(F.array_sort(F.transform(F.split(F.lower("text"), r"\s+"), lambda w, i: F.struct(
         F.xxhash64(w, i).alias("order"), w.alias("word")))), 1, 200)["word"].alias("words")
-    rows = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select(
-        "lang", drawn).orderBy("lang", "words").collect()
+    sample = known.join(F.broadcast(limits), "lang").where(F.pmod("hash", F.lit(DRAWING_STEPS)) < F.col("below"))
+    rows = sample.select("lang", drawn).distinct().orderBy("lang", "words").collect()
     words: dict[str, list[str]] = {}
     for row in rows:
         words.setdefault(row.lang, []).extend(w for w in row.words if w)

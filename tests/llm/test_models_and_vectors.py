@@ -123,3 +123,11 @@ def test_model_is_a_distribution_and_shards_add_up(spark):
     whole = sorted((r.key, r.lang, round(r.surprise, 6)) for r in quality.surprise(docs, model).collect())
     parts = sorted((r.key, r.lang, round(r.surprise, 6)) for r in quality.surprise(docs, model, shard_grams=len(table) // 3).collect())
     assert whole == parts and len(whole) == 3
+
+
+def test_rare_languages_are_learned_from_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 60)
+    monkeypatch.setattr(language, "TRAINING_STEPS", 1)
+    rows = [(invented_words("abcde", 9, i), "aa") for i in range(6000)] + [(invented_words("vwxyz", 9, i), "zz") for i in range(3)]
+    examples = spark.createDataFrame([*rows, ("  ", "blank"), (None, "blank")], "text string, lang string")
+    assert language.learn_languages(examples)[0] == ["aa", "zz"]
