@@ -85,7 +85,7 @@ def load_shard(model: DataFrame, languages: list[str], shard: int, shards: int)
 def score_shard(docs: DataFrame, languages: list[str], sent: Broadcast, shard: int, shards: int) -> DataFrame:
     """(key, lang, digest, sums, chars): each text's surprise by this shard, per language.
 
-    A text of a known language has only that language's sum.
+    A text of a known language has only that language's sum, or none if the model lacks it.
     """
     def score(batch: pa.RecordBatch) -> dict:
         if _scorers.get("model") is not sent.value:
@@ -95,7 +95,7 @@ def score_shard(docs: DataFrame, languages: list[str], sent: Broadcast, shard: i
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             words = (text or "").split()
             sums.append([
-                sum(map(scorers[name].cache.__getitem__, words)) if lang == name or lang not in scorers else None
+                sum(map(scorers[name].cache.__getitem__, words)) if lang is None or lang == name else None
                 for name in languages])
             chars.append(sum(map(len, words)) + len(words))
         return {"key": batch["key"], "lang": batch["lang"], "digest": batch["digest"], "sums": sums, "chars": chars}
@@ -111,7 +111,8 @@ def surprise(docs: DataFrame, model: DataFrame, shard_grams: int = SHARD_GRAMS)
 
     The model is sent out in shards of about `shard_grams` n-grams, one pass over the texts
     for each. A shard has all n-grams with certain last-but-one characters, so the sums of
-    the passes add up. A text of a language that the model lacks gets the best fitting one.
+    the passes add up. A text without a language gets the best fitting one; a text of a
+    language that the model lacks has no surprise.
     """
     languages = sorted(r.lang for r in model.select("lang").distinct().collect())
     shards = max(1, math.ceil(model.count() / shard_grams))
@@ -141,8 +142,9 @@ def classify_quality(
 
     `trusted` lists the keys of the trusted documents; all of their texts train the model,
     apart from those without a language. A text without words has no perplexity and is
-    rejected; without any trusted text all others are kept. Repeated rows stay repeated;
-    rows without a key are scored too. Other columns are ignored.
+    rejected. Texts of a language without any trusted text cannot be judged: they have no
+    perplexity and are kept. Repeated rows stay repeated; rows without a key are scored too.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))

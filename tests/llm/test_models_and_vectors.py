@@ -131,3 +131,12 @@ def test_rare_languages_are_learned_from_large_tables(spark, monkeypatch):
     rows = [(invented_words("abcde", 9, i), "aa") for i in range(6000)] + [(invented_words("vwxyz", 9, i), "zz") for i in range(3)]
     examples = spark.createDataFrame([*rows, ("  ", "blank"), (None, "blank")], "text string, lang string")
     assert language.learn_languages(examples)[0] == ["aa", "zz"]
+
+
+def test_texts_of_a_language_without_trusted_ones_are_kept(spark):
+    rows = [(i, invented_words("abcde", 60, i), "aa") for i in range(100)]
+    rows += [(200, invented_words("жзийк", 60, 1), "ru"), (201, invented_words("жзийк", 60, 1), None), (202, " ", "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality.classify_quality(docs, docs.where("doc_id < 100")).collect()}
+    assert [found[i].keep for i in (200, 201, 202)] == [True, False, False]
+    assert found[200].perplexity is None and found[200].model_lang is None
