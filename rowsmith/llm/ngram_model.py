@@ -1,7 +1,8 @@
 """Character n-gram models with interpolated modified Kneser-Ney smoothing, counted in Spark.
 
-The model predicts each character of a word, and the word's end, from up to ORDER - 1
-characters before it, the space before the word included. Counts are grouped and joined by
+The model reads a text as its words with one space after each, and predicts every character
+from the ORDER - 1 before it, across words, so it tells usual sequences of words from others.
+Before a text's start it sees spaces. Counts are grouped and joined by
 n-gram, so they are spread over all executors; only a few counts of counts per language
 reach the driver. The result is a table of n-grams that scoring receives in shards.
 """
@@ -24,10 +25,26 @@ ALPHABET = 4096
 GRAMS_HELD = 500_000
 
 
-def grams(word: str) -> list[str]:
-    """Each character of the word and its end, with the characters before it."""
-    word = f" {word} "
-    return [word[max(0, i - ORDER + 1) : i + 1] for i in range(1, len(word))]
+def pieces(words: list[str]) -> list[str]:
+    """Strings whose n-grams of full length are those of the whole text, each in one place.
+
+    Per word, one piece has the n-grams that begin before the word's leading space and
+    another has the rest. Both kinds repeat within a corpus, so they can be cached.
+    """
+    out, before = [], " " * (ORDER - 2)
+    for word in words:
+        out.append(f"{before} {word[: ORDER - 2]}" if len(word) >= ORDER - 2 else f"{before} {word} ")
+        if len(word) >= ORDER - 2:
+            out.append(f" {word} ")
+            before = word[2 - ORDER :]
+        else:
+            before = f"{before} {word}"[2 - ORDER :]
+    return out
+
+
+def grams(piece: str) -> list[str]:
+    """The piece's n-grams of full length."""
+    return [piece[i : i + ORDER] for i in range(len(piece) - ORDER + 1)]
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
@@ -43,12 +60,12 @@ def count_grams(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows))) if rows else {c: [] for c in schema.names}, schema=schema)
 
         for batch in slices(batches):
-            words: dict[str, Counter] = {}
+            found: dict[str, Counter] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                words.setdefault(lang, Counter()).update((text or "").split())
-            for lang, found in words.items():
-                for word, n in found.items():
-                    for gram in grams(word):
+                found.setdefault(lang, Counter()).update(pieces((text or "").split()))
+            for lang, counts in found.items():
+                for piece, n in counts.items():
+                    for gram in grams(piece):
                         held[lang, gram] += n
             if len(held) > GRAMS_HELD:
                 yield flush()
@@ -83,13 +100,10 @@ def train_model(texts: DataFrame) -> DataFrame:
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    counted = stored(count_grams(texts))
-    levels = {ORDER: counted.where(F.char_length("gram") == ORDER)}
+    levels = {ORDER: stored(count_grams(texts))}
     for size in range(ORDER - 1, 0, -1):
-        # Below the top, an n-gram counts the different characters seen before it; one that
-        # opens a word has nothing before it and keeps its plain count.
-        seen = levels[size + 1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
-        levels[size] = stored(seen.unionByName(counted.where(F.char_length("gram") == size)).groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+        # Below the top, an n-gram counts the different characters seen before it.
+        levels[size] = stored(levels[size + 1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n")))
     lower, contexts = None, []
     for size in range(1, ORDER + 1):
         level = levels[size].withColumn("context", F.expr(f"left(gram, {size - 1})"))

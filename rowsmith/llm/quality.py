@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.arrow_maps import map_slices
-from rowsmith.llm.ngram_model import ALPHABET, grams, train_model
+from rowsmith.llm.ngram_model import ALPHABET, grams, pieces, train_model
 from rowsmith.llm.pieces import PieceCache
 from rowsmith.llm.selection import sized
 from rowsmith.workspace import new_run_dir
 
 SHARD_GRAMS = 2_000_000
-FENCE = 10.0
+# Fewest errors on labelled documents that were held out from training.
+FENCE = 5.0
 SHRINK_CHARS = 100
+CACHED_PIECES = 500_000
 
 Model = dict[str, tuple[dict[str, float], dict[str, float]]]
 
@@ -36,12 +38,12 @@ def shard_of(character: str, shards: int) -> int:
 
 
 class WordSurprise:
-    """Negative log probability of words under one language's shard of the model."""
+    """Negative log probability of words in their context under one language's shard of the model."""
 
     def __init__(self, logp: dict[str, float], backoff: dict[str, float], shard: int, shards: int):
         self.logp, self.backoff, self.shard, self.shards = logp, backoff, shard, shards
         self.rare = math.log(ALPHABET) - backoff.get("", 0.0)
-        self.cache = PieceCache(self.of_word, limit=300_000)
+        self.cache = PieceCache(self.of_piece, limit=CACHED_PIECES)
 
     def of_gram(self, gram: str) -> float:
         """Negative log probability of the n-gram's last character after the others."""
@@ -52,8 +54,8 @@ class WordSurprise:
             gram = gram[1:]
         return total - self.logp[gram] if gram else total + self.rare
 
-    def of_word(self, word: str) -> float:
-        found = grams(word)
+    def of_piece(self, piece: str) -> float:
+        found = grams(piece)
         if self.shards > 1:
             found = [gram for gram in found if shard_of(gram[-2], self.shards) == self.shard]
         return sum(map(self.of_gram, found))
@@ -94,8 +96,9 @@ def score_shard(docs: DataFrame, languages: list[str], sent: Broadcast, shard: i
         scorers, sums, chars = _scorers["words"], [], []
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             words = (text or "").split()
+            parts = pieces(words)
             sums.append([
-                sum(map(scorers[name].cache.__getitem__, words)) if lang is None or lang == name else None
+                sum(map(scorers[name].cache.__getitem__, parts)) if lang is None or lang == name else None
                 for name in languages])
             chars.append(sum(map(len, words)) + len(words))
         return {"key": batch["key"], "lang": batch["lang"], "digest": batch["digest"], "sums": sums, "chars": chars}

@@ -140,3 +140,20 @@ def test_texts_of_a_language_without_trusted_ones_are_kept(spark):
     found = {r.doc_id: r for r in quality.classify_quality(docs, docs.where("doc_id < 100")).collect()}
     assert [found[i].keep for i in (200, 201, 202)] == [True, False, False]
     assert found[200].perplexity is None and found[200].model_lang is None
+
+
+def test_pieces_hold_each_ngram_of_the_text_once():
+    words = "a bc def ghij k l mnopqr s".split()
+    text = " " * (ngram_model.ORDER - 1) + " ".join(words) + " "
+    found = [gram for piece in ngram_model.pieces(words) for gram in ngram_model.grams(piece)]
+    assert found == [text[i : i + ngram_model.ORDER] for i in range(len(text) - ngram_model.ORDER + 1)]
+
+
+def test_one_usual_word_repeated_is_no_good_text(spark):
+    rng = random.Random(1)
+    # Made-up sentences in which a name is always followed by a verb.
+    rows = [(i, " ".join(f"{rng.choice(['anna', 'otto', 'emil'])} {rng.choice(['runs', 'sits', 'gets'])}" for _ in range(60)), "aa")
+            for i in range(100)]
+    docs = spark.createDataFrame([*rows, (200, "anna " * 120, "aa")], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.keep for r in quality.classify_quality(docs, docs.where("doc_id < 100")).collect()}
+    assert all(kept[i] for i in range(100)) and not kept[200]
