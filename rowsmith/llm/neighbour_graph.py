@@ -5,8 +5,8 @@ every node introduce its neighbours to each other, since a neighbour's neighbour
 neighbour, and each node keeps its nearest. A query walks the graph: it looks at the
 neighbours of the nearest nodes seen so far until the best ones bring nothing new.
 
-Equal vectors are one node. Graph and walk use components rounded to 8 bits; the final
-order comes from distances between the original vectors.
+Equal vectors are one node. Graph and walk use components rounded to 8 bits by a scale of
+each vector's own; the final order comes from distances between the original vectors.
 """
 
 from __future__ import annotations
@@ -41,8 +41,18 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 def codes(column: pa.Array) -> np.ndarray:
-    """Binary vectors of signed bytes as a float matrix."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+    """Binary vectors, each a float scale and signed bytes, as a float matrix."""
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    return packed[:, 4:].view(np.int8) * np.ascontiguousarray(packed[:, :4]).view("<f4")
+
+
+def pack(vectors: np.ndarray, unit: float) -> list[bytes]:
+    """The vectors, measured in `unit`, in the form that `codes` reads."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    small = np.rint(vectors / largest * 127).astype(np.int8)
+    # Squared distances must stay within 32-bit floats.
+    scales = np.clip(largest / unit, 1e-15, 1e15) / 127
+    return [scale.tobytes() + v.tobytes() for scale, v in zip(scales.astype("<f4"), small)]
 
 
 def gaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -96,7 +106,7 @@ def build_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = DE
 
     `nodes` has (node, code); a table of one node has no links.
     """
-    width = nodes.select(F.octet_length("code")).first()
+    width = nodes.select(F.octet_length("code") - 4).first()
     spark = nodes.sparkSession
     directions = np.random.default_rng(5).normal(size=(START_DIRECTIONS, width[0] if width else 1)).astype(np.float32)
 
@@ -189,7 +199,7 @@ def nearest_neighbours(data: DataFrame, queries: DataFrame, k: int, key: str = "
     nonzero = F.exists("vec", lambda x: x != 0)
     rows = stored(vector_table(data, key, vector).where(nonzero), "vectors")
     asked = stored(vector_table(queries, key, vector).where(nonzero).withColumnRenamed("id", "query"), "vectors")
-    scale = rows.agg(F.max(F.array_max(F.transform("vec", F.abs)))).first()[0] or 1.0
+    unit = rows.agg(F.percentile_approx(F.array_max(F.transform("vec", F.abs)), 0.5)).first()[0] or 1.0
     digest = F.sha2(F.to_json("vec"), 256)
     # Equal vectors are one node; k + 1 ids of each are enough for any query's result.
     same = rows.withColumn("digest", digest).withColumn(
@@ -199,8 +209,7 @@ def nearest_neighbours(data: DataFrame, queries: DataFrame, k: int, key: str = "
 
     def shrink(column: str) -> Callable[[pa.RecordBatch], dict]:
         def run(batch: pa.RecordBatch) -> dict:
-            small = np.rint(matrix(batch["vec"]) * (127 / scale)).clip(-127, 127).astype(np.int8)
-            return {column: batch[column], "code": [v.tobytes() for v in small]}
+            return {column: batch[column], "code": pack(matrix(batch["vec"]), unit) if batch.num_rows else []}
         return run
 
     nodes = stored(map_slices(copies.select("node", "vec"), shrink("node"), "node long, code binary", rows=4096), "nodes")

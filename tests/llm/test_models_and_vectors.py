@@ -66,6 +66,22 @@ def test_neighbour_graph_finds_most_neighbours(spark):
     assert hits >= 0.9 * 10 * len([q for q in rows if q % 50 == 0])
 
 
+def share_found(spark, rows: dict, queries: dict, k: int) -> float:
+    """Share of the k nearest rows of each query that the graph search finds."""
+    tables = [spark.createDataFrame([(i, [float(x) for x in v]) for i, v in part.items()], "vec_id long, embedding array<double>")
+              for part in (rows, queries)]
+    found: dict = {}
+    for r in nearest_neighbours(*tables, k).collect():
+        found.setdefault(r.query_id, set()).add(r.id)
+    best = {q: {i for _, i in sorted((math.dist(w, v), i) for i, v in rows.items() if i != q)[:k]} for q, w in queries.items()}
+    return sum(len(found.get(q, set()) & near) for q, near in best.items()) / (k * len(queries))
+
+
+def test_one_huge_vector_does_not_hide_the_others(spark):
+    rows = dict(enumerate(np.random.default_rng(6).normal(size=(600, 8)) / 10))
+    assert share_found(spark, rows | {1000: np.full(8, 1e6)}, {i: rows[i] for i in range(0, 600, 50)}, 10) >= 0.9
+
+
 def test_network_gradients_equal_differences():
     weights = {k: v.astype(np.float64) for k, v in byte_gru.new_weights(3, 4, 3).items()}
     segments, labels = np.array([[65, 66, 67, 256], [70, 71, 256, 256], [1, 2, 3, 4]]), np.array([0, 1, 2])
