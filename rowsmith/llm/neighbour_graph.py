@@ -2,8 +2,10 @@
 
 The graph starts from vectors that lie close along random directions. Each round then lets
 every node introduce its neighbours to each other, since a neighbour's neighbour is likely a
-neighbour, and each node keeps its nearest. A query walks the graph: it looks at the
-neighbours of the nearest nodes seen so far until the best ones bring nothing new.
+neighbour, and each node keeps its nearest, until few links change. A query walks the graph:
+it looks at the neighbours of the nearest nodes seen so far until the best ones bring nothing
+new. It starts from its own node if it has one, from nodes close to it along the same random
+directions, and from some fixed nodes, so it also reaches groups that no link leads to.
 
 Equal vectors are one node. Graph and walk use components rounded to 8 bits by a scale of
 each vector's own; the final order comes from distances between the original vectors.
@@ -18,18 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsmith.llm.arrow_maps import map_slices
+from rowsmith.llm.arrow_maps import map_slices, slices
 from rowsmith.llm.vectors import matrix, vector_table
 from rowsmith.workspace import new_run_dir
 
 NEIGHBOURS = 24
-DESCENT_ROUNDS = 4
+DESCENT_ROUNDS = 12
+SETTLED_SHARE = 0.02
 START_DIRECTIONS = 4
 START_BLOCK = 128
 ENTRY_NODES = 256
 ENTRIES_PER_QUERY = 8
-SEEN_KEPT = 96
-EXPANDED_AT_ONCE = 16
+ENTRY_BLOCK = 1024
+SEEN_KEPT = 384
+EXPANDED_AT_ONCE = 48
 MAX_STEPS = 16
 LINK = "node long, other long, gap float"
 
@@ -101,20 +105,25 @@ def keep_nearest(links: DataFrame, count: int) -> DataFrame:
     return links.groupBy("node", "other").agg(F.min("gap").alias("gap")).withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def place(frame: DataFrame, column: str) -> DataFrame:
+    """(column, code, along): the rows of `frame` with their places along the random directions."""
+    width = frame.select(F.octet_length("code") - 4).first()
+    directions = np.random.default_rng(5).normal(size=(START_DIRECTIONS, width[0] if width else 1)).astype(np.float32)
+
+    def project(batch: pa.RecordBatch) -> dict:
+        return {column: batch[column], "code": batch["code"], "along": list(codes(batch["code"]) @ directions.T) if batch.num_rows else []}
+
+    return stored(map_slices(frame.select(column, "code"), project, f"{column} long, code binary, along array<float>", rows=4096), "graph-start")
+
+
 def build_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = DESCENT_ROUNDS) -> DataFrame:
     """(node, other, gap, rank): each node's nearest others found by NN-descent.
 
-    `nodes` has (node, code); a table of one node has no links.
+    `nodes` has (node, code); a table of one node has no links. The descent ends when a round
+    changes at most SETTLED_SHARE of the links, or after `rounds`.
     """
-    width = nodes.select(F.octet_length("code") - 4).first()
     spark = nodes.sparkSession
-    directions = np.random.default_rng(5).normal(size=(START_DIRECTIONS, width[0] if width else 1)).astype(np.float32)
-
-    def project(batch: pa.RecordBatch) -> dict:
-        along = codes(batch["code"]) @ directions.T
-        return {"node": batch["node"], "code": batch["code"], "along": list(along)}
-
-    placed = stored(map_slices(nodes, project, "node long, code binary, along array<float>", rows=4096), "graph-start")
+    placed = place(nodes, "node")
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,10 +152,38 @@ def build_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = DE
             F.col("node").alias("other"), "code", F.coalesce("worst", F.lit(float("inf")).cast("float")).alias("worst"))
         meeting = around.select("node", "other").join(facts, "other").repartition("node").sortWithinPartitions("node")
         found = map_runs(meeting, "node", introduce, LINK_SCHEMA, LINK)
+        before = graph
         graph = stored(keep_nearest(graph.select("node", "other", "gap").unionByName(found), neighbours), "graph")
+        if graph.join(before, ["node", "other"], "left_anti").count() <= SETTLED_SHARE * graph.count():
+            break
     return graph
 
 
+def entries_nearby(nodes: DataFrame, queries: DataFrame) -> DataFrame:
+    """(query, node, gap, open): each query's own node and the nearest of those beside it along each direction."""
+    schema = pa.schema([("query", pa.int64()), ("node", pa.int64()), ("gap", pa.float32()), ("open", pa.bool_())])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, ENTRY_BLOCK):
+            asking, there = part.filter(part["query"].is_valid()), part.filter(part["node"].is_valid())
+            if asking.num_rows and there.num_rows:
+                between = gaps(codes(asking["code"]), codes(there["code"]))
+                near = np.argsort(between, axis=1, kind="stable")[:, :ENTRIES_PER_QUERY]
+                yield pa.RecordBatch.from_pydict({
+                    "query": np.repeat(asking["query"].to_numpy(), near.shape[1]), "node": there["node"].to_numpy()[near].ravel(),
+                    "gap": np.take_along_axis(between, near, 1).ravel(), "open": np.ones(near.size, bool)}, schema=schema)
+
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = place(nodes, "node").unionByName(place(queries, "query"), allowMissingColumns=True)
+    own = nodes.groupBy("code").agg(F.min("node").alias("node"))
+    found = queries.join(own, "code").select("query", "node", F.lit(0.0).cast("float").alias("gap"), F.lit(True).alias("open"))
+    for i in range(START_DIRECTIONS):
+        line = both.select("node", "query", "code", F.col("along")[i].alias("along"))
+        found = found.unionByName(line.repartitionByRange(parts, "along").sortWithinPartitions("along").mapInArrow(
+            meet, "query long, node long, gap float, open boolean"))
+    return found
+
+
 def search_graph(nodes: DataFrame, graph: DataFrame, queries: DataFrame) -> DataFrame:
     """(query, node): the nearest nodes that a greedy walk from each query (query, code) has seen."""
     spark = nodes.sparkSession
@@ -174,7 +211,8 @@ def search_graph(nodes: DataFrame, graph: DataFrame, queries: DataFrame) -> Data
         return out | {"gap": np.concatenate(out["gap"]) if out["gap"] else [], "open": [True] * len(out["node"])}
 
     seen_type = "query long, node long, gap float, open boolean"
-    seen = stored(map_slices(queries, enter, seen_type), "graph-seen")
+    first = map_slices(queries, enter, seen_type).unionByName(entries_nearby(nodes, queries))
+    seen = stored(first.groupBy("query", "node").agg(F.min("gap").alias("gap"), F.min("open").alias("open")), "graph-seen")
     order = Window.partitionBy("query").orderBy("gap", "node")
     for _ in range(MAX_STEPS):
         ranked = seen.where("open").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= EXPANDED_AT_ONCE)

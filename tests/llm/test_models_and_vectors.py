@@ -8,7 +8,7 @@ import random
 
 import numpy as np
 
-from rowsmith.llm import byte_gru, chat, language, ngram_model, quality, selection
+from rowsmith.llm import byte_gru, chat, language, neighbour_graph, ngram_model, quality, selection
 from rowsmith.llm.neighbour_graph import nearest_neighbours
 from rowsmith.llm.top_products import top_inner_products
 
@@ -82,6 +82,14 @@ def test_one_huge_vector_does_not_hide_the_others(spark):
     assert share_found(spark, rows | {1000: np.full(8, 1e6)}, {i: rows[i] for i in range(0, 600, 50)}, 10) >= 0.9
 
 
+def test_separate_groups_are_reached_without_an_entry_node(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "ENTRY_NODES", 4)
+    rng = np.random.default_rng(7)
+    rows = dict(enumerate((rng.normal(size=(40, 1, 8)) * 50 + rng.normal(size=(40, 40, 8))).reshape(-1, 8)))
+    queries = {i: rows[i] for i in range(0, 1600, 80)} | {5000 + i: rows[i] + 0.1 for i in range(40, 1600, 80)}
+    assert share_found(spark, rows, queries, 10) >= 0.9
+
+
 def test_network_gradients_equal_differences():
     weights = {k: v.astype(np.float64) for k, v in byte_gru.new_weights(3, 4, 3).items()}
     segments, labels = np.array([[65, 66, 67, 256], [70, 71, 256, 256], [1, 2, 3, 4]]), np.array([0, 1, 2])
