@@ -136,17 +136,75 @@ def run_badge_profile(
     """
     if input_format == "parquet":
         types = type_report(spark.read.parquet(input_path), BADGE_DUMP_TYPES)
+        raw = read_parquet(spark, input_path, BADGE_AWARDS)
     else:
-        lines = read_dump(spark, input_path, input_format, BADGES_SPEC.dump_file)
-        types = type_expectations(X.infer_attribute_types(lines), BADGE_DUMP_TYPES)
-        input_path = new_run_dir(spark, "parsed-dump")
-        X.parse_badge_lines(lines).select(*BADGE_COLUMNS).write.parquet(input_path)
-    raw = read_parquet(spark, input_path, BADGE_AWARDS)
+        parsed = parse_with_text(read_dump(spark, input_path, input_format, BADGES_SPEC.dump_file))
+        types, raw = dump_types(parsed), dump_rows(parsed)
     if report_dir:
         return write_badge_profile(raw, types, report_dir, replace)
     return profile_summary(raw)
 
 
+def parse_with_text(lines: DataFrame) -> DataFrame:
+    """Element and corrupt lines, parsed once and stored: the typed attributes, ``kind``, and
+    ``text`` with the attributes as written, which tells unreadable values from missing ones."""
+    decoded = X.decode_elements(lines).where(F.col("kind").isin("element", "corrupt"))
+    typed = X.type_attributes(decoded, extra=["kind", F.struct(*BADGE_COLUMNS).alias("text")], keys=())
+    path = new_run_dir(lines.sparkSession, "parsed-dump")
+    typed.write.partitionBy("kind").parquet(path)
+    return lines.sparkSession.read.schema(typed.schema).parquet(path)
+
+
+def dump_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where("kind = 'element'").select(*BADGE_COLUMNS)
+
+
+def dump_types(parsed: DataFrame) -> DataFrame:
+    """Expected types against those that all values of the dump fit."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"text.{c}").alias("value")) for c in BADGE_COLUMNS]))
+    pairs = parsed.where("kind = 'element'").select(values.alias("p")).select("p.*").where("value IS NOT NULL")
+    return type_expectations(X.infer_types(pairs), BADGE_DUMP_TYPES)
+
+
+def unreadable_counts(parsed: DataFrame) -> DataFrame:
+    """One row: per typed column, values that are present but do not read as the column's type;
+    and the number of corrupt lines."""
+    return parsed.agg(
+        *[F.count_if(F.col(f"text.{c}").isNotNull() & F.col(c).isNull()).alias(c)
+          for c, kind in BADGE_DUMP_TYPES.items() if kind != "string"],
+        F.count_if(F.col("kind") == "corrupt").alias("corrupt_lines"))
+
+
+def profile_dump(lines: DataFrame, report_dir: str, replace: bool = False) -> DataFrame:
+    """Profile dump lines before any conversion; the stored summary row.
+
+    Beside the reports of :func:`write_badge_profile`, ``report_dir`` gets ``unreadable``
+    (see :func:`unreadable_counts`) and ``dump_summary``, the summary with both of its totals.
+    """
+    spark = lines.sparkSession
+    parsed = parse_with_text(lines)
+    summary = write_badge_profile(dump_rows(parsed), dump_types(parsed), report_dir, replace)
+    mode, root = "overwrite" if replace else "errorifexists", report_dir.rstrip("/")
+    unreadable_counts(parsed).write.mode(mode).parquet(f"{root}/unreadable")
+    unreadable = spark.read.parquet(f"{root}/unreadable")
+    total = sum(F.col(c) for c in unreadable.columns if c != "corrupt_lines")
+    summary.select(
+        "*", unreadable.select(total).scalar().alias("unreadable_values"),
+        unreadable.select("corrupt_lines").scalar().alias("corrupt_lines"),
+    ).write.mode(mode).parquet(f"{root}/dump_summary")
+    return spark.read.parquet(f"{root}/dump_summary")
+
+
+def run_dump_profile(spark: SparkSession, input_path: str, report_dir: str, input_format: str = "xml") -> DataFrame:
+    """Job entry point: profile a dump file or a folder of dump files (``xml``), or numbered ``lines``."""
+    return profile_dump(read_dump(spark, input_path, input_format, BADGES_SPEC.dump_file), report_dir)
+
+
+def badge_dump_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile the dump lines under ``tables_dir`` into a fresh folder; the stored summary row."""
+    return run_dump_profile(spark, table_path(tables_dir, "badge_xml_lines"), new_run_dir(spark, "dump-profile"), "lines")
+
+
 def badge_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the raw badge table under ``tables_dir``: the side reports go to a
     fresh folder under the shared work folder; the stored summary row is returned."""

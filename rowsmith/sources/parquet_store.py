@@ -1,8 +1,8 @@
 """Publishing tables as partitioned Parquet and reading them back.
 
-Publishing computes and verifies a dataset in a folder of its own before it replaces the
-previous one, so a failing job leaves that in place. The replacement itself only copies
-verified files; a rerun leaves exactly one copy of each row.
+Publishing computes and verifies a dataset in a folder of its own, which then takes the
+place of the previous one by a rename. So a failing job leaves that in place, rows are
+written once, and a rerun leaves exactly one copy of each row.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowsmith.workspace import new_run_dir
+from rowsmith.sources.replace import beside, drop_own, replace_folder
 
 
 class RowCountMismatch(RuntimeError):
@@ -89,16 +89,17 @@ def publish_and_verify(
 ) -> DataFrame:
     """Write, read back with the known schema, and fail on a row count mismatch.
 
-    The rows are first written and verified in a folder of their own, so a job that fails
-    or loses rows leaves the dataset at ``path`` as it was; only verified files replace it.
+    The rows are written and verified in a hidden folder beside ``path`` and renamed to it
+    last, so a job that fails at any step leaves the dataset at ``path`` as it was.
     Returns the stored dataset as a lazy DataFrame cut off from the input lineage.
     """
     spark = df.sparkSession
-    aside = new_run_dir(spark, "publish")
-    written = write_parquet(df, aside, partition_by, compression)
-    verified = read_published(spark, aside, schema)
-    verify_row_count(written, verified)
-    write_parquet(verified, path, partition_by, compression)
-    stored = read_published(spark, path, schema)
-    verify_row_count(written, stored)
-    return stored
+    aside = beside(path, "publishing")
+    try:
+        written = write_parquet(df, aside, partition_by, compression)
+        verify_row_count(written, read_published(spark, aside, schema))
+        replace_folder(spark, aside, path)
+    except Exception:
+        drop_own(spark, aside)
+        raise
+    return read_published(spark, path, schema)
