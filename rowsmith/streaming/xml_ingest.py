@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.plans.dump_jobs import PARSED_SCHEMA, QUARANTINE_SCHEMA, ingest_dump
-from rowsmith.sources.dump_files import number_lines
+from rowsmith.sources.dump_files import keep_splits, number_lines
 from rowsmith.specs import BADGES_SPEC
 from rowsmith.streaming.versions import ANY_FILE_AGE, version_path
 
@@ -23,8 +23,8 @@ from rowsmith.streaming.versions import ANY_FILE_AGE, version_path
 def ingest_batch(batch: DataFrame, root: str, rows_dir: str, quarantine_dir: str, batch_id: int) -> None:
     """Parse one micro-batch of landed files into rows and quarantine folders.
 
-    The batch's lines are classified once and kept on executor disk while both
-    outputs are written (see :func:`rowsmith.plans.dump_jobs.ingest_dump`).
+    The batch's lines are classified once and stored in the shared work folder, from which
+    both outputs are written (see :func:`rowsmith.plans.dump_jobs.ingest_dump`).
     """
     ingest_dump(
         number_lines(batch, root), version_path(rows_dir, batch_id), version_path(quarantine_dir, batch_id)
@@ -44,6 +44,7 @@ def start_xml_ingest_stream(
     """Watch ``landing_dir`` and every folder below it for dump files whose name
     matches ``name_filter`` (a glob on the file name; None takes every file) and
     append their parsed rows. ``file_name`` is the path below ``landing_dir``."""
+    keep_splits(spark)
     reader = (
         spark.readStream.format("text")
         .option("lineSep", "\n")

@@ -75,3 +75,21 @@ def test_utc_text_in_an_hour_that_the_session_repeats(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert text == "2024-11-03 06:30:00.000001"
+
+
+def test_lines_of_a_split_file_are_numbered_where_they_are(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    for name, count in (("a/Badges.xml", 5000), ("Badges.xml", 10)):
+        (tmp_path / name).write_text("".join(f"line {i} {'x' * (i % 50)}\n" for i in range(1, count + 1)))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        numbered = read_numbered_lines(spark, str(tmp_path), str(tmp_path))
+        assert numbered.rdd.getNumPartitions() > 5
+        assert all(r.line.startswith(f"line {r.line_no} ") for r in numbered.collect())
+        assert {r.file_name: r["count"] for r in numbered.groupBy("file_name").count().collect()} == {
+            "a/Badges.xml": 5000, "Badges.xml": 10}
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
