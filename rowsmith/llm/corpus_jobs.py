@@ -9,10 +9,12 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import byte_bpe, language, neighbour_graph, packing, quality, simhash, token_counts, token_files, top_products
+from rowsmith.llm import (
+    byte_bpe, importance, language, neighbour_graph, packing, quality, simhash, token_counts, token_files, top_products, toxicity,
+)
 from rowsmith.workspace import new_run_dir
 
 
@@ -64,12 +66,28 @@ def neighbours_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def held_out() -> Column:
+    """A fifth of all documents, chosen by id, from which no model may learn."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of them is held out from training."""
     docs = documents(spark, tables_dir)
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    found = language.identify_languages(docs, docs.where(~held_out))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = language.identify_languages(docs, docs.where(~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out from training."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out())
+    found = toxicity.score_toxicity(documents(spark, tables_dir), labels)
+    return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
+    return importance.resample(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
