@@ -2,16 +2,18 @@
 
 The model reads a text as its words with one space after each, and predicts every character
 from the ORDER - 1 before it, across words, so it tells usual sequences of words from others.
-Before a text's start it sees spaces. Counts are grouped and joined by
-n-gram, so they are spread over all executors; only a few counts of counts per language
-reach the driver. The result is a table of n-grams that scoring receives in shards.
+Before a text's start it sees spaces.
+
+A character is a code of 12 bits, so a whole n-gram is one number: its own code point up to
+U+0FFF, beyond which characters share codes. Counts are grouped and joined by these numbers
+and so spread over all executors; only a few counts of counts per language reach the driver.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,58 +22,58 @@ from rowsmith.llm.arrow_maps import slices
 from rowsmith.workspace import new_run_dir
 
 ORDER = 5
-# Characters among which the model spreads what it has never seen.
-ALPHABET = 4096
-GRAMS_HELD = 500_000
-
+CODE_BITS = 12
+ALPHABET = 1 << CODE_BITS
+KEYS_HELD = 4_000_000
 
-def pieces(words: list[str]) -> list[str]:
-    """Strings whose n-grams of full length are those of the whole text, each in one place.
 
-    Per word, one piece has the n-grams that begin before the word's leading space and
-    another has the rest. Both kinds repeat within a corpus, so they can be cached.
-    """
-    out, before = [], " " * (ORDER - 2)
-    for word in words:
-        out.append(f"{before} {word[: ORDER - 2]}" if len(word) >= ORDER - 2 else f"{before} {word} ")
-        if len(word) >= ORDER - 2:
-            out.append(f" {word} ")
-            before = word[2 - ORDER :]
-        else:
-            before = f"{before} {word}"[2 - ORDER :]
-    return out
+def character_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all texts, each behind ORDER - 1 spaces, and the number of predicted ones per text."""
+    joined = [" ".join((text or "").split()) for text in texts]
+    sizes = np.array([len(text) + 1 if text else 0 for text in joined], np.int64)
+    whole = "".join(" " * (ORDER - 1) + text + " " for text in joined if text)
+    points = np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    return np.where(points < ALPHABET, points, points % (ALPHABET - 1) + 1), sizes
 
 
-def grams(piece: str) -> list[str]:
-    """The piece's n-grams of full length."""
-    return [piece[i : i + ORDER] for i in range(len(piece) - ORDER + 1)]
+def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram of full length that ends at each predicted character, text by text, and their number per text."""
+    codes, sizes = character_codes(texts)
+    grams = np.zeros(max(len(codes) - ORDER + 1, 0), np.int64)
+    for i in range(ORDER if len(grams) else 0):
+        grams = grams << CODE_BITS | codes[i : i + len(grams)]
+    # Between two texts lie ORDER - 1 n-grams that belong to neither.
+    filled = sizes[sizes > 0]
+    inside = np.repeat(np.tile([True, False], len(filled)), np.stack([filled, np.full(len(filled), ORDER - 1)], axis=1).ravel())
+    return grams[inside[: len(grams)]], sizes
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
     """(lang, gram, n) over all of `texts` (lang, text), added up in each task before the shuffle."""
-    schema = pa.schema([("lang", pa.string()), ("gram", pa.string()), ("n", pa.int64())])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-
-        def flush() -> pa.RecordBatch:
-            rows = [(lang, gram, n) for (lang, gram), n in held.items()]
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for lang, parts in held.items():
+                grams, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+                counts = np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+                for at in range(0, len(grams), 1 << 18):
+                    part = slice(at, at + (1 << 18))
+                    yield pa.RecordBatch.from_pydict({
+                        "lang": pa.array([lang] * len(grams[part]), pa.string()), "gram": grams[part], "n": counts[part]})
             held.clear()
-            return pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows))) if rows else {c: [] for c in schema.names}, schema=schema)
 
         for batch in slices(batches):
-            found: dict[str, Counter] = {}
+            by_lang: dict[str, list[str]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                found.setdefault(lang, Counter()).update(pieces((text or "").split()))
-            for lang, counts in found.items():
-                for piece, n in counts.items():
-                    for gram in grams(piece):
-                        held[lang, gram] += n
-            if len(held) > GRAMS_HELD:
-                yield flush()
-        yield flush()
-
-    found = texts.select("lang", "text").mapInArrow(count, "lang string, gram string, n long")
+                by_lang.setdefault(lang, []).append(text)
+            for lang, group in by_lang.items():
+                held.setdefault(lang, []).append(np.unique(text_grams(group)[0], return_counts=True))
+            if sum(len(g) for parts in held.values() for g, _ in parts) > KEYS_HELD:
+                yield from flush()
+        yield from flush()
+
+    found = texts.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
     return found.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -87,8 +89,13 @@ def discounts(level: DataFrame) -> dict[str, tuple[float, float, float]]:
     return out
 
 
+def without_first(gram: str, size: int) -> Column:
+    """An n-gram of `size` characters without its first one."""
+    return F.col(gram).bitwiseAND((1 << CODE_BITS * (size - 1)) - 1)
+
+
 def train_model(texts: DataFrame) -> DataFrame:
-    """(lang, gram, logp, backoff) from trusted `texts` (lang, text).
+    """(lang, size, gram, logp, backoff) from trusted `texts` (lang, text).
 
     logp is the log probability of the n-gram's last character after the others; backoff is
     the log weight left to shorter contexts after the whole n-gram.
@@ -103,10 +110,10 @@ def train_model(texts: DataFrame) -> DataFrame:
     levels = {ORDER: stored(count_grams(texts))}
     for size in range(ORDER - 1, 0, -1):
         # Below the top, an n-gram counts the different characters seen before it.
-        levels[size] = stored(levels[size + 1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n")))
-    lower, contexts = None, []
+        levels[size] = stored(levels[size + 1].groupBy("lang", without_first("gram", size + 1).alias("gram")).agg(F.count("*").alias("n")))
+    lower, parts = None, []
     for size in range(1, ORDER + 1):
-        level = levels[size].withColumn("context", F.expr(f"left(gram, {size - 1})"))
+        level = levels[size].withColumn("context", F.shiftright("gram", CODE_BITS))
         taken = F.lit(None).cast("double")
         for lang, off in discounts(levels[size]).items():
             by_count: Column = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
@@ -118,13 +125,13 @@ def train_model(texts: DataFrame) -> DataFrame:
             shorter = F.lit(1 / ALPHABET)
         else:
             below = lower.select("lang", F.col("gram").alias("suffix"), F.col("p").alias("shorter"))
-            level = level.withColumn("suffix", F.expr("substring(gram, 2)")).join(below, ["lang", "suffix"])
+            level = level.withColumn("suffix", without_first("gram", size)).join(below, ["lang", "suffix"])
             shorter = F.col("shorter")
         lower = stored(level.select("lang", "gram", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("left") * shorter).alias("p")))
-        contexts.append(totals.select("lang", F.col("context").alias("gram"), F.log("left").alias("backoff")))
-        probabilities = lower.select("lang", "gram", F.log("p").alias("logp"))
-        model = probabilities if size == 1 else model.unionByName(probabilities)
-    weights = contexts[0]
-    for frame in contexts[1:]:
-        weights = weights.unionByName(frame)
-    return stored(model.join(weights, ["lang", "gram"], "full"))
+        none = F.lit(None).cast("double")
+        parts.append(lower.select("lang", F.lit(size).alias("size"), "gram", F.log("p").alias("logp"), none.alias("backoff")))
+        parts.append(totals.select("lang", F.lit(size - 1).alias("size"), F.col("context").alias("gram"), none.alias("logp"), F.log("left").alias("backoff")))
+    model = parts[0]
+    for part in parts[1:]:
+        model = model.unionByName(part)
+    return stored(model)

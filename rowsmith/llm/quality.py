@@ -11,76 +11,82 @@ more, since few characters say little.
 from __future__ import annotations
 
 import math
-import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.arrow_maps import map_slices
-from rowsmith.llm.ngram_model import ALPHABET, grams, pieces, train_model
-from rowsmith.llm.pieces import PieceCache
+from rowsmith.llm.ngram_model import ALPHABET, CODE_BITS, ORDER, text_grams, train_model
 from rowsmith.llm.selection import sized
 from rowsmith.workspace import new_run_dir
 
-SHARD_GRAMS = 2_000_000
+SHARD_GRAMS = 4_000_000
 # Fewest errors on labelled documents that were held out from training.
 FENCE = 5.0
 SHRINK_CHARS = 100
-CACHED_PIECES = 500_000
 
-Model = dict[str, tuple[dict[str, float], dict[str, float]]]
-
-
-def shard_of(character: str, shards: int) -> int:
-    return zlib.crc32(character.encode("utf-8", "replace")) % shards
-
-
-class WordSurprise:
-    """Negative log probability of words in their context under one language's shard of the model."""
-
-    def __init__(self, logp: dict[str, float], backoff: dict[str, float], shard: int, shards: int):
-        self.logp, self.backoff, self.shard, self.shards = logp, backoff, shard, shards
-        self.rare = math.log(ALPHABET) - backoff.get("", 0.0)
-        self.cache = PieceCache(self.of_piece, limit=CACHED_PIECES)
-
-    def of_gram(self, gram: str) -> float:
-        """Negative log probability of the n-gram's last character after the others."""
-        total = 0.0
-        while gram and gram not in self.logp:
-            if len(gram) > 1:
-                total -= self.backoff.get(gram[:-1], 0.0)
-            gram = gram[1:]
-        return total - self.logp[gram] if gram else total + self.rare
-
-    def of_piece(self, piece: str) -> float:
-        found = grams(piece)
-        if self.shards > 1:
-            found = [gram for gram in found if shard_of(gram[-2], self.shards) == self.shard]
-        return sum(map(self.of_gram, found))
-
-
-_scorers: dict = {}
-
-
-def load_shard(model: DataFrame, languages: list[str], shard: int, shards: int) -> Model:
-    """Per language, the log probabilities and backoff weights that one shard needs."""
-    def here(place: int) -> Column:
-        return F.crc32(F.substring("gram", place, 1).cast("binary")) % shards == shard
-
-    size = F.char_length("gram")
-    needed = model.select(
-        "lang", "gram", F.when((size == 1) | here(-2), F.col("logp")).alias("logp"),
-        F.when((size == 0) | here(-1), F.col("backoff")).alias("backoff"),
-    ).where("logp is not null or backoff is not null")
-    out: Model = {lang: ({}, {}) for lang in languages}
-    for batch in needed.toArrow().to_batches(max_chunksize=100_000):
-        for lang, gram, logp, backoff in zip(*(column.to_pylist() for column in batch.columns)):
-            if logp is not None:
-                out[lang][0][gram] = logp
-            if backoff is not None:
-                out[lang][1][gram] = backoff
+# Sorted n-grams with a value each.
+Table = tuple[np.ndarray, np.ndarray]
+
+
+def look_up(table: Table, grams: np.ndarray) -> np.ndarray:
+    """The value of each n-gram, NaN for those that the table lacks."""
+    keys, values = table
+    if not len(keys):
+        return np.full(len(grams), np.nan, np.float32)
+    at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+    return np.where(keys[at] == grams, values[at], np.float32(np.nan))
+
+
+class LanguageModel:
+    """One language's shard of the model: per size, log probabilities and the weights left to shorter contexts."""
+
+    def __init__(self, logp: dict[int, Table], backoff: dict[int, Table]):
+        self.logp, self.backoff = logp, backoff
+
+    def surprise(self, grams: np.ndarray) -> np.ndarray:
+        """Negative log probability of the last character of each n-gram of full length."""
+        total = -look_up(self.logp[ORDER], grams)
+        open_at = np.flatnonzero(np.isnan(total))
+        total[open_at] = 0
+        for size in range(ORDER - 1, -1, -1):
+            if not len(open_at):
+                break
+            # The context has one character less than the n-gram that was not found.
+            context = grams[open_at] >> CODE_BITS & ((1 << CODE_BITS * size) - 1)
+            total[open_at] -= np.nan_to_num(look_up(self.backoff[size], context), nan=0.0)
+            if size:
+                found = look_up(self.logp[size], grams[open_at] & ((1 << CODE_BITS * size) - 1))
+            else:
+                found = np.full(len(open_at), -math.log(ALPHABET))
+            seen = ~np.isnan(found)
+            total[open_at[seen]] -= found[seen]
+            open_at = open_at[~seen]
+        return total
+
+
+def load_shard(model: DataFrame, languages: list[str], shard: int, shards: int) -> dict[str, LanguageModel]:
+    """The n-grams that one shard needs: those whose last but one character belongs to it."""
+    def here(shift: int) -> Column:
+        return F.shiftright("gram", shift).bitwiseAND(ALPHABET - 1) % shards == shard
+
+    out = {}
+    for lang in languages:
+        tables = []
+        for value, always, shift in (("logp", 1, CODE_BITS), ("backoff", 0, 0)):
+            rows = model.where((F.col("lang") == lang) & F.col(value).isNotNull() & ((F.col("size") <= always) | here(shift)))
+            found = rows.select("size", "gram", F.col(value).cast("float").alias("value")).toArrow()
+            sizes, grams, values = (found[c].to_numpy() for c in ("size", "gram", "value"))
+            by_size = {}
+            for size in range(ORDER + 1):
+                mine = np.flatnonzero(sizes == size)
+                mine = mine[np.argsort(grams[mine])]
+                by_size[size] = (grams[mine], values[mine])
+            tables.append(by_size)
+        out[lang] = LanguageModel(*tables)
     return out
 
 
@@ -90,23 +96,27 @@ def score_shard(docs: DataFrame, languages: list[str], sent: Broadcast, shard: i
     A text of a known language has only that language's sum, or none if the model lacks it.
     """
     def score(batch: pa.RecordBatch) -> dict:
-        if _scorers.get("model") is not sent.value:
-            _scorers.update(model=sent.value, words={
-                lang: WordSurprise(*part, shard, shards) for lang, part in sent.value.items()})
-        scorers, sums, chars = _scorers["words"], [], []
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            words = (text or "").split()
-            parts = pieces(words)
-            sums.append([
-                sum(map(scorers[name].cache.__getitem__, parts)) if lang is None or lang == name else None
-                for name in languages])
-            chars.append(sum(map(len, words)) + len(words))
-        return {"key": batch["key"], "lang": batch["lang"], "digest": batch["digest"], "sums": sums, "chars": chars}
+        known = np.array(batch["lang"].to_pylist(), object)
+        grams, sizes = text_grams(batch["text"].to_pylist())
+        sums: list[list[float | None]] = [[None] * len(languages) for _ in known]
+        owner = np.repeat(np.arange(len(known)), sizes)
+        if shards > 1:
+            mine = (grams >> CODE_BITS & (ALPHABET - 1)) % shards == shard
+            grams, owner = grams[mine], owner[mine]
+        for place, name in enumerate(languages):
+            rows = np.array([lang is None or lang == name for lang in known], bool)
+            if not rows.any():
+                continue
+            asked = rows[owner] if not rows.all() else slice(None)
+            found = np.bincount(owner[asked], sent.value[name].surprise(grams[asked]), minlength=len(known))
+            for row in np.flatnonzero(rows):
+                sums[row][place] = float(found[row])
+        return {"key": batch["key"], "lang": batch["lang"], "digest": batch["digest"], "sums": sums, "chars": sizes}
 
     digest = F.md5(F.coalesce("text", F.lit("")).cast("binary")) if shards > 1 else F.lit("")
     key_type = docs.schema["key"].dataType.simpleString()
     return map_slices(docs.select("key", "lang", "text", digest.alias("digest")), score,
-                      f"key {key_type}, lang string, digest string, sums array<double>, chars long", rows=256)
+                      f"key {key_type}, lang string, digest string, sums array<double>, chars long", rows=64)
 
 
 def surprise(docs: DataFrame, model: DataFrame, shard_grams: int = SHARD_GRAMS) -> DataFrame:

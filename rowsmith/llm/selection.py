@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.workspace import new_run_dir
+
 BROADCAST_KEYS = 2_000_000
 IDENTITY = "row_identity"
 
@@ -31,7 +33,10 @@ def keep_accepted(docs: DataFrame, verdicts: DataFrame, accept: Column, key: str
     Rows sharing a key stay or go together; rows without a key stay.
     """
     rejected = verdicts.groupBy(key).agg(F.max(F.coalesce(accept, F.lit(False))).alias("kept")).where("not kept")
-    return docs.join(sized(rejected.select(key)), key, "left_anti").select(docs.columns)
+    # Stored, since the table is both counted and joined, and verdicts can be costly.
+    path = new_run_dir(docs.sparkSession, "rejected")
+    rejected.select(key).write.parquet(path)
+    return docs.join(sized(docs.sparkSession.read.parquet(path)), key, "left_anti").select(docs.columns)
 
 
 def keep_group_heads(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:

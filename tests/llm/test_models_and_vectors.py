@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from rowsmith.llm import byte_gru, chat, language, neighbour_graph, ngram_model, quality, selection
 from rowsmith.llm.neighbour_graph import nearest_neighbours
@@ -133,20 +135,51 @@ def test_language_and_quality_of_invented_languages(spark):
     assert all(r.keep for r in untrained if r.doc_id in range(200))
 
 
-def test_model_is_a_distribution_and_shards_add_up(spark):
-    texts = spark.createDataFrame([("aa", invented_words("abc", 300, 1))], "lang string, text string")
-    model = ngram_model.train_model(texts)
-    table = {r.gram: r for r in model.collect()}
-    scorer = quality.WordSurprise({g: r.logp for g, r in table.items() if r.logp is not None},
-                                  {g: r.backoff for g, r in table.items() if r.backoff is not None}, 0, 1)
-    unseen = quality.ALPHABET - 4
-    for context in (" ", " a", "ab", " zz"):
-        total = sum(math.exp(-scorer.of_gram(context + c)) for c in "abc ")
-        assert math.isclose(total + unseen * math.exp(-scorer.of_gram(context + "#")), 1, rel_tol=1e-6)
-    docs = spark.createDataFrame([(1, "aa", "abc cab zab"), (1, "aa", "abc cab zab"), (2, None, "b")], "key long, lang string, text string")
-    whole = sorted((r.key, r.lang, round(r.surprise, 6)) for r in quality.surprise(docs, model).collect())
-    parts = sorted((r.key, r.lang, round(r.surprise, 6)) for r in quality.surprise(docs, model, shard_grams=len(table) // 3).collect())
-    assert whole == parts and len(whole) == 3
+def plain_kneser_ney(texts: list[str], size: int):
+    """Probability of a character after a context, by interpolated modified Kneser-Ney over strings."""
+    levels = {size: Counter(text[i : i + size] for text in texts for i in range(len(text) - size + 1))}
+    for n in range(size - 1, 0, -1):
+        levels[n] = Counter(gram[1:] for gram in levels[n + 1])
+    discount = {}
+    for n, counts in levels.items():
+        having = Counter(counts.values())
+        share = having[1] / (having[1] + 2 * having[2]) if having[1] and having[2] else 0.5
+        discount[n] = [0] + [min(max(i - (i + 1) * share * having[i + 1] / having[i], 0.05), i - 0.05) if having[i] else 0.5 * i
+                             for i in (1, 2, 3)]
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / ngram_model.ALPHABET
+        counts, off = levels[len(gram)], discount[len(gram)]
+        after = {g: n for g, n in counts.items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        taken = {g: off[min(n, 3)] for g, n in after.items()}
+        total = sum(after.values())
+        return (after.get(gram, 0) - taken.get(gram, 0)) / total + sum(taken.values()) / total * chance(gram[1:])
+
+    return chance
+
+
+def test_surprise_equals_plain_kneser_ney_and_shards_add_up(spark):
+    trained = [invented_words("abcé", 40, seed) for seed in range(5)] + ["日本 日本 a", "", None]
+    model = ngram_model.train_model(spark.createDataFrame([("aa", t) for t in trained], "lang string, text string"))
+    lead = " " * (ngram_model.ORDER - 1)
+    chance = plain_kneser_ney([lead + t + " " for t in trained[:5]] + [lead + "".join(
+        chr(ord(c) % 4095 + 1) if ord(c) > 4095 else c for c in trained[5]) + " "], ngram_model.ORDER)
+    texts = ["abc cab  zab", "é", "", None, " \n", "a" * 50, trained[0], "#$ %"]
+    want = []
+    for text in texts:
+        whole = lead + " ".join((text or "").split()) + " "
+        want.append(-sum(math.log(chance(whole[i : i + 5])) for i in range(len(whole) - 4)) if (text or "").split() else 0)
+    docs = spark.createDataFrame([(i, "aa", t) for i, t in enumerate(texts)] + [(0, "aa", texts[0]), (20, None, texts[0])],
+                                 "key long, lang string, text string")
+    for grams in (10**6, model.count() // 3):
+        rows = quality.surprise(docs, model, shard_grams=grams).collect()
+        assert len(rows) == len(texts) + 2
+        found = {r.key: r for r in rows}
+        assert [found[i].surprise for i in range(len(texts))] == [pytest.approx(w, rel=1e-5, abs=1e-6) for w in want]
+        assert math.isclose(found[20].surprise, want[0], rel_tol=1e-5) and found[20].lang == "aa"
 
 
 def test_rare_languages_are_learned_from_large_tables(spark, monkeypatch):
@@ -166,11 +199,12 @@ def test_texts_of_a_language_without_trusted_ones_are_kept(spark):
     assert found[200].perplexity is None and found[200].model_lang is None
 
 
-def test_pieces_hold_each_ngram_of_the_text_once():
-    words = "a bc def ghij k l mnopqr s".split()
-    text = " " * (ngram_model.ORDER - 1) + " ".join(words) + " "
-    found = [gram for piece in ngram_model.pieces(words) for gram in ngram_model.grams(piece)]
-    assert found == [text[i : i + ngram_model.ORDER] for i in range(len(text) - ngram_model.ORDER + 1)]
+def test_ngrams_stay_within_their_text():
+    grams, sizes = ngram_model.text_grams(["ab c", None, "", "d"])
+    assert sizes.tolist() == [5, 0, 0, 2]
+    assert ["".join(chr(g >> shift & 4095) for shift in (48, 36, 24, 12, 0)) for g in grams.tolist()] == [
+        "    a", "   ab", "  ab ", " ab c", "ab c ", "    d", "   d "]
+    assert ngram_model.text_grams([None])[0].tolist() == []
 
 
 def test_one_usual_word_repeated_is_no_good_text(spark):
