@@ -151,10 +151,12 @@ def test_long_runs_link_like_short_ones():
 
 def test_words_encoded_together_equal_whole_texts():
     # Made-up texts of awkward characters: separators, special tokens, odd white space.
-    parts = ["a", "b", "'s", " ", "  ", "\n", "\t", "~", "|", "é", "　", "\x1c", "\x85", "<|endoftext|>", "9", ".", "日本"]
+    parts = ["a", "b", "'s", " ", "  ", "\n", "\t", "~", "|", "é", "　", "\x1c", "\x85", "<|endoftext|>", "9", ".", "日本",
+             "Ab", "ÉÀß", "İ", "ŉ", "ǅ", "ĳ", "ſ", "e\u0301", "ª"]
     pick = random.Random(5)
     texts = [None, "", *("".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(3000))]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = TextEncoder(read_vocabulary(vocabulary(name)))
         whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        assert encoder.plain.fullmatch("word")
         assert encoder.encode_all(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
