@@ -46,6 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
         links = _star(_star(links, large=True), large=False)
+    else:
+        raise RuntimeError("components are not complete after 100 rounds")
     roots = links.select(F.col("a").alias("root")).distinct()
     return links.select(F.col("b").alias("node"), F.col("a").alias("root")).unionByName(
         roots.select(F.col("root").alias("node"), "root"))

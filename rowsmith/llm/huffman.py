@@ -1,7 +1,8 @@
 """Canonical, length-limited Huffman codes for token ids, coded and decoded with numpy.
 
-Codes are at most MAX_BITS long, so one table indexed by the next MAX_BITS bits decodes a
-symbol in one step. A coded run is cut into segments of SEGMENT_IDS ids whose bit lengths
+Codes have a limited length, so one table indexed by the next bits decodes a symbol in one
+step. The limit is USUAL_BITS, and one bit more than numbering the symbols takes where there
+are too many for that. A coded run is cut into segments of SEGMENT_IDS ids whose bit lengths
 are kept; they serve as checkpoints, and all segments are decoded side by side.
 """
 
@@ -9,14 +10,20 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_BITS = 16
+USUAL_BITS = 16
+# What four bytes hold from any bit of the first on, and numpy can index at once.
+MOST_BITS = 24
 SEGMENT_IDS = 256
 
 
-def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
-    """Bits per symbol (0: not seen) of the best prefix code of at most max_bits (package-merge)."""
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Bits per symbol (0: not seen) of the best prefix code of limited length (package-merge).
+
+    There can be up to 2^24 different symbols.
+    """
     lengths = np.zeros(len(counts), np.uint8)
     seen = np.flatnonzero(counts)
+    max_bits = max(USUAL_BITS, min(int(len(seen)).bit_length() + 1, MOST_BITS))
     if len(seen) < 2:
         lengths[seen] = 1
         return lengths
@@ -46,8 +53,8 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     order = order[lengths[order] > 0]
     widths = lengths[order].astype(np.int64)
     # As fractions of the code space, codes are the running sum of 2^-length.
-    steps = np.left_shift(1, MAX_BITS - widths)
-    codes[order] = np.right_shift(np.cumsum(steps) - steps, MAX_BITS - widths)
+    steps = np.left_shift(1, MOST_BITS - widths)
+    codes[order] = np.right_shift(np.cumsum(steps) - steps, MOST_BITS - widths)
     return codes
 
 
@@ -57,11 +64,12 @@ class HuffmanCoder:
         self.codes = canonical_codes(lengths)
         order = np.lexsort((np.arange(len(lengths)), lengths))
         order = order[lengths[order] > 0]
-        repeats = np.left_shift(1, MAX_BITS - self.lengths[order])
+        self.bits = int(self.lengths.max(initial=1))
+        repeats = np.left_shift(1, self.bits - self.lengths[order])
         # With one symbol half of the table stays unused; the padding keeps it indexable.
         table = np.repeat(order, repeats)
-        self.symbols = np.pad(table, (0, (1 << MAX_BITS) - len(table))).astype(np.uint32)
-        self.widths = np.pad(np.repeat(self.lengths[order], repeats), (0, (1 << MAX_BITS) - len(table)))
+        self.symbols = np.pad(table, (0, (1 << self.bits) - len(table))).astype(np.uint32)
+        self.widths = np.pad(np.repeat(self.lengths[order], repeats), (0, (1 << self.bits) - len(table)))
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The coded bytes, and the bit length of each segment of SEGMENT_IDS ids."""
@@ -84,8 +92,8 @@ class HuffmanCoder:
 
     def decode(self, payload: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Ids of the segments that start at these bits and hold these many ids, joined."""
-        data = np.frombuffer(payload + b"\0\0\0", np.uint8).astype(np.uint32)
-        window = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+        data = np.frombuffer(payload + b"\0\0\0\0", np.uint8).astype(np.uint32)
+        window = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
         out = np.empty(int(sizes.sum()), np.uint32)
         order = np.argsort(-sizes, kind="stable")
         position, left = starts[order].astype(np.int64), sizes[order]
@@ -93,7 +101,7 @@ class HuffmanCoder:
         active_at = np.searchsorted(-left, -np.arange(int(left[0]) if len(left) else 0), side="left")
         for step, active in enumerate(active_at):
             here = position[:active]
-            peek = (window[here >> 3] >> (8 - (here & 7)).astype(np.uint32)) & 0xFFFF
+            peek = (window[here >> 3] >> (32 - self.bits - (here & 7)).astype(np.uint32)) & ((1 << self.bits) - 1)
             out[target[:active] + step] = self.symbols[peek]
             here += self.widths[peek]
         return out

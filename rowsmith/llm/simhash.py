@@ -104,7 +104,8 @@ def agreement(part: list[int], share: np.ndarray) -> np.ndarray:
 
 def choose_masks(rows: int, joint: np.ndarray, distance: int) -> list[int]:
     """Bit masks of the signatures with the least predicted cost for this many fingerprints."""
-    share = joint / max(rows, 1)
+    rows = max(rows, 1)  # without any, all plans would cost the same
+    share = joint / rows
     spread = np.sqrt(np.maximum(np.diag(share) * (1 - np.diag(share)), 1e-12))
     correlation = np.abs(share - np.outer(np.diag(share), np.diag(share))) / np.outer(spread, spread)
     best: tuple[float, list] = (float("inf"), [])

@@ -35,3 +35,10 @@ def test_rows_are_judged_by_their_own_text(spark, tmp_path):
         left = stage(spark, docs, str(tmp_path))
         assert left.columns == docs.columns
         assert sorted(r.text for r in left.collect()) == sorted(text for _, text, *_ in good + fine)
+
+
+def test_empty_tables_pass_every_stage(spark, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).count() == 0

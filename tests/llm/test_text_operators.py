@@ -76,11 +76,13 @@ def test_token_files_round_trip(spark, odd_docs, tmp_path):
     assert sorted(repr((r.key, r.ids)) for r in rows) == sorted(expected)
 
 
-@pytest.mark.parametrize(("symbols", "size"), [(50_000, 100_000), (1, 10), (2, 5), (300, 1)])
+@pytest.mark.parametrize(("symbols", "size"), [(50_000, 100_000), (1, 10), (2, 5), (300, 1), (200_000, 400_000)])
 def test_huffman_round_trip(symbols, size):
     ids = np.minimum(np.random.default_rng(0).pareto(0.7, size).astype(np.int64), symbols - 1)
+    ids = np.append(ids, np.arange(symbols)) if symbols > 1 << 16 else ids
+    size = len(ids)
     lengths = code_lengths(np.bincount(ids, minlength=symbols))
-    assert lengths.max() <= 16
+    assert lengths.max() <= (16 if symbols <= 1 << 16 else 19)
     coder = HuffmanCoder(lengths)
     payload, bits = coder.encode(ids)
     sizes = np.full(len(bits), SEGMENT_IDS)
@@ -160,3 +162,12 @@ def test_words_encoded_together_equal_whole_texts():
         whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
         assert encoder.plain.fullmatch("word")
         assert encoder.encode_all(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+
+
+def test_empty_tables_give_empty_results(spark, odd_docs, tmp_path):
+    none = odd_docs.limit(0)
+    assert simhash.near_duplicate_groups(none).count() == 0
+    assert byte_bpe.encode_documents(none, byte_bpe.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))).count() == 0
+    assert packing.pack_documents(none, vocabulary("word_bpe_49k.json")).count() == 0
+    token_files.write_token_files(none, vocabulary("byte_bpe_50k.json"), f"{tmp_path}/none")
+    assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
