@@ -1,30 +1,31 @@
 """Keep an award table merged with a change feed that arrives as a stream.
 
-Merge-on-read: the stored table is the base snapshot plus an append-only log of
-events. Each micro-batch writes only its own latest event per id, into a folder
-named after the batch id; nothing older is rewritten, so a micro-batch costs what
-the batch costs, not what the feed so far or the 100 TB table costs. Readers take
-the event with the highest ``seq`` per id over the whole log (a partial aggregate),
-so arrival order and micro-batch split do not matter, and the merged rows are
-:func:`rowsmith.operators.changes.merge_changes` over base and log.
-
-Exactly once in effect: a batch replayed after a restart overwrites its own folder
-with the same events, and taking the latest event per id is idempotent.
-
-:func:`compact` folds the log into a table stored by award year from time to time; readers of
-that table need no log.
+:func:`start_table_stream` folds every micro-batch into a table stored by award year, of
+which only the touched years are rewritten; readers see whole rows and need no log. It suits
+deliveries that come by the day or week.
+
+For micro-batches by the minute, :func:`start_merge_stream` writes only each batch's latest
+event per id to a log, into a folder named after the batch id, and :func:`compact` folds the
+log into the table from time to time. In between, :func:`merged_table` merges on reading.
+
+Both are exactly once in effect: the event with the highest ``seq`` per id wins, whatever the
+order of arrival and the split into batches, and a batch replayed after a restart changes
+nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.operators.changes import latest_events, merge_changes
+from rowsmith.sources.replace import drop_own
 from rowsmith.sources.tables import read_parquet
 from rowsmith.specs import BADGE_AWARDS, BADGE_DELTAS, BADGE_PAYLOAD
-from rowsmith.streaming.versions import ANY_FILE_AGE, latest_version, versions, write_version
+from rowsmith.streaming.versions import ANY_FILE_AGE, latest_version, version_path, versions, write_version
 from rowsmith.streaming.year_table import fold_changes, read_year_table
 
 STATE_SCHEMA = "_Id bigint, seq bigint, change string, _UserId bigint, _Name string, " \
@@ -59,6 +60,14 @@ def start_merge_stream(
     The feed is read with its declared schema; files are taken oldest first,
     ``max_files_per_trigger`` per micro-batch.
     """
+    return start_feed_stream(
+        spark, feed_dir, lambda df, bid: fold_batch(spark, df, state_dir, bid), checkpoint_dir, max_files_per_trigger, available_now)
+
+
+def start_feed_stream(
+    spark: SparkSession, feed_dir: str, apply: Callable[[DataFrame, int], None], checkpoint_dir: str,
+    max_files_per_trigger: int, available_now: bool,
+) -> StreamingQuery:
     feed = (
         spark.readStream.schema(BADGE_DELTAS)
         .option("recursiveFileLookup", "true")
@@ -66,14 +75,34 @@ def start_merge_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(feed_dir)
     )
-    writer = (
-        feed.writeStream.foreachBatch(lambda df, bid: fold_batch(spark, df, state_dir, bid))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_table_stream(
+    spark: SparkSession,
+    feed_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Fold the feed files landing in ``feed_dir`` into the table that ``create_year_table`` stored.
+
+    The table is up to date after each micro-batch; read it with ``read_year_table``. What one
+    fold notes about applied events replaces what the one before noted in the same run.
+    """
+    noted: list[int] = []
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        noted.append(fold_changes(spark, table_dir, batch))
+        if len(noted) > 1:
+            drop_own(spark, version_path(f"{table_dir}/applied", noted.pop(0)))
+
+    return start_feed_stream(spark, feed_dir, fold, checkpoint_dir, max_files_per_trigger, available_now)
+
+
 def merged_table(spark: SparkSession, base_path: str, state_dir: str) -> DataFrame:
     """The award table as of the newest state: base rows with the feed applied."""
     base = read_parquet(spark, base_path, BADGE_AWARDS)

@@ -5,8 +5,8 @@ make up the table. Readers so see the table as it was before or after a fold, fi
 years stay as they are, and a fold that was cut off is simply done again. A year that has lost
 its last row is no longer listed.
 
-The latest event applied per id is kept beside the table, so an event that is sent again, or
-arrives after a later one was folded, changes nothing.
+The number of the latest event applied is kept per id beside the table, so an event that is
+sent again, or arrives after a later one was folded, changes nothing.
 """
 
 from __future__ import annotations
@@ -21,12 +21,14 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from rowsmith.functions.temporal import utc_year
 from rowsmith.operators.changes import latest_events, merge_changes, partition_impact
 from rowsmith.sources.parquet_store import write_parquet
+from rowsmith.sources.replace import drop_own
 from rowsmith.specs import BADGE_AWARDS, BADGE_COLUMNS, BADGE_DELTAS
 from rowsmith.streaming.versions import latest_version, version_path, write_version
 
 YEAR = "badge_year"
 EVENT_COLUMNS = ["seq", "change", *BADGE_COLUMNS]
 EVENTS = StructType([BADGE_DELTAS[c] for c in EVENT_COLUMNS])
+APPLIED = StructType([BADGE_DELTAS[c] for c in ("_Id", "seq")])
 
 
 def _any(conditions: list[Column]) -> Column:
@@ -55,7 +57,7 @@ def _write_fold(awards: DataFrame, kept: DataFrame | None, root: str, fold: int)
 
 def create_year_table(awards: DataFrame, root: str) -> None:
     """Store the awards as a new table under ``root``."""
-    write_version(awards.sparkSession.createDataFrame([], EVENTS), f"{root}/applied", 0)
+    write_version(awards.sparkSession.createDataFrame([], APPLIED), f"{root}/applied", 0)
     _write_fold(awards.select(*BADGE_COLUMNS), None, root, 0)
 
 
@@ -66,24 +68,26 @@ def read_year_table(spark: SparkSession, root: str) -> DataFrame:
     return _written_years(spark, root).where(_any(listed)).drop("fold")
 
 
-def fold_changes(spark: SparkSession, root: str, changes: DataFrame) -> None:
-    """Apply a change feed, or any part of it, to the table under ``root``.
+def fold_changes(spark: SparkSession, root: str, changes: DataFrame) -> int:
+    """Apply a change feed, or any part of it, to the table under ``root``; the fold's number.
 
     Only the years that lose or gain a row are rewritten. To find them, the ids and dates of
     the table are read; whole rows are read from the touched years alone.
     """
     last = latest_version(spark, f"{root}/listed")
-    applied = (
-        spark.read.schema(StructType([*EVENTS, StructField("batch", IntegerType())])).parquet(f"{root}/applied")
-        .where(F.col("batch") <= last)
-        .groupBy("_Id").agg(F.max("seq").alias("applied_seq"))
-    )
-    new = latest_events(changes).join(applied, "_Id", "left").where("applied_seq IS NULL OR seq > applied_seq")
-    write_version(new.select(*EVENT_COLUMNS), f"{root}/applied", last + 1)
-    new = spark.read.schema(EVENTS).parquet(version_path(f"{root}/applied", last + 1))
+    applied = spark.read.schema(APPLIED).parquet(version_path(f"{root}/applied", last))
+    newer = latest_events(changes).join(applied.withColumnRenamed("seq", "applied_seq"), "_Id", "left").where(
+        "applied_seq IS NULL OR seq > applied_seq")
+    write_version(newer.select(*EVENT_COLUMNS), f"{root}/events", last + 1)
+    events_path = version_path(f"{root}/events", last + 1)
+    new = spark.read.schema(EVENTS).parquet(events_path)
+    latest = applied.unionByName(new.select("_Id", "seq")).groupBy("_Id").agg(F.max("seq").alias("seq"))
+    write_version(latest, f"{root}/applied", last + 1)
 
     stored = read_year_table(spark, root)
     years = partition_impact(stored.select(*BADGE_COLUMNS), new).select(YEAR).collect()
     touched = _any([F.col(YEAR).eqNullSafe(r[YEAR]) for r in years])
     merged = merge_changes(stored.where(touched).select(*BADGE_COLUMNS), new)
     _write_fold(merged, _listed_years(spark, root).where(~touched), root, last + 1)
+    drop_own(spark, events_path)
+    return last + 1

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rowsmith.operators.changes import merge_changes
+from rowsmith.operators.changes import latest_events, merge_changes
 from rowsmith.specs import BADGE_AWARDS, BADGE_DELTAS
 from rowsmith.streaming import change_merge, daily_counts, xml_ingest, year_table
 from tests.compare import normalized
@@ -231,3 +231,18 @@ def test_a_fold_cut_off_before_its_end_is_done_again(spark, scratch, monkeypatch
     year_table.fold_changes(spark, table, feed)
     want = merge_changes(spark.createDataFrame(SNAPSHOT, BADGE_AWARDS), feed)
     assert _without_year(year_table.read_year_table(spark, table)) == _without_year(want)
+
+
+def test_stream_keeps_the_stored_table_merged_across_restart(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
+    year_table.create_year_table(spark.createDataFrame(SNAPSHOT, BADGE_AWARDS), table)
+    for start, stop in ((0, 2), (2, len(DELIVERIES))):
+        _land(spark, landing, DELIVERIES[start:stop], start=start)
+        change_merge.start_table_stream(spark, landing, table, ckpt).awaitTermination()
+        feed = spark.createDataFrame([_feed_row(r) for d in DELIVERIES[:stop] for r in d], BADGE_DELTAS)
+        want = merge_changes(spark.createDataFrame(SNAPSHOT, BADGE_AWARDS), feed)
+        assert _without_year(year_table.read_year_table(spark, table)) == _without_year(want)
+    # What is left beside the table: no events, and one number per id for the last fold of each run.
+    assert os.listdir(f"{table}/events") == []
+    newest = sorted(os.listdir(f"{table}/applied"))[-1]
+    assert spark.read.parquet(f"{table}/applied/{newest}").count() == latest_events(feed).count()
