@@ -76,6 +76,7 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 def bit_planes(values: np.ndarray) -> np.ndarray:
     """The bits of non-negative numbers: (..., buckets) to (bits, ..., 64-bit words)."""
     bits = max(1, int(values.max(initial=0)).bit_length())
+    values = values.astype(np.min_scalar_type((1 << bits) - 1))
     planes = np.stack([np.packbits((values >> bit & 1).astype(bool), axis=-1) for bit in range(bits)])
     padding = [(0, 0)] * (planes.ndim - 1) + [(0, -planes.shape[-1] % 8)]
     return np.ascontiguousarray(np.pad(planes, padding)).view(np.uint64)
@@ -121,6 +122,10 @@ def resample(
     noise = F.floor(-1000 * F.log(-F.log(chance)))
     scored = weighed.select("key", "n_features", "weight", (F.col("weight") + noise).alias("score"),
                             (F.col("n_words") < min_words).alias("short"))
+    # Stored first, since cutting the order into ranges reads its input twice.
+    path = new_run_dir(spark, "weighed")
+    scored.write.parquet(path)
+    scored = spark.read.parquet(path)
     # A row's rank is its place in its range of the order, plus the rows of all ranges before.
     order = [F.col("short"), F.col("score").desc(), F.col("key").asc_nulls_last()]
     path = new_run_dir(spark, "ranked")
