@@ -3,8 +3,9 @@
 Pivots divide the data into cells; a summary of each cell holds its radius and the smallest
 distances to its pivot. From these every query gets a score that its k-th best row surely
 reaches, and an upper bound for each cell. Queries are grouped by their own pivots, and a
-group receives only the cells that one of its queries may need. Large groups and large sets
-of data are dealt over several tasks, whose partial results meet at the end.
+group receives only the cells that one of its queries may need. Large groups and large cells
+are dealt over several tasks, of which a query is sent to those of the cells that it needs;
+the partial results meet at the end.
 """
 
 from __future__ import annotations
@@ -63,9 +64,10 @@ def top_inner_products(data: DataFrame, queries: DataFrame, k: int, key: str = "
     near = np.full((len(pivots), k + 1), np.inf)
     for row in closest.select("cell", "n", "gap").collect():
         near[row.cell, row.n - 1] = row.gap
-    radius, rows = np.zeros(len(pivots)), 0
+    radius, parts_of_cell = np.zeros(len(pivots)), []
     for row in cells.groupBy("cell").agg(F.max("gap").alias("gap"), F.count("*").alias("n")).collect():
-        radius[row.cell], rows = row.gap, rows + row.n
+        radius[row.cell] = row.gap
+        parts_of_cell.append((row.cell, -(-row.n // BLOCK_ROWS)))
     summary = spark.sparkContext.broadcast((near, radius))
 
     def needed(batch: pa.RecordBatch) -> dict:
@@ -95,11 +97,11 @@ def top_inner_products(data: DataFrame, queries: DataFrame, k: int, key: str = "
     groups = spark.createDataFrame([(c, first[c], parts[c]) for c in first], "cell int, first int, parts int")
     asked = asked.join(F.broadcast(groups), "cell").withColumn(
         "group", (F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))).cast("int"))
-    wanted = asked.select("group", F.explode("cells").alias("cell")).distinct()
-    blocks = -(-rows // BLOCK_ROWS)
-    sent = cells.join(wanted, "cell").select(
-        (F.col("group") + 0).alias("group"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"), "id", "vec")
-    asking = asked.select("group", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id", "vec")
+    dealt = F.broadcast(spark.createDataFrame(parts_of_cell, "cell int, parts int"))
+    asking = asked.select("group", F.explode("cells").alias("cell"), "id", "vec").join(dealt, "cell")
+    sent = cells.join(asking.select("group", "cell", "parts").distinct(), "cell").select(
+        (F.col("group") + 0).alias("group"), (F.col("cell") + 0).alias("cell"), F.pmod(F.xxhash64("id", F.lit(1)), "parts").cast("int").alias("part"), "id", "vec")
+    asking = asking.select("group", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "vec")
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         ids = right["id"].to_numpy()
@@ -115,7 +117,7 @@ def top_inner_products(data: DataFrame, queries: DataFrame, k: int, key: str = "
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
 
-    partial = asking.groupBy("group", "block").cogroup(sent.groupBy("group", "block")).applyInArrow(
+    partial = asking.groupBy("group", "cell", "part").cogroup(sent.groupBy("group", "cell", "part")).applyInArrow(
         solve, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return partial.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

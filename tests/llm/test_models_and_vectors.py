@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from rowsmith.llm import byte_gru, chat, language, neighbour_graph, ngram_model, quality, selection
+from rowsmith.llm import byte_gru, chat, language, neighbour_graph, ngram_model, quality, selection, top_products
 from rowsmith.llm.neighbour_graph import nearest_neighbours
 from rowsmith.llm.top_products import top_inner_products
 
@@ -44,7 +44,9 @@ def vectors(spark, count: int = 600):
     return spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), dict(rows)
 
 
-def test_top_products_equal_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [top_products.BLOCK_ROWS, 7])
+def test_top_products_equal_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(top_products, "BLOCK_ROWS", block_rows)
     table, rows = vectors(spark)
     found = {}
     for r in top_inner_products(table, table.where("vec_id % 50 = 0"), 5).collect():
