@@ -1,21 +1,24 @@
 """Byte-level BPE with Spark's higher-order functions.
 
 Texts are first turned into blocks: the distinct words of some documents, and per document
-the numbers of its words. Spark then folds the ranked merges over each word's array of byte
-pieces: as long as two neighbours form a token, the pair of lowest rank is joined. The ranks
-are a literal: an array of small maps, of which a pair's checksum names one, since Spark
-searches a map entry by entry. Decoding looks up each id's bytes in a literal array and
-concatenates them.
+the numbers of its words. Equal words of many blocks meet in one row, where Spark folds the
+ranked merges over the word's bytes once; the ids then return to the blocks. So a word that
+is in every text costs one fold, and no row is larger than a few thousand blocks make it.
 
-Inside Spark a byte is the character of the same number, so byte strings can be map keys.
+The fold keeps an array with one number per piece of the word: the rank of its pair with the
+next piece, where it starts, and its own id. The smallest number is then the pair to join, the
+leftmost of equal ones, and joining changes only the two pairs beside it. The ranks are literal
+arrays, of which a hash of the pair's ids names an entry. Decoding looks up each id's bytes in
+a literal array and concatenates them.
+
+Inside Spark a byte is the character of the same number, so words can be grouped as strings.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +29,21 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.arrow_maps import slices
 from rowsmith.llm.pieces import SPACED_WORDS, PieceCache
+from rowsmith.workspace import new_run_dir
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
-RANK_MAPS = 1 << 16
-BLOCK_BYTES = 8_000_000
-# Each merge compares a word's pairs anew; the library encodes the few words beyond this size.
-FOLDED_BYTES = 48
+PAIR_LISTS = 1 << 17
+BLOCK_BYTES = 4_000_000
+# Input partitions whose blocks share the folding of a word.
+PARTITIONS_PER_FOLD = 128
+# A fold takes time by the square of the word's length; the library encodes the few longer words.
+FOLDED_BYTES = 1000
+
+# Parts of the fold's numbers: rank << 40 | start << 20 | id.
+PART_BITS = 20
+PART = (1 << PART_BITS) - 1
+NO_RANK = (1 << 23) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,30 +57,65 @@ def literal(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def rank_maps(ranks: dict[bytes, int]) -> Column:
-    maps: list[dict[str, int]] = [{} for _ in range(RANK_MAPS)]
+def pair_ranks(ranks: dict[bytes, int]) -> Callable[[Column, Column], Column]:
+    """The rank of the token that two tokens form, given their ids; NO_RANK if they form none."""
+    pairs: list[list[int]] = [[] for _ in range(PAIR_LISTS)]
+    joined: list[list[int]] = [[] for _ in range(PAIR_LISTS)]
     for token, rank in ranks.items():
-        text = token.decode("latin-1")
-        maps[zlib.crc32(text.encode()) % RANK_MAPS][text] = rank
-    return literal(maps, "array<map<string,int>>")
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                pairs[(31 * left + right) % PAIR_LISTS].append(left << PART_BITS | right)
+                joined[(31 * left + right) % PAIR_LISTS].append(rank)
+    pair_lists, rank_lists = literal(pairs, "array<array<bigint>>"), literal(joined, "array<array<int>>")
+
+    def rank(left: Column, right: Column) -> Column:
+        at = ((31 * left + right) % PAIR_LISTS).cast("int")
+        found = F.array_position(F.get(pair_lists, at), F.shiftleft(left, PART_BITS).bitwiseOR(right))
+        return F.coalesce(F.get(F.get(rank_lists, at), found.cast("int") - 1), F.lit(NO_RANK)).cast("bigint")
+
+    return rank
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
 
+def merge_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A function from a word to its token ids: a fold that joins the pair of lowest rank, one a step."""
+    pair_rank = pair_ranks(ranks)
+    byte_ids = literal([ranks[bytes([b])] for b in range(256)], "array<bigint>")
+    no_piece = F.lit(PART).cast("bigint")  # stands for the piece after the last one
 
-def fold_merges(word: Column, ranks: Column) -> Column:
-    """The word's token ids: a fold that joins the neighbours of lowest rank, one pair a step."""
-    def rank(token: Column) -> Column:
-        return F.get(ranks, (F.crc32(token.cast("binary")) % RANK_MAPS).cast("int"))[token]
+    def token(piece: Column) -> Column:
+        return F.coalesce(piece.bitwiseAND(F.lit(PART)), no_piece)
+
+    def numbered(own: Column, start: Column, following: Column) -> Column:
+        return F.shiftleft(pair_rank(own, following), 2 * PART_BITS).bitwiseOR(F.shiftleft(start, PART_BITS)).bitwiseOR(own)
+
+    def start(piece: Column) -> Column:
+        return F.shiftright(piece, PART_BITS).bitwiseAND(F.lit(PART))
 
     def join_best(pieces: Column, _: Column) -> Column:
-        pairs = F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), lambda right, i: F.struct(
-            rank(F.concat(F.get(pieces, i), right)).alias("rank"), i.alias("at")))
-        best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
-        return F.get(F.transform(F.array(best), lambda b: F.when(b.isNull(), pieces).otherwise(F.concat(
-            F.slice(pieces, 1, b["at"]), F.array(F.concat(F.get(pieces, b["at"]), F.get(pieces, b["at"] + 1))),
-            F.slice(pieces, b["at"] + 3, F.size(pieces))))), F.lit(0))
+        def join(best: Column) -> Column:
+            at, own = F.array_position(pieces, best).cast("int"), F.shiftright(best, 2 * PART_BITS)
+            before = F.get(pieces, at - 2)
+            changed = F.array(numbered(token(before), start(before), own), numbered(own, start(best), token(F.get(pieces, at + 1))))
+            return F.when(own == NO_RANK, pieces).otherwise(F.concat(
+                F.slice(pieces, 1, F.greatest(at - 2, F.lit(0))), F.when(at > 1, changed).otherwise(F.slice(changed, 2, 1)),
+                F.slice(pieces, at + 2, F.size(pieces))))
+
+        return with_value(F.array_min(pieces), join)
 
-    steps = F.sequence(F.lit(2), F.greatest(F.char_length(word), F.lit(2)))
-    merged = F.aggregate(steps, F.regexp_extract_all(word, F.lit("(?s)."), F.lit(0)), join_best)
-    return F.when(rank(word).isNotNull(), F.array(rank(word))).otherwise(F.transform(merged, rank))
+    def fold(word: Column) -> Column:
+        singles = F.transform(F.split(word, ""), lambda c: F.get(byte_ids, F.ascii(c)))
+        pieces = with_value(singles, lambda ids: F.transform(ids, lambda own, i: numbered(
+            own, i.cast("bigint"), F.coalesce(F.get(ids, i + 1), no_piece))))
+        steps = F.sequence(F.lit(2), F.greatest(F.char_length(word), F.lit(2)))
+        return F.transform(F.aggregate(steps, pieces, join_best), lambda piece: token(piece).cast("int"))
+
+    return fold
 
 
 def word_blocks(docs: DataFrame, key_type: str) -> DataFrame:
@@ -105,31 +151,50 @@ def word_blocks(docs: DataFrame, key_type: str) -> DataFrame:
     return docs.mapInArrow(run, f"keys array<{key_type}>, places array<binary>, words array<string>")
 
 
+def fold_words(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(block, coded) per block with words: the number and the ids of each; null ids where the word is too long."""
+    fold = merge_folder(ranks)
+    places = blocks.select("block", F.posexplode("words").alias("number", "word"))
+    # The upper bits of a block's number tell the partition that wrote it.
+    words = places.groupBy("word", F.expr(f"shiftright(block, 33) div {PARTITIONS_PER_FOLD}").alias("span")).agg(
+        F.collect_list(F.struct("block", "number")).alias("places"))
+    coded = words.select("places", F.when(F.char_length("word") <= FOLDED_BYTES, fold(F.col("word"))).alias("ids"))
+    return coded.select(F.explode("places").alias("place"), "ids").groupBy(F.col("place.block").alias("block")).agg(
+        F.collect_list(F.struct("place.number", "ids")).alias("coded"))
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids) per row: the token ids of the whole text, special tokens being ordinary text.
 
     A null or empty text has no ids. Repeated rows stay repeated, null keys stay null, other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. The blocks are stored in the
+    session's shared folder. Token ids must be below 2^20.
     """
+    spark = docs.sparkSession
     key_type = docs.schema[key].dataType.simpleString()
-    sent = docs.sparkSession.sparkContext.broadcast(ranks)
-    blocks = word_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), key_type)
-    maps = rank_maps(ranks)
-    folded = F.transform("words", lambda w: F.when(F.char_length(w) <= FOLDED_BYTES, fold_merges(w, maps)))
-    coded = blocks.select("keys", "places", folded.alias("ids"),
-                          F.filter("words", lambda w: F.char_length(w) > FOLDED_BYTES).alias("long_words"))
+    sent = spark.sparkContext.broadcast(ranks)
+    path = new_run_dir(spark, "word-blocks")
+    word_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), key_type).withColumn(
+        "block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    blocks = spark.read.parquet(path)
+    long_words = F.filter("words", lambda w: F.char_length(w) > FOLDED_BYTES)
+    coded = blocks.select("block", "keys", "places", long_words.alias("long_words")).join(
+        fold_words(blocks, ranks), "block", "left").select("keys", "places", "long_words", "coded.number", "coded.ids")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = None
         for batch in slices(batches, 1):
-            ids, long_words = batch["ids"].flatten(), batch["long_words"][0].as_py()
-            flat, ends = ids.flatten().to_numpy().astype("<u4"), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
-            data = flat.tobytes()
-            coded = [data[4 * a : 4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            numbers, ids = batch["number"].flatten().to_numpy(), batch["ids"].flatten()
+            data = ids.flatten().to_numpy().astype("<u4").tobytes()
+            ends = 4 * np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+            coded = [b""] * len(numbers)
+            for number, start, end in zip(numbers.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
+                coded[number] = data[start:end]
+            long_words = batch["long_words"][0].as_py()
             if long_words:
                 library = library or tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=sent.value, special_tokens={})
-                for at, word in zip(np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False)), long_words):
-                    coded[at] = np.array(library.encode_ordinary(word.encode("latin-1").decode()), "<u4").tobytes()
+                for number, word in zip(np.sort(numbers[ids.is_null().to_numpy(zero_copy_only=False)]).tolist(), long_words):
+                    coded[number] = np.array(library.encode_ordinary(word.encode("latin-1").decode()), "<u4").tobytes()
             keys, places = batch["keys"].flatten(), batch["places"].flatten()
             for start in range(0, len(keys), 256):
                 joined = [b"".join(map(coded.__getitem__, np.frombuffer(p.as_py(), "<u4").tolist())) for p in places[start : start + 256]]
