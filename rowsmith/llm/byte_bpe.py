@@ -1,9 +1,10 @@
 """Byte-level BPE with Spark's higher-order functions.
 
-Texts are first turned into blocks: the distinct words of some documents, and per document
-the numbers of its words. Equal words of many blocks meet in one row, where Spark folds the
-ranked merges over the word's bytes once; the ids then return to the blocks. So a word that
-is in every text costs one fold, and no row is larger than a few thousand blocks make it.
+Texts are first turned into blocks: the numbers of the words of some documents, and the words
+that no earlier block of the task has held. Spark folds the ranked merges over the bytes of
+those words, and the next step of the same task, which gets the blocks in the same order,
+keeps the ids of all words numbered so far. So a task folds a word once, nothing is shuffled,
+and a lost task is simply run again.
 
 The fold keeps an array with one number per piece of the word: the rank of its pair with the
 next piece, where it starts, and its own id. The smallest number is then the pair to join, the
@@ -11,7 +12,7 @@ leftmost of equal ones, and joining changes only the two pairs beside it. The ra
 arrays, of which a hash of the pair's ids names an entry. Decoding looks up each id's bytes in
 a literal array and concatenates them.
 
-Inside Spark a byte is the character of the same number, so words can be grouped as strings.
+Inside Spark a byte is the character of the same number, so Spark splits a word into bytes as text.
 """
 
 from __future__ import annotations
@@ -29,14 +30,13 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.arrow_maps import slices
 from rowsmith.llm.pieces import SPACED_WORDS, PieceCache
-from rowsmith.workspace import new_run_dir
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
 PAIR_LISTS = 1 << 17
-BLOCK_BYTES = 4_000_000
-# Input partitions whose blocks share the folding of a word.
-PARTITIONS_PER_FOLD = 128
+BLOCK_CHARS = 1_000_000
+# A task forgets its words beyond this number, so that its memory stays bounded.
+KEPT_WORDS = 500_000
 # A fold takes time by the square of the word's length; the library encodes the few longer words.
 FOLDED_BYTES = 1000
 
@@ -119,85 +119,74 @@ def merge_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
 
 
 def word_blocks(docs: DataFrame, key_type: str) -> DataFrame:
-    """Blocks of documents with their distinct words; `places` numbers each document's words."""
+    """Blocks of documents: `places` numbers each one's words, `words` are the new ones, from number `first` on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind, size, keys, places = None, 0, [], []
+        kind, size, first, keys, places = None, 0, 0, [], []
         numbers: dict[str, int] = {}
+        new: list[str] = []
 
-        def number(piece: str) -> bytes:
-            return np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(piece)], "<u4").tobytes()
+        def number(word: str) -> int:
+            if word not in numbers:
+                numbers[word] = len(numbers)
+                new.append(word.encode("utf-8", "replace").decode("latin-1"))
+            return numbers[word]
 
         def block() -> pa.RecordBatch:
-            words = [w.encode("utf-8", "replace") for w in numbers]
             return pa.RecordBatch.from_pydict({
                 "keys": pa.array([keys], pa.list_(kind)), "places": pa.array([places], pa.list_(pa.binary())),
-                "words": pa.array([[w.decode("latin-1") for w in words]], pa.list_(pa.string()))})
+                "first": pa.array([first], pa.int32()), "words": pa.array([new], pa.list_(pa.string()))})
 
-        pieces = PieceCache(number)
+        pieces = PieceCache(lambda piece: np.array([number(w) for w in WORD.findall(piece)], "<u4").tobytes())
         for batch in slices(batches, 64):
             kind = batch["key"].type
             for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
                 keys.append(key)
                 places.append(b"".join(map(pieces.__getitem__, SPACED_WORDS.findall(text or ""))))
                 size += len(text or "")
-                if size >= BLOCK_BYTES:
+                if size >= BLOCK_CHARS:
                     yield block()
                     size, keys, places = 0, [], []
-                    numbers.clear()
-                    pieces.clear()
+                    new.clear()
+                    if len(numbers) >= KEPT_WORDS:
+                        numbers.clear()
+                        pieces.clear()
+                    first = len(numbers)
         if keys:
             yield block()
 
-    return docs.mapInArrow(run, f"keys array<{key_type}>, places array<binary>, words array<string>")
-
-
-def fold_words(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(block, coded) per block with words: the number and the ids of each; null ids where the word is too long."""
-    fold = merge_folder(ranks)
-    places = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    # The upper bits of a block's number tell the partition that wrote it.
-    words = places.groupBy("word", F.expr(f"shiftright(block, 33) div {PARTITIONS_PER_FOLD}").alias("span")).agg(
-        F.collect_list(F.struct("block", "number")).alias("places"))
-    coded = words.select("places", F.when(F.char_length("word") <= FOLDED_BYTES, fold(F.col("word"))).alias("ids"))
-    return coded.select(F.explode("places").alias("place"), "ids").groupBy(F.col("place.block").alias("block")).agg(
-        F.collect_list(F.struct("place.number", "ids")).alias("coded"))
+    return docs.mapInArrow(run, f"keys array<{key_type}>, places array<binary>, first int, words array<string>")
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids) per row: the token ids of the whole text, special tokens being ordinary text.
 
     A null or empty text has no ids. Repeated rows stay repeated, null keys stay null, other
-    columns are ignored, and an empty table gives an empty result. The blocks are stored in the
-    session's shared folder. Token ids must be below 2^20.
+    columns are ignored, and an empty table gives an empty result. Token ids must be below 2^20.
     """
-    spark = docs.sparkSession
     key_type = docs.schema[key].dataType.simpleString()
-    sent = spark.sparkContext.broadcast(ranks)
-    path = new_run_dir(spark, "word-blocks")
-    word_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), key_type).withColumn(
-        "block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    blocks = spark.read.parquet(path)
-    long_words = F.filter("words", lambda w: F.char_length(w) > FOLDED_BYTES)
-    coded = blocks.select("block", "keys", "places", long_words.alias("long_words")).join(
-        fold_words(blocks, ranks), "block", "left").select("keys", "places", "long_words", "coded.number", "coded.ids")
+    sent = docs.sparkSession.sparkContext.broadcast(ranks)
+    blocks = word_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), key_type)
+    fold = merge_folder(ranks)
+    folded = F.transform("words", lambda w: F.when(F.char_length(w) <= FOLDED_BYTES, fold(w)))
+    coded = blocks.select("keys", "places", "first", folded.alias("ids"),
+                          F.filter("words", lambda w: F.char_length(w) > FOLDED_BYTES).alias("long_words"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = None
+        known: list[bytes] = []
         for batch in slices(batches, 1):
-            numbers, ids = batch["number"].flatten().to_numpy(), batch["ids"].flatten()
+            first, ids, long_words = batch["first"][0].as_py(), batch["ids"].flatten(), batch["long_words"][0].as_py()
+            del known[first:]
             data = ids.flatten().to_numpy().astype("<u4").tobytes()
-            ends = 4 * np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
-            coded = [b""] * len(numbers)
-            for number, start, end in zip(numbers.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
-                coded[number] = data[start:end]
-            long_words = batch["long_words"][0].as_py()
+            ends = (4 * np.cumsum(ids.value_lengths().fill_null(0).to_numpy())).tolist()
+            known += [data[a:b] for a, b in zip([0, *ends[:-1]], ends)]
             if long_words:
                 library = library or tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=sent.value, special_tokens={})
-                for number, word in zip(np.sort(numbers[ids.is_null().to_numpy(zero_copy_only=False)]).tolist(), long_words):
-                    coded[number] = np.array(library.encode_ordinary(word.encode("latin-1").decode()), "<u4").tobytes()
+                for at, word in zip(np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False)), long_words):
+                    known[first + at] = np.array(library.encode_ordinary(word.encode("latin-1").decode()), "<u4").tobytes()
             keys, places = batch["keys"].flatten(), batch["places"].flatten()
             for start in range(0, len(keys), 256):
-                joined = [b"".join(map(coded.__getitem__, np.frombuffer(p.as_py(), "<u4").tolist())) for p in places[start : start + 256]]
+                joined = [b"".join(map(known.__getitem__, np.frombuffer(p.as_py(), "<u4").tolist())) for p in places[start : start + 256]]
                 offsets = np.cumsum([0, *[len(j) // 4 for j in joined]]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(joined), "<i4"))
                 yield pa.RecordBatch.from_pydict({"key": keys[start : start + 256], "ids": pa.ListArray.from_arrays(offsets, values)})

@@ -53,7 +53,10 @@ def test_token_counts_equal_the_library(odd_docs):
     assert token_counts.count_tokens(odd_docs.limit(0), vocabulary("byte_bpe_50k.json")).count() == 0
 
 
-def test_bpe_equals_the_library_and_decodes(odd_docs):
+@pytest.mark.parametrize("block_chars, kept_words", [(byte_bpe.BLOCK_CHARS, byte_bpe.KEPT_WORDS), (50, 40)])
+def test_bpe_equals_the_library_and_decodes(odd_docs, monkeypatch, block_chars, kept_words):
+    monkeypatch.setattr(byte_bpe, "BLOCK_CHARS", block_chars)
+    monkeypatch.setattr(byte_bpe, "KEPT_WORDS", kept_words)
     ranks = byte_bpe.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     coded = byte_bpe.encode_documents(odd_docs, ranks)
