@@ -36,7 +36,7 @@ WORD = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S",
 PAIR_LISTS = 1 << 17
 BLOCK_CHARS = 1_000_000
 # A task forgets its words beyond this number, so that its memory stays bounded.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 # A fold takes time by the square of the word's length; the library encodes the few longer words.
 FOLDED_BYTES = 1000
 
@@ -136,7 +136,7 @@ def word_blocks(docs: DataFrame, key_type: str) -> DataFrame:
                 "keys": pa.array([keys], pa.list_(kind)), "places": pa.array([places], pa.list_(pa.binary())),
                 "first": pa.array([first], pa.int32()), "words": pa.array([new], pa.list_(pa.string()))})
 
-        pieces = PieceCache(lambda piece: np.array([number(w) for w in WORD.findall(piece)], "<u4").tobytes())
+        pieces = PieceCache(lambda piece: np.array([number(w) for w in WORD.findall(piece)], "<u4").tobytes(), KEPT_WORDS)
         for batch in slices(batches, 64):
             kind = batch["key"].type
             for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
