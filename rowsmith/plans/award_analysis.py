@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.text import normalize_name
 from rowsmith.operators import activity_model as M
 from rowsmith.operators.affinity import frequent_pairs
-from rowsmith.operators.cohorts import cohort_activity
+from rowsmith.operators.cohorts import cohort_activity, earning_times
 from rowsmith.sources.tables import badge_awards, site_users
 from rowsmith.workspace import new_run_dir
 
@@ -29,6 +29,12 @@ def signup_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_activity(site_users(spark, tables_dir), badge_awards(spark, tables_dir))
 
 
+def badge_earning_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per badge, how long after sign-up users first earn it, and who earns it within a year."""
+    named = badge_awards(spark, tables_dir).select("_UserId", "_Date", normalize_name("_Name").alias("name"))
+    return earning_times(site_users(spark, tables_dir), named)
+
+
 def run_activity_model(awards: DataFrame, output_path: str, cut: datetime = ACTIVITY_CUT) -> DataFrame:
     """Train on the year before ``cut``, score every user known by then, and report the quality.
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import is_placeholder, strip_control
+from rowsmith.operators.accounts import awards_by_person
 from rowsmith.operators.clean import clean_table
 from rowsmith.plans.dump_jobs import classify_dump, parse_once, read_dump
 from rowsmith.sources import parquet_store as store
@@ -124,3 +125,12 @@ def site_dump_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the dump lines of all sites to a fresh folder; return the report per site."""
     lines = [read_table(spark, tables_dir, name) for name in ("badge_xml_lines", "users_xml_lines")]
     return publish_site_dumps(*lines, new_run_dir(spark, "site-dumps"))
+
+
+def network_account_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person, the sites it takes part in and what its accounts there have earned together."""
+    def elements(table: str, spec: TableSpec) -> DataFrame:
+        lines = classify_dump(read_table(spark, tables_dir, table), {c.source: c.dtype for c in spec.columns}, spec.name)
+        return lines.where("kind = 'element'").withColumn("site", site_of("file_name"))
+
+    return awards_by_person(elements("users_xml_lines", USERS_SPEC), elements("badge_xml_lines", BADGES_SPEC))

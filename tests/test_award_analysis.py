@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.operators.affinity import frequent_pairs
+from rowsmith.operators.cohorts import earning_times
 from rowsmith.operators.releases import release_diff
 from rowsmith.plans import award_analysis as A
 from rowsmith.plans import site_dumps
@@ -167,3 +168,58 @@ def test_profile_of_a_single_dump_file(spark, tmp_path):
     write_site(tmp_path / "site", " Teacher")
     (row,) = run_dump_profile(spark, str(tmp_path / "site" / "Badges.xml"), f"{tmp_path}/report").collect()
     assert (row.total_rows, row.padded_names, row.unreadable_values, row.corrupt_lines) == (1, 1, 0, 1)
+
+
+def test_earning_times_equal_plain_python(spark, tables):
+    signup, first = {}, {}
+    awards = B.rows(tables, "badge_awards")
+    for r in B.rows(tables, "site_users"):
+        signup[r["_Id"]] = min(signup.get(r["_Id"], r["_CreationDate"]), r["_CreationDate"])
+    for r in awards:
+        user, date = r["_UserId"], r["_Date"]
+        if user in signup and r["_Name"] is not None and date is not None and date >= signup[user]:
+            key = B.clean_name(r["_Name"]), user
+            first[key] = min(first.get(key, date), date)
+    latest = max(r["_Date"] for r in awards if r["_Date"] is not None)
+    observed = {user for user, date in signup.items() if (latest - date).days >= 365}
+    waits = defaultdict(dict)
+    for (name, user), date in first.items():
+        waits[name][user] = (date - signup[user]).days
+    want = [(name, len(w), sorted(w.values())[(len(w) - 1) // 2], len(observed),
+             sum(d < 365 and u in observed for u, d in w.items()) / len(observed) if observed else None) for name, w in waits.items()]
+    assert bag(A.badge_earning_times(spark, tables).collect()) == bag(want)
+
+
+def test_earning_times_on_the_day_of_the_sign_up(spark):
+    day = datetime(2020, 5, 1, tzinfo=timezone.utc)
+    users = spark.createDataFrame([(1, day.replace(hour=12)), (2, day.replace(hour=12))], "_Id long, _CreationDate timestamp")
+    times = [(1, 11), (1, 13), (2, 11)]
+    awards = spark.createDataFrame([(u, day.replace(hour=h), "a") for u, h in times], "_UserId long, _Date timestamp, name string")
+    assert [tuple(r) for r in earning_times(users, awards).collect()] == [("a", 1, 0, 0, None)]
+    assert earning_times(users, awards.limit(0)).count() == 0
+
+
+def test_people_across_sites_equal_plain_python(spark, tables):
+    held, listed, joined = defaultdict(Counter), defaultdict(set), defaultdict(list)
+    for r in B.rows(tables, "badge_xml_lines"):
+        kind, attributes = B.classify_line(r["line"])
+        if kind == "element":
+            site = r["file_name"].rpartition("/")[0]
+            held[site, B.parse_long(attributes.get("UserId"))].update(["all", B.parse_long(attributes.get("Class"))])
+    for r in B.rows(tables, "users_xml_lines"):
+        kind, attributes = B.classify_line(r["line"], "users")
+        person = B.parse_long(attributes.get("AccountId")) if kind == "element" else None
+        if person is not None:
+            listed[person].add((r["file_name"].rpartition("/")[0], B.parse_long(attributes.get("Id"))))
+            joined[person].append(B.parse_date(attributes.get("CreationDate")))
+    want = []
+    for person, accounts in listed.items():
+        total, by_site = Counter(), Counter()
+        for site, user in accounts:
+            if user is not None:
+                total.update(held[site, user])
+                by_site[site] += held[site, user]["all"]
+        most = sorted((-n, site.encode(), site) for site, n in by_site.items() if n)
+        want.append((person, len({site for site, _ in accounts}), min((d for d in joined[person] if d is not None), default=None),
+                     total["all"], total[1], total[2], total[3], len(most), most[0][2] if most else None))
+    assert bag(site_dumps.network_account_awards(spark, tables).collect()) == bag(want)
