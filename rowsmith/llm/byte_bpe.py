@@ -8,9 +8,11 @@ and a lost task is simply run again.
 
 The fold keeps an array with one number per piece of the word: the rank of its pair with the
 next piece, where it starts, and its own id. The smallest number is then the pair to join, the
-leftmost of equal ones, and joining changes only the two pairs beside it. The ranks are literal
-arrays, of which a hash of the pair's ids names an entry. Decoding looks up each id's bytes in
-a literal array and concatenates them.
+leftmost of equal ones, and joining changes only the two pairs beside it. The ranks are a literal
+array, in which a pair's place is the sum of a number for its left token and the id of its right
+one. Decoding looks up each id's bytes in a literal array and concatenates them.
+
+Spark computes a lambda's expression anew wherever it stands, so the fold binds what it uses often.
 
 Inside Spark a byte is the character of the same number, so Spark splits a word into bytes as text.
 """
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import base64
 import json
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,9 +36,10 @@ from rowsmith.llm.pieces import SPACED_WORDS, PieceCache
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
-PAIR_LISTS = 1 << 17
+TRIED_BASES = 256
 BLOCK_CHARS = 1_000_000
-# A task forgets its words beyond this number, so that its memory stays bounded.
+# A task with this many words forgets the latest quarter, so that its memory stays bounded. The
+# earliest are mostly the frequent ones.
 KEPT_WORDS = 200_000
 # A fold takes time by the square of the word's length; the library encodes the few longer words.
 FOLDED_BYTES = 1000
@@ -43,7 +47,7 @@ FOLDED_BYTES = 1000
 # Parts of the fold's numbers: rank << 40 | start << 20 | id.
 PART_BITS = 20
 PART = (1 << PART_BITS) - 1
-NO_RANK = (1 << 23) - 1
+NO_RANK = PART
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -57,22 +61,47 @@ def literal(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def pair_ranks(ranks: dict[bytes, int]) -> Callable[[Column, Column], Column]:
-    """The rank of the token that two tokens form, given their ids; NO_RANK if they form none."""
-    pairs: list[list[int]] = [[] for _ in range(PAIR_LISTS)]
-    joined: list[list[int]] = [[] for _ in range(PAIR_LISTS)]
+def pair_table(ranks: dict[bytes, int]) -> tuple[list[int | None], list[int | None]]:
+    """(bases, entries): two tokens with the ids a and b join to `entries[bases[a] + b]`, if a is in its upper bits.
+
+    The rows of all left tokens share one array, each moved to where its entries meet free places.
+    """
+    rows: dict[int, list[tuple[int, int]]] = {}
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                pairs[(31 * left + right) % PAIR_LISTS].append(left << PART_BITS | right)
-                joined[(31 * left + right) % PAIR_LISTS].append(rank)
-    pair_lists, rank_lists = literal(pairs, "array<array<bigint>>"), literal(joined, "array<array<int>>")
+                rows.setdefault(left, []).append((right, rank))
+    width = max(ranks.values(), default=0) + 1
+    room = 4 * sum(map(len, rows.values())) + width
+    taken = np.zeros(room + width + TRIED_BASES, bool)
+    bases: list[int | None] = [None] * width
+    entries: list[int | None] = [None] * len(taken)
+    base = 0
+    for left, row in sorted(rows.items(), key=lambda item: -len(item[1])):
+        rights = np.array([right for right, _ in row])
+        while not (free := ~taken[base + np.arange(TRIED_BASES)[:, None] + rights].any(axis=1)).any():
+            base = (base + TRIED_BASES) % room
+        bases[left] = base + int(free.argmax())
+        taken[bases[left] + rights] = True
+        for right, rank in row:
+            entries[bases[left] + right] = left << PART_BITS | rank
+        base = (base + 4 * TRIED_BASES - 1) % room
+    return bases, entries
+
+
+def whole(value: int) -> Column:
+    return F.lit(value).cast("bigint")
+
+
+def pair_ranks(ranks: dict[bytes, int]) -> Callable[[Column, Column], Column]:
+    """The rank of the token that two tokens form, given their ids; NO_RANK if they form none or one is null."""
+    bases, entries = (literal(values, "array<bigint>") for values in pair_table(ranks))
 
     def rank(left: Column, right: Column) -> Column:
-        at = ((31 * left + right) % PAIR_LISTS).cast("int")
-        found = F.array_position(F.get(pair_lists, at), F.shiftleft(left, PART_BITS).bitwiseOR(right))
-        return F.coalesce(F.get(F.get(rank_lists, at), found.cast("int") - 1), F.lit(NO_RANK)).cast("bigint")
+        # What another left token has put there differs in the upper bits and so exceeds NO_RANK.
+        found = F.get(entries, F.get(bases, left) + right).bitwiseXOR(F.shiftleft(left, PART_BITS))
+        return F.least(found, whole(NO_RANK))
 
     return rank
 
@@ -86,34 +115,34 @@ def merge_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """A function from a word to its token ids: a fold that joins the pair of lowest rank, one a step."""
     pair_rank = pair_ranks(ranks)
     byte_ids = literal([ranks[bytes([b])] for b in range(256)], "array<bigint>")
-    no_piece = F.lit(PART).cast("bigint")  # stands for the piece after the last one
+    # Stands before the first piece, so that each piece has one before it.
+    front = whole(NO_RANK << 2 * PART_BITS | PART)
 
     def token(piece: Column) -> Column:
-        return F.coalesce(piece.bitwiseAND(F.lit(PART)), no_piece)
-
-    def numbered(own: Column, start: Column, following: Column) -> Column:
-        return F.shiftleft(pair_rank(own, following), 2 * PART_BITS).bitwiseOR(F.shiftleft(start, PART_BITS)).bitwiseOR(own)
+        return piece.bitwiseAND(whole(PART))
 
-    def start(piece: Column) -> Column:
-        return F.shiftright(piece, PART_BITS).bitwiseAND(F.lit(PART))
+    def ranked(rank: Column, start_and_id: Column) -> Column:
+        return F.shiftleft(rank, 2 * PART_BITS).bitwiseOR(start_and_id)
 
     def join_best(pieces: Column, _: Column) -> Column:
-        def join(best: Column) -> Column:
-            at, own = F.array_position(pieces, best).cast("int"), F.shiftright(best, 2 * PART_BITS)
-            before = F.get(pieces, at - 2)
-            changed = F.array(numbered(token(before), start(before), own), numbered(own, start(best), token(F.get(pieces, at + 1))))
-            return F.when(own == NO_RANK, pieces).otherwise(F.concat(
-                F.slice(pieces, 1, F.greatest(at - 2, F.lit(0))), F.when(at > 1, changed).otherwise(F.slice(changed, 2, 1)),
-                F.slice(pieces, at + 2, F.size(pieces))))
+        def join(best: Column, at: Column) -> Column:
+            """The pieces with `best`, the one numbered `at` from 1 on, and its successor as one."""
+            own = F.shiftright(best, 2 * PART_BITS)
+            joined = ranked(pair_rank(own, token(F.get(pieces, at + 1))), best.bitwiseAND(whole(PART << PART_BITS)).bitwiseOR(own))
+            return F.transform(F.array_remove(pieces, F.get(pieces, at)), lambda piece, i: (
+                F.when((i < at - 2) | (i >= at), piece).when(i == at - 1, joined)
+                .otherwise(ranked(pair_rank(token(piece), own), piece.bitwiseAND(whole((1 << 2 * PART_BITS) - 1))))))
 
-        return with_value(F.array_min(pieces), join)
+        return with_value(F.array_min(pieces), lambda best: F.when(best >= whole(NO_RANK << 2 * PART_BITS), pieces).otherwise(
+            with_value(F.array_position(pieces, best).cast("int"), lambda at: join(best, at))))
 
     def fold(word: Column) -> Column:
         singles = F.transform(F.split(word, ""), lambda c: F.get(byte_ids, F.ascii(c)))
-        pieces = with_value(singles, lambda ids: F.transform(ids, lambda own, i: numbered(
-            own, i.cast("bigint"), F.coalesce(F.get(ids, i + 1), no_piece))))
+        pieces = with_value(singles, lambda ids: F.concat(F.array(front), F.transform(ids, lambda own, i: ranked(
+            pair_rank(own, F.get(ids, i + 1)), F.shiftleft((i + 1).cast("bigint"), PART_BITS).bitwiseOR(own)))))
         steps = F.sequence(F.lit(2), F.greatest(F.char_length(word), F.lit(2)))
-        return F.transform(F.aggregate(steps, pieces, join_best), lambda piece: token(piece).cast("int"))
+        folded = F.aggregate(steps, pieces, join_best)
+        return F.transform(F.slice(folded, 2, F.greatest(F.char_length(word), F.lit(1))), lambda piece: token(piece).cast("int"))
 
     return fold
 
@@ -121,7 +150,7 @@ def merge_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
 def word_blocks(docs: DataFrame, key_type: str) -> DataFrame:
     """Blocks of documents: `places` numbers each one's words, `words` are the new ones, from number `first` on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind, size, first, keys, places = None, 0, 0, [], []
+        kind, size, first, keys, places, kept = None, 0, 0, [], [], (0, 0)
         numbers: dict[str, int] = {}
         new: list[str] = []
 
@@ -136,7 +165,7 @@ def word_blocks(docs: DataFrame, key_type: str) -> DataFrame:
                 "keys": pa.array([keys], pa.list_(kind)), "places": pa.array([places], pa.list_(pa.binary())),
                 "first": pa.array([first], pa.int32()), "words": pa.array([new], pa.list_(pa.string()))})
 
-        pieces = PieceCache(lambda piece: np.array([number(w) for w in WORD.findall(piece)], "<u4").tobytes(), KEPT_WORDS)
+        pieces = PieceCache(lambda piece: np.array([number(w) for w in WORD.findall(piece)], "<u4").tobytes(), sys.maxsize)
         for batch in slices(batches, 64):
             kind = batch["key"].type
             for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
@@ -147,9 +176,12 @@ def word_blocks(docs: DataFrame, key_type: str) -> DataFrame:
                     yield block()
                     size, keys, places = 0, [], []
                     new.clear()
-                    if len(numbers) >= KEPT_WORDS:
-                        numbers.clear()
-                        pieces.clear()
+                    if max(len(numbers), len(pieces)) <= KEPT_WORDS * 3 // 4:
+                        kept = len(numbers), len(pieces)
+                    elif max(len(numbers), len(pieces)) >= KEPT_WORDS:
+                        for latest, count in zip((numbers, pieces), kept):
+                            while len(latest) > count:
+                                latest.popitem()
                     first = len(numbers)
         if keys:
             yield block()
@@ -161,7 +193,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
     """(key, ids) per row: the token ids of the whole text, special tokens being ordinary text.
 
     A null or empty text has no ids. Repeated rows stay repeated, null keys stay null, other
-    columns are ignored, and an empty table gives an empty result. Token ids must be below 2^20.
+    columns are ignored, and an empty table gives an empty result. Token ids must be below 2^20 - 1.
     """
     key_type = docs.schema[key].dataType.simpleString()
     sent = docs.sparkSession.sparkContext.broadcast(ranks)

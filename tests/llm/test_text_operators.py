@@ -65,6 +65,15 @@ def test_bpe_equals_the_library_and_decodes(odd_docs, monkeypatch, block_chars,
     assert pairs(coded, "doc_id", "ids", "bytes") == sorted(expected)
 
 
+def test_bpe_folds_frequent_words_once(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BLOCK_CHARS", 50)
+    monkeypatch.setattr(byte_bpe, "KEPT_WORDS", 40)
+    rows = [(i, f"the cat and the dog saw {chr(97 + i // 26) * 3}{chr(97 + i % 26)} run away from home") for i in range(200)]
+    docs = spark.createDataFrame(rows, "key int, text string").coalesce(1)
+    sent = [word for block in byte_bpe.word_blocks(docs, "int").collect() for word in block.words]
+    assert sent.count(" cat") == sent.count(" dog") == 1 and len(set(sent)) > 200
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path):
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     path = str(tmp_path / "ids")
