@@ -1,8 +1,8 @@
 """Byte-level BPE with Spark's higher-order functions.
 
 Texts are first turned into blocks: the numbers of the words of some documents, and the words
-that no earlier block of the task has held. Spark folds the ranked merges over the bytes of
-those words, and the next step of the same task, which gets the blocks in the same order,
+that no earlier block of the task has held, cut into bytes. Spark folds the ranked merges over
+the bytes of those words, and the next step of the same task, which gets the blocks in the same order,
 keeps the ids of all words numbered so far. So a task folds a word once, nothing is shuffled,
 and a lost task is simply run again.
 
@@ -13,15 +13,12 @@ array, in which a pair's place is the sum of a number for its left token and the
 one. Decoding looks up each id's bytes in a literal array and concatenates them.
 
 Spark computes a lambda's expression anew wherever it stands, so the fold binds what it uses often.
-
-Inside Spark a byte is the character of the same number, so Spark splits a word into bytes as text.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,15 +29,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.arrow_maps import slices
-from rowsmith.llm.pieces import SPACED_WORDS, PieceCache
+from rowsmith.llm.pieces import CACHED_PIECE_CHARS, SPACED_WORDS
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
 TRIED_BASES = 256
 BLOCK_CHARS = 1_000_000
-# A task with this many words forgets the latest quarter, so that its memory stays bounded. The
-# earliest are mostly the frequent ones.
-KEPT_WORDS = 200_000
+# A task with this many words and pieces of text forgets the latest quarter, so that its memory
+# stays bounded. The earliest are mostly the frequent ones.
+KEPT_WORDS = 600_000
 # A fold takes time by the square of the word's length; the library encodes the few longer words.
 FOLDED_BYTES = 1000
 
@@ -48,6 +45,8 @@ FOLDED_BYTES = 1000
 PART_BITS = 20
 PART = (1 << PART_BITS) - 1
 NO_RANK = PART
+# Stands before the first piece, so that each piece has one before it.
+FRONT = NO_RANK << 2 * PART_BITS | PART
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -112,11 +111,8 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def merge_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A function from a word to its token ids: a fold that joins the pair of lowest rank, one a step."""
+    """A function from a word's bytes to its tokens, both as pieces: a fold that joins the pair of lowest rank, one a step."""
     pair_rank = pair_ranks(ranks)
-    byte_ids = literal([ranks[bytes([b])] for b in range(256)], "array<bigint>")
-    # Stands before the first piece, so that each piece has one before it.
-    front = whole(NO_RANK << 2 * PART_BITS | PART)
 
     def token(piece: Column) -> Column:
         return piece.bitwiseAND(whole(PART))
@@ -127,66 +123,107 @@ def merge_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     def join_best(pieces: Column, _: Column) -> Column:
         def join(best: Column, at: Column) -> Column:
             """The pieces with `best`, the one numbered `at` from 1 on, and its successor as one."""
-            own = F.shiftright(best, 2 * PART_BITS)
+            own, before = F.shiftright(best, 2 * PART_BITS), F.get(pieces, at - 2)
             joined = ranked(pair_rank(own, token(F.get(pieces, at + 1))), best.bitwiseAND(whole(PART << PART_BITS)).bitwiseOR(own))
-            return F.transform(F.array_remove(pieces, F.get(pieces, at)), lambda piece, i: (
-                F.when((i < at - 2) | (i >= at), piece).when(i == at - 1, joined)
-                .otherwise(ranked(pair_rank(token(piece), own), piece.bitwiseAND(whole((1 << 2 * PART_BITS) - 1))))))
+            ranked_before = ranked(pair_rank(token(before), own), before.bitwiseAND(whole((1 << 2 * PART_BITS) - 1)))
+            # No two pieces are equal, since each has its start.
+            others = F.array_remove(F.array_remove(F.array_remove(pieces, F.get(pieces, at)), best), before)
+            return F.array_insert(F.array_insert(others, at - 1, ranked_before), at, joined)
 
         return with_value(F.array_min(pieces), lambda best: F.when(best >= whole(NO_RANK << 2 * PART_BITS), pieces).otherwise(
             with_value(F.array_position(pieces, best).cast("int"), lambda at: join(best, at))))
 
-    def fold(word: Column) -> Column:
-        singles = F.transform(F.split(word, ""), lambda c: F.get(byte_ids, F.ascii(c)))
-        pieces = with_value(singles, lambda ids: F.concat(F.array(front), F.transform(ids, lambda own, i: ranked(
-            pair_rank(own, F.get(ids, i + 1)), F.shiftleft((i + 1).cast("bigint"), PART_BITS).bitwiseOR(own)))))
-        steps = F.sequence(F.lit(2), F.greatest(F.char_length(word), F.lit(2)))
-        folded = F.aggregate(steps, pieces, join_best)
-        return F.transform(F.slice(folded, 2, F.greatest(F.char_length(word), F.lit(1))), lambda piece: token(piece).cast("int"))
+    return lambda pieces: F.aggregate(F.sequence(F.lit(2), F.greatest(F.size(pieces) - 1, F.lit(2))), pieces, join_best)
+
+
+def byte_cutter(ranks: dict[bytes, int]) -> Callable[[list[bytes]], pa.Array]:
+    """A function from words to the pieces with which their folds begin, one a byte; null for words too long to fold."""
+    ids = np.array([ranks.get(bytes([b]), 0) for b in range(256)])
+    pairs = np.array([ranks.get(bytes([a, b]), NO_RANK) for a in range(256) for b in range(256)], np.int32)
+
+    def cut(words: list[bytes]) -> pa.Array:
+        sizes = np.array([len(w) if len(w) <= FOLDED_BYTES else 0 for w in words], np.int64)
+        data = np.frombuffer(b"".join(w for w in words if len(w) <= FOLDED_BYTES), np.uint8).astype(np.int64)
+        ends = np.cumsum(sizes)
+        rank = np.full(len(data), NO_RANK, np.int64)
+        rank[:-1] = pairs[data[:-1] << 8 | data[1:]]
+        rank[ends[sizes > 0] - 1] = NO_RANK
+        start = np.arange(1, len(data) + 1) - np.repeat(ends - sizes, sizes)
+        pieces = np.insert(rank << 2 * PART_BITS | start << PART_BITS | ids[data], (ends - sizes)[sizes > 0], FRONT)
+        offsets = np.concatenate([[0], np.cumsum(sizes + (sizes > 0))]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(pieces), mask=pa.array(sizes == 0))
+
+    return cut
 
-    return fold
 
+class WordNumbers(dict):
+    """Maps a piece of text to the numbers of its words, four bytes each; `new` lists the words numbered lately.
+
+    A word alone is a piece with one number, and most pieces are.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.count = 0
+        self.new: list[bytes] = []
+
+    def __missing__(self, piece: str) -> bytes:
+        words = WORD.findall(piece)
+        if len(words) > 1:
+            value = b"".join(map(self.__getitem__, words))
+            if len(piece) > CACHED_PIECE_CHARS:
+                return value
+        else:
+            value = self.count.to_bytes(4, "little")
+            self.count += 1
+            self.new.append(piece.encode("utf-8", "replace"))
+        self[piece] = value
+        return value
+
+    def forget(self, size: int, count: int) -> None:
+        """Go back to when this had `size` pieces and `count` words."""
+        while len(self) > size:
+            self.popitem()
+        self.count = count
+
+
+def word_blocks(docs: DataFrame, key_type: str, ranks: dict[bytes, int] | None = None) -> DataFrame:
+    """Blocks of documents: `places` numbers each one's words, `words` are the new ones, from number `first` on.
+
+    `pieces` are the bytes of the new words as the fold takes them. In `words` a byte is the character of the same number.
+    """
+    cut = byte_cutter(ranks or {})
 
-def word_blocks(docs: DataFrame, key_type: str) -> DataFrame:
-    """Blocks of documents: `places` numbers each one's words, `words` are the new ones, from number `first` on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind, size, first, keys, places, kept = None, 0, 0, [], [], (0, 0)
-        numbers: dict[str, int] = {}
-        new: list[str] = []
-
-        def number(word: str) -> int:
-            if word not in numbers:
-                numbers[word] = len(numbers)
-                new.append(word.encode("utf-8", "replace").decode("latin-1"))
-            return numbers[word]
+        numbers = WordNumbers()
 
         def block() -> pa.RecordBatch:
+            pieces = cut(numbers.new)
             return pa.RecordBatch.from_pydict({
                 "keys": pa.array([keys], pa.list_(kind)), "places": pa.array([places], pa.list_(pa.binary())),
-                "first": pa.array([first], pa.int32()), "words": pa.array([new], pa.list_(pa.string()))})
+                "first": pa.array([first], pa.int32()), "words": pa.array([[w.decode("latin-1") for w in numbers.new]], pa.list_(pa.string())),
+                "pieces": pa.ListArray.from_arrays(pa.array([0, len(pieces)], pa.int32()), pieces)})
 
-        pieces = PieceCache(lambda piece: np.array([number(w) for w in WORD.findall(piece)], "<u4").tobytes(), sys.maxsize)
         for batch in slices(batches, 64):
             kind = batch["key"].type
             for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
                 keys.append(key)
-                places.append(b"".join(map(pieces.__getitem__, SPACED_WORDS.findall(text or ""))))
+                places.append(b"".join(map(numbers.__getitem__, SPACED_WORDS.findall(text or ""))))
                 size += len(text or "")
                 if size >= BLOCK_CHARS:
                     yield block()
                     size, keys, places = 0, [], []
-                    new.clear()
-                    if max(len(numbers), len(pieces)) <= KEPT_WORDS * 3 // 4:
-                        kept = len(numbers), len(pieces)
-                    elif max(len(numbers), len(pieces)) >= KEPT_WORDS:
-                        for latest, count in zip((numbers, pieces), kept):
-                            while len(latest) > count:
-                                latest.popitem()
-                    first = len(numbers)
+                    numbers.new.clear()
+                    if len(numbers) <= KEPT_WORDS * 3 // 4:
+                        kept = len(numbers), numbers.count
+                    elif len(numbers) >= KEPT_WORDS:
+                        numbers.forget(*kept)
+                    first = numbers.count
         if keys:
             yield block()
 
-    return docs.mapInArrow(run, f"keys array<{key_type}>, places array<binary>, first int, words array<string>")
+    return docs.mapInArrow(run, f"keys array<{key_type}>, places array<binary>, first int, words array<string>, pieces array<array<bigint>>")
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,24 +234,25 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
     """
     key_type = docs.schema[key].dataType.simpleString()
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
-    blocks = word_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), key_type)
+    blocks = word_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), key_type, ranks)
     fold = merge_folder(ranks)
-    folded = F.transform("words", lambda w: F.when(F.char_length(w) <= FOLDED_BYTES, fold(w)))
-    coded = blocks.select("keys", "places", "first", folded.alias("ids"),
+    folded = F.transform("pieces", lambda pieces: F.when(pieces.isNotNull(), fold(pieces)))
+    coded = blocks.select("keys", "places", "first", folded.alias("tokens"),
                           F.filter("words", lambda w: F.char_length(w) > FOLDED_BYTES).alias("long_words"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = None
         known: list[bytes] = []
         for batch in slices(batches, 1):
-            first, ids, long_words = batch["first"][0].as_py(), batch["ids"].flatten(), batch["long_words"][0].as_py()
+            first, tokens, long_words = batch["first"][0].as_py(), batch["tokens"].flatten(), batch["long_words"][0].as_py()
             del known[first:]
-            data = ids.flatten().to_numpy().astype("<u4").tobytes()
-            ends = (4 * np.cumsum(ids.value_lengths().fill_null(0).to_numpy())).tolist()
+            ids = tokens.flatten().to_numpy() & PART
+            data = ids[ids != PART].astype("<u4").tobytes()
+            ends = (4 * np.cumsum(tokens.value_lengths().fill_null(1).to_numpy() - 1)).tolist()
             known += [data[a:b] for a, b in zip([0, *ends[:-1]], ends)]
             if long_words:
                 library = library or tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=sent.value, special_tokens={})
-                for at, word in zip(np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False)), long_words):
+                for at, word in zip(np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False)), long_words):
                     known[first + at] = np.array(library.encode_ordinary(word.encode("latin-1").decode()), "<u4").tobytes()
             keys, places = batch["keys"].flatten(), batch["places"].flatten()
             for start in range(0, len(keys), 256):

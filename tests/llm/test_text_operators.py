@@ -74,6 +74,13 @@ def test_bpe_folds_frequent_words_once(spark, monkeypatch):
     assert sent.count(" cat") == sent.count(" dog") == 1 and len(set(sent)) > 200
 
 
+def test_bpe_folds_each_of_many_words_once(spark):
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(7)) for i in range(250_000)]
+    texts = [" " + " ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)]
+    docs = spark.createDataFrame(list(enumerate(texts * 2)), "key int, text string").coalesce(1)
+    assert sum(len(block.words) for block in byte_bpe.word_blocks(docs, "int").select("words").collect()) == len(words)
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path):
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     path = str(tmp_path / "ids")
